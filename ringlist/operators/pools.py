@@ -140,3 +140,12 @@ def band_priority_order(df: DataFrame) -> DataFrame:
     """Rank every labelled row by band priority (unknown labels rank 9999 and go last), then
     load order, into ``position``."""
     return rank_rows(df, ["band_rank"], "row_id", "position")
+
+
+def table_banded_pool(accounts: DataFrame, aliases: DataFrame | None, bands: DataFrame, as_of: dt.date | str,
+                      sources: Sequence[str] = DEFAULT_SOURCES, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Prepared candidates placed in the user-edited band table (rows in no band dropped),
+    with sources mapped through the alias table."""
+    from ringlist.operators.bands import classify_with_table
+
+    return classify_with_table(prepare_candidates(accounts, as_of, aliases, sources, zone), bands, how="inner")
