@@ -32,7 +32,7 @@ def local_date(c: Column | str, dtype: DataType | None = None, zone: str = DEFAU
     converted to the wall clock of ``zone``; the result does not depend on the session zone.
     """
     if isinstance(dtype, TimestampType):
-        return F.to_date(F.convert_timezone(F.lit(zone), _col(c)))
+        return F.to_date(F.convert_timezone(None, F.lit(zone), _col(c)))
     return F.to_date(_col(c))
 
 
@@ -67,7 +67,7 @@ def day_key(c: Column | str) -> Column:
 
 def parse_day_key(c: Column | str) -> Column:
     """Inverse of :func:`day_key`; null for text that is not a day key."""
-    return F.try_to_date(_col(c), F.lit("dd-MM-yyyy"))
+    return F.try_to_date(_col(c), "dd-MM-yyyy")
 
 
 def month_title(prefix: str, list_name: Column | str, d: Column | str) -> Column:
