@@ -47,15 +47,17 @@ def rank_rows(
     chunked = df.withColumn("_chunk", F.floor(F.col(unique_col) / F.lit(chunk_width)).cast("long"))
     chunk_keys = [*partition_cols, *order_cols, "_chunk"]
 
-    sizes = chunked.groupBy(*chunk_keys).agg(F.count(F.lit(1)).alias("_size"))
+    within = Window.partitionBy(*chunk_keys).orderBy(F.col(unique_col).asc_nulls_first())
+    ranked = chunked.withColumn("_local", F.row_number().over(within))
+    # Sizes come from the ranked rows, so both branches share the one shuffle by chunk (Spark
+    # reuses the exchange) and the input plan runs once.
+    sizes = ranked.groupBy(*chunk_keys).agg(F.max("_local").alias("_size"))
     before = Window.partitionBy(*partition_cols).orderBy(
         *[F.col(c).asc_nulls_first() for c in [*order_cols, "_chunk"]]
     ).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)).cast("long"))
     offsets = offsets.select(*[F.col(c).alias(f"_k_{c}") for c in chunk_keys], "_offset")
 
-    within = Window.partitionBy(*chunk_keys).orderBy(F.col(unique_col).asc_nulls_first())
-    ranked = chunked.withColumn("_local", F.row_number().over(within))
     cond = F.lit(True)
     for c in chunk_keys:
         cond = cond & ranked[c].eqNullSafe(offsets[f"_k_{c}"])

@@ -12,6 +12,7 @@ from ringlist.operators.assignment import DEFAULT_PER_CALLER_TARGET, RUN_SCHEMA
 from ringlist.plans.common import AS_OF, sql_strip
 from ringlist.plans.pool_jobs import CALLERS_SQL, WATERFALL_FILL_SQL, _POOL_SQL
 from ringlist.sources.tables import Inputs
+from ringlist.sources.workspace import run_folder, stage
 
 # Highest total of the quota table.
 QUOTA_TABLE_MAX = 100
@@ -88,11 +89,13 @@ class _Deal:
 
     def __init__(self, spark: SparkSession, base_dir: str):
         t = Inputs(spark, base_dir)
-        self.callers = assignment.available_callers(t.roster)
+        folder = run_folder(spark, "deal")
+        self.callers = stage(assignment.available_callers(t.roster), f"{folder}/callers")
         self.mix = assignment.mix_weights(t.source_mix)
         deduped = pools.dedupe_by_phone(pools.banded_pool(t.accounts, AS_OF))
-        capped = pools.waterfall_fill(deduped, pools.day_target(self.callers, DEFAULT_PER_CALLER_TARGET))
-        self.queues = assignment.source_queues(capped, self.mix)
+        capped = stage(pools.waterfall_fill(deduped, pools.day_target(self.callers, DEFAULT_PER_CALLER_TARGET)),
+                       f"{folder}/capped")
+        self.queues = stage(assignment.source_queues(capped, self.mix), f"{folder}/queues")
 
     def runs(self) -> DataFrame:
         return assignment.draw_runs(self.queues, self.callers, self.mix, DEFAULT_PER_CALLER_TARGET)

@@ -29,7 +29,7 @@ from ringlist.operators.ranking import rank_rows
 from ringlist.plans.common import AS_OF
 from ringlist.sources import history
 from ringlist.sources.tables import Inputs
-from ringlist.sources.workspace import run_folder
+from ringlist.sources.workspace import run_folder, stage
 
 TIER_A = "Tier A"
 NON_A = "Non A"
@@ -70,10 +70,20 @@ class DailyLists:
     """Both lists of one day, built lazily from the input tables (``Inputs``) and an
     optional history table (defaults to the input call log)."""
 
-    def __init__(self, inputs: Inputs, options: DailyOptions = DAILY, history_table: DataFrame | None = None):
+    def __init__(self, inputs: Inputs, options: DailyOptions = DAILY, history_table: DataFrame | None = None,
+                 stage_root: str | None = None):
         self.t = inputs
         self.o = options
         self.history = inputs.call_log if history_table is None else history_table
+        self.stage_root = stage_root or run_folder(inputs.spark, "daily-stage")
+        self._stages = 0
+        self._deduped: DataFrame | None = None
+
+    def staged(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate result under this job's stage folder and read it back.
+        Each stage gets its own folder, so no staged table is overwritten while read."""
+        self._stages += 1
+        return stage(df, f"{self.stage_root}/{self._stages:02d}-{name}")
 
     @property
     def key(self) -> str:
@@ -89,7 +99,10 @@ class DailyLists:
         return pools.banded_pool(accounts, o.as_of, aliases, zone=o.zone)
 
     def deduped(self) -> DataFrame:
-        return pools.dedupe_by_phone(self.banded(), self.key)
+        """The banded pool, one row per phone; computed and staged once per job."""
+        if self._deduped is None:
+            self._deduped = self.staged(pools.dedupe_by_phone(self.banded(), self.key), "deduped")
+        return self._deduped
 
     def callers(self) -> DataFrame:
         return assignment.available_callers(self.t.roster)
@@ -171,8 +184,12 @@ class DailyLists:
 
     def non_a_list(self, pool: DataFrame | None = None) -> DataFrame:
         """The Non-A list: the capped pool dealt to callers, numbered in pool order."""
-        capped = self.non_a_pool() if pool is None else pool
-        dealt = assignment.assign_callers(capped, self.callers(), self.mix(), self.o.per_caller_target)
+        capped = self.staged(self.non_a_pool() if pool is None else pool, "non_a_pool")
+        callers = self.staged(self.callers(), "callers")
+        mix = self.mix()
+        queues = self.staged(assignment.source_queues(capped, mix), "queues")
+        runs = assignment.draw_runs(queues, callers, mix, self.o.per_caller_target)
+        dealt = self.staged(assignment.attach_callers(queues, runs, callers), "dealt")
         ranked = pools.rank_pool(dealt, "serial_no")
         return layouts.non_a_layout(ranked, self.o.as_of, calling_code=self.o.calling_code, caller_col="caller",
                                     source_expr=self._source())
@@ -204,11 +221,9 @@ def run_daily(spark: SparkSession, inputs: Inputs, root: str, options: DailyOpti
     History before today is read from the history table; today's old rows are ignored."""
     o = options
     hist = history.read_history(spark, f"{root}/history")
-    job = DailyLists(inputs, o, hist.filter(F.col("assign_date") < F.lit(o.as_of)))
-    stage = f"{root}/stage/{o.as_of.isoformat()}"
-    pool = job.deduped()
-    job.flagged(pool).write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
+    job = DailyLists(inputs, o, hist.filter(F.col("assign_date") < F.lit(o.as_of)),
+                     stage_root=f"{root}/stage/{o.as_of.isoformat()}")
+    staged = job.staged(job.flagged(job.deduped()), "flagged")
     cols = [c for c in staged.columns if not c.startswith("rule_")]
     rows = job.suppressed(staged, cols)
 
@@ -328,9 +343,7 @@ def daily_funnel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts at each stage of the daily job, from candidates to both lists."""
     t = Inputs(spark, base_dir)
     job = DailyLists(t, DAILY)
-    root = run_folder(spark, "daily-funnel")
-    job.flagged(job.deduped()).write.mode("overwrite").parquet(root)
-    staged = spark.read.parquet(root)
+    staged = job.staged(job.flagged(job.deduped()), "flagged")
     cols = [c for c in staged.columns if not c.startswith("rule_")]
     kept = job.suppressed(staged, cols)
     callers = job.callers()

@@ -55,3 +55,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     executor does not replay the whole plan and later stages read a short lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (a folder of this run) and read it back.
+
+    Used where a result feeds more than one later step (a rank reads its input twice, the
+    deal reads its queues twice): the plan after the stage starts from a short, durable
+    table instead of repeating the whole upstream plan, and a lost executor recomputes
+    from the table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
