@@ -184,8 +184,8 @@ class DailyLists:
 
     def non_a_list(self, pool: DataFrame | None = None) -> DataFrame:
         """The Non-A list: the capped pool dealt to callers, numbered in pool order."""
-        capped = self.staged(self.non_a_pool() if pool is None else pool, "non_a_pool")
-        callers = self.staged(self.callers(), "callers")
+        capped = self.non_a_pool() if pool is None else pool
+        callers = self.callers()
         mix = self.mix()
         queues = self.staged(assignment.source_queues(capped, mix), "queues")
         runs = assignment.draw_runs(queues, callers, mix, self.o.per_caller_target)
@@ -223,7 +223,7 @@ def run_daily(spark: SparkSession, inputs: Inputs, root: str, options: DailyOpti
     hist = history.read_history(spark, f"{root}/history")
     job = DailyLists(inputs, o, hist.filter(F.col("assign_date") < F.lit(o.as_of)),
                      stage_root=f"{root}/stage/{o.as_of.isoformat()}")
-    staged = job.staged(job.flagged(job.deduped()), "flagged")
+    staged = job.staged(job.flagged(pools.dedupe_by_phone(job.banded(), job.key)), "flagged")
     cols = [c for c in staged.columns if not c.startswith("rule_")]
     rows = job.suppressed(staged, cols)
 
@@ -343,7 +343,7 @@ def daily_funnel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts at each stage of the daily job, from candidates to both lists."""
     t = Inputs(spark, base_dir)
     job = DailyLists(t, DAILY)
-    staged = job.staged(job.flagged(job.deduped()), "flagged")
+    staged = job.staged(job.flagged(pools.dedupe_by_phone(job.banded(), job.key)), "flagged")
     cols = [c for c in staged.columns if not c.startswith("rule_")]
     kept = job.suppressed(staged, cols)
     callers = job.callers()

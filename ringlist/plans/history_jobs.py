@@ -101,12 +101,11 @@ def history_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     typed = ingest_history(t.call_log, t.source_aliases)
     folder = run_folder(spark, "history-ingest")
     history.write_history(typed.drop("month"), f"{folder}/history")
-    report = t.call_log.agg(F.count(F.lit(1)).alias("rows")).withColumn("distinct_rows", F.lit(None).cast("long"))
-    distinct_rows = t.call_log.dropDuplicates().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    report = report.drop("distinct_rows").unionByName(distinct_rows, allowMissingColumns=True)
-    report.agg(F.max("rows").alias("rows"), F.max("distinct_rows").alias("distinct_rows")).withColumn(
-        "collapsed_rows", F.col("rows") - F.col("distinct_rows")).write.mode("overwrite").parquet(f"{folder}/report")
     back = history.read_history(spark, f"{folder}/history")
+    rows_in = t.call_log.count()
+    rows_out = back.count()
+    spark.createDataFrame([(rows_in, rows_out, rows_in - rows_out)], "rows long, distinct_rows long, collapsed_rows long") \
+        .write.mode("overwrite").parquet(f"{folder}/report")
     return back.select("list_name", "assign_date", "month", "username", "phone_key", "source_key", "caller",
                        "answer_status", "result", "updated_at")
 

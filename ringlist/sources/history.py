@@ -37,14 +37,17 @@ def month_history_scan(history: DataFrame, list_name: str, as_of: dt.date | str)
     )
 
 
-# Files written per (list, day) partition when compacting; rows are spread over them by a
-# hash of the whole row, so one busy day is still written by several tasks.
+# Files written per (list, day) partition; rows are spread over them by a hash of the whole
+# row, so one busy day is still written by several tasks.
 FILES_PER_DAY = 4
 
 
 def _partition_writer(df: DataFrame, mode: str):
-    return (df.write.mode(mode).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-            .partitionBy(*HISTORY_PARTITIONS))
+    """Rows are clustered by partition (and spread over ``FILES_PER_DAY`` tasks per day by a
+    hash of the row) before writing, so each day gets a few files whatever the input layout."""
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(FILES_PER_DAY))
+    return (df.repartition(*HISTORY_PARTITIONS, spread).write.mode(mode)
+            .option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*HISTORY_PARTITIONS))
 
 
 def write_history(df: DataFrame, path: str) -> None:
@@ -52,9 +55,11 @@ def write_history(df: DataFrame, path: str) -> None:
     _partition_writer(with_month(df), "overwrite").parquet(path)
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Read a history table written by :func:`write_history` with typed partition columns."""
-    df = spark.read.option("basePath", path).option("mergeSchema", True).parquet(path)
+def read_history(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
+    """Read a history table written by :func:`write_history` with typed partition columns.
+    ``merge_schema`` reads every file footer; it is needed only after a month was compacted
+    (compacted files carry a ``copies`` column)."""
+    df = spark.read.option("basePath", path).option("mergeSchema", merge_schema).parquet(path)
     return (df.withColumn("list_name", F.col("list_name").cast("string"))
             .withColumn("month", F.col("month").cast("date"))
             .withColumn("assign_date", F.col("assign_date").cast("date")))
@@ -101,7 +106,7 @@ def compact_month(spark: SparkSession, path: str, month: dt.date | str) -> DataF
     The compacted rows are checkpointed first, so the rewrite does not read the files it
     replaces; the month's partitions are then overwritten dynamically."""
     m = month_start(month)
-    table = read_history(spark, path).filter(F.col("month") == F.lit(m))
+    table = read_history(spark, path, merge_schema=True).filter(F.col("month") == F.lit(m))
     cols = [c for c in table.columns if c != "copies"]
     weight = F.col("copies") if "copies" in table.columns else F.lit(1)
     compacted = table.groupBy(*cols).agg(F.sum(F.coalesce(weight, F.lit(1))).cast("long").alias("copies"))
