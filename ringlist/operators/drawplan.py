@@ -119,7 +119,7 @@ def plan_runs(sizes: list[int], quotas: list[int], shared_size: int, share: int,
 
 
 def simulate(sizes: list[int], quotas: list[int], shared_size: int, share: int, callers: int) -> list[Draw]:
-    """Caller-by-caller draws, one step per caller; the reference for :func:`plan_runs`."""
+    """Caller-by-caller draws, one step per caller; the brute-force check of :func:`plan_runs`."""
     out: list[Draw] = []
     if share <= 0 or callers <= 0:
         return out

@@ -6,7 +6,7 @@ One function builds the lists; presets give the three wirings in use:
               the Non-A cap before anything else;
 ``COMBINED``  the combined run: shared pools, tier split after the cap, monthly history
               rules (matched on the canonical phone), no blacklist or redemptions;
-``DAILY``     the runbook's job and the default: canonical phones and sources, one
+``DAILY``     the full daily job and the default: canonical phones and sources, one
               deduplication across all bands, tier split and every rule before the cap,
               lifetime top-up as the Tier A amount.
 
@@ -308,12 +308,12 @@ def combined_lists(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_tier_a_list(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Today's Tier A list as the runbook describes it."""
+    """Today's Tier A list: hot, high tier, one per canonical phone, every rule, top-up as amount."""
     return DailyLists(Inputs(spark, base_dir), DAILY).tier_a_list()
 
 
 def daily_non_a_list(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Today's Non-A list as the runbook describes it."""
+    """Today's Non-A list: suppressed before the cap, filled band by band, dealt by source mix."""
     return DailyLists(Inputs(spark, base_dir), DAILY).non_a_list()
 
 
