@@ -17,6 +17,8 @@ DEFAULT_SOURCES = ("pc_th", "mobile_th")
 
 # Fixed inactivity bands (rank, label, first day, last day or None for open-ended).
 DEFAULT_BANDS = ((0, "Hot Lead", 3, 7), (1, "Cold", 8, 14), (2, "Hibernated", 15, None))
+# Account columns that candidates carry into pools and lists (others are not read).
+CANDIDATE_PAYLOAD = ("row_id", "username", "phone", "source_key", "raw_source", "tier", "reward_tier", "ark_gem_balance")
 # Rank given to a label that is not a known band, so unknown labels sort last.
 UNKNOWN_BAND_RANK = 9999
 
@@ -109,13 +111,15 @@ def prepare_candidates(
 ) -> DataFrame:
     """Accounts with ``source_key`` (trimmed, alias-mapped when ``aliases`` is given),
     ``source_rank``, ``phone_digits``, ``phone_key``, ``inactive_days``, ``band_rank`` and
-    ``window_label`` from the fixed bands."""
+    ``window_label`` from the fixed bands. Only :data:`CANDIDATE_PAYLOAD` columns are kept
+    from the accounts, so the scan reads no more than the lists need."""
     types = dict((f.name, f.dataType) for f in accounts.schema.fields)
-    df = accounts.withColumn("phone", phone_text("phone", types.get("phone")))
+    df = with_inactive_days(accounts, as_of, zone)
+    df = df.select(*[c for c in CANDIDATE_PAYLOAD if c in df.columns], "inactive_days")
+    df = df.withColumn("phone", phone_text("phone", types.get("phone")))
     df = canonical_source(df, aliases)
     df = df.withColumn("source_rank", source_rank("source_key", sources))
     df = df.withColumn("phone_digits", phone_digits("phone")).withColumn("phone_key", phone_key("phone"))
-    df = with_inactive_days(df, as_of, zone)
     return with_fixed_band(df)
 
 

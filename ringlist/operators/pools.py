@@ -145,7 +145,14 @@ def band_priority_order(df: DataFrame) -> DataFrame:
 def table_banded_pool(accounts: DataFrame, aliases: DataFrame | None, bands: DataFrame, as_of: dt.date | str,
                       sources: Sequence[str] = DEFAULT_SOURCES, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Prepared candidates placed in the user-edited band table (rows in no band dropped),
-    with sources mapped through the alias table."""
+    with sources mapped through the alias table. The smallest band start is looked up in the
+    (small) band table and applied as a raw-timestamp predicate the scan can use."""
     from ringlist.operators.bands import classify_with_table
 
-    return classify_with_table(prepare_candidates(accounts, as_of, aliases, sources, zone), bands, how="inner")
+    types = dict((f.name, f.dataType.simpleString()) for f in accounts.schema.fields)
+    src = accounts
+    if types.get("last_login") == "timestamp_ntz" and types.get("last_seen") == "timestamp_ntz":
+        lowest = bands.agg(F.min("min_days")).first()[0]
+        if lowest is not None:
+            src = src.filter(activity_prefilter(int(lowest), None, as_of))
+    return classify_with_table(prepare_candidates(src, as_of, aliases, sources, zone), bands, how="inner")
