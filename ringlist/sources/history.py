@@ -37,16 +37,12 @@ def month_history_scan(history: DataFrame, list_name: str, as_of: dt.date | str)
     )
 
 
-# Files written per (list, day) partition; rows are spread over them by a hash of the whole
-# row, so one busy day is still written by several tasks.
-FILES_PER_DAY = 4
-
-
 def _partition_writer(df: DataFrame, mode: str):
-    """Rows are clustered by partition (and spread over ``FILES_PER_DAY`` tasks per day by a
-    hash of the row) before writing, so each day gets a few files whatever the input layout."""
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(FILES_PER_DAY))
-    return (df.repartition(*HISTORY_PARTITIONS, spread).write.mode(mode)
+    """Rows are clustered by partition before writing with Spark's ``rebalance`` hint: each
+    write task holds few (list, day) partitions, so each day gets few files, and adaptive
+    execution splits a day that is much larger than the others (a backfill, a hot day) over
+    several tasks instead of sending it to one."""
+    return (df.hint("rebalance", *HISTORY_PARTITIONS).write.mode(mode)
             .option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*HISTORY_PARTITIONS))
 
 
@@ -111,8 +107,5 @@ def compact_month(spark: SparkSession, path: str, month: dt.date | str) -> DataF
     weight = F.col("copies") if "copies" in table.columns else F.lit(1)
     compacted = table.groupBy(*cols).agg(F.sum(F.coalesce(weight, F.lit(1))).cast("long").alias("copies"))
     compacted = cut_lineage(compacted)
-    spread = F.pmod(F.xxhash64(*cols), F.lit(FILES_PER_DAY))
-    (compacted.repartition("list_name", "assign_date", spread).write.mode("overwrite")
-     .option("maxRecordsPerFile", MAX_ROWS_PER_FILE).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*HISTORY_PARTITIONS).parquet(path))
+    _partition_writer(compacted, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     return compacted
