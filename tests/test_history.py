@@ -69,6 +69,31 @@ def test_replace_day_keeps_other_days_and_lists(spark, start):
     assert rows_of(back.filter("list_name = 'Tier A'")) == [(29, "a"), (30, "b"), (30, "c")]
 
 
+def test_hot_day_is_written_by_several_tasks(spark):
+    # One day holds nearly all rows; with a small advisory partition size the history writer
+    # must split that day over many files (up to one per map task) instead of a few tasks,
+    # and lose or add no row.
+    hot = spark.range(0, 60_000, 1, 16).select(F.lit("Non A").alias("list_name"), F.lit(d(15)).alias("assign_date"),
+                                     F.concat(F.lit("u"), F.col("id").cast("string")).alias("username"))
+    cold = spark.range(300).select(F.lit("Tier A").alias("list_name"), F.date_add(F.lit(d(1)), (F.col("id") % 10).cast("int")).alias("assign_date"),
+                                   F.concat(F.lit("v"), F.col("id").cast("string")).alias("username"))
+    table = hot.unionByName(cold)
+    folder = tempfile.mkdtemp(prefix="hot-day-")
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64k")
+    try:
+        history.write_history(table, folder)
+    finally:
+        spark.conf.set(key, before)
+    hot_files = [f for f in os.listdir(history.day_folder(folder, "Non A", d(15))) if f.endswith(".parquet")]
+    assert len(hot_files) > 4
+    back = history.read_history(spark, folder)
+    assert back.count() == 60_300
+    assert back.select("list_name", "assign_date", "username").exceptAll(table).count() == 0
+    assert back.filter(F.col("month") != F.trunc("assign_date", "month")).count() == 0
+
+
 def test_compaction_keeps_results(spark):
     root = tempfile.mkdtemp(prefix="compact-")
     rows = [("Non A", d(5), "a")] * 3 + [("Non A", d(6), "b"), ("Non A", dt.date(2024, 2, 1), "c")] * 2
