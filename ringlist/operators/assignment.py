@@ -160,6 +160,9 @@ RUN_SCHEMA = T.StructType([
     T.StructField("shared_rows", T.LongType()),
     T.StructField("start_offset", T.LongType()),
     T.StructField("share", T.LongType()),
+    T.StructField("run_repeats", T.LongType()),
+    T.StructField("run_period", T.LongType()),
+    T.StructField("cycle_rows", T.LongType()),
 ])
 
 
@@ -178,9 +181,11 @@ def _plan_group(per_caller_target: int):
         for run in drawplan.plan_runs(sizes, quotas, shared, share, k):
             for i, name in enumerate(names):
                 if run.draw.base[i] + run.draw.topup[i] > 0:
-                    rows.append((run.first, run.count, name, run.draw.base[i], run.draw.topup[i], 0, run.taken[i], share))
+                    rows.append((run.first, run.count, name, run.draw.base[i], run.draw.topup[i], 0, run.taken[i], share,
+                                 run.repeats, run.period, run.cycle[i]))
             if run.draw.shared > 0:
-                rows.append((run.first, run.count, SHARED_BUCKET, 0, 0, run.draw.shared, run.shared_taken, share))
+                rows.append((run.first, run.count, SHARED_BUCKET, 0, 0, run.draw.shared, run.shared_taken, share,
+                             run.repeats, run.period, run.cycle_shared))
         return pd.DataFrame(rows, columns=[f.name for f in RUN_SCHEMA.fields])
 
     return plan
@@ -190,6 +195,8 @@ def draw_runs(queues: DataFrame, callers: DataFrame, mix: DataFrame,
               per_caller_target: int = DEFAULT_PER_CALLER_TARGET) -> DataFrame:
     """Runs of callers that draw alike: per run and queue, the rows each caller of the run
     takes in the quota, top-up and shared passes, and the queue rows drawn before the run.
+    A run covers callers ``run_first + k * run_period + i`` for ``k < run_repeats`` and
+    ``i < run_count``; each repetition advances the queue by ``cycle_rows``.
 
     The input of the plan is one small group: a row per queue (size, mix rank, weight) and
     one with the caller count. Weighted queues with no rows still take part."""
@@ -218,13 +225,18 @@ def caller_draws(runs: DataFrame, callers: DataFrame) -> DataFrame:
     """Per (caller, queue) with at least one row: ``caller_rank``, ``caller``, ``bucket``,
     the rows of each pass, their total ``rows`` and the queue positions ``lo``..``hi`` taken.
 
-    Callers are matched to runs by rank with a bucketed range join."""
-    r = runs.withColumn("_last", F.col("run_first") + F.col("run_count") - 1)
-    r = _spread(r, "run_first", "_last", RANGE_BUCKET, "_b")
+    Callers are matched to runs by rank with a bucketed range join; within a repeated run a
+    caller belongs to it when its place in the cycle falls inside the run."""
+    last = F.col("run_first") + (F.col("run_repeats") - 1) * F.col("run_period") + F.col("run_count") - 1
+    r = _spread(runs.withColumn("_last", last), "run_first", "_last", RANGE_BUCKET, "_b")
     c = callers.withColumn("_b", F.floor(F.col("caller_rank") / RANGE_BUCKET).cast("long"))
-    j = c.join(r, (c["_b"] == r["_b"]) & c["caller_rank"].between(r["run_first"], r["_last"]), "inner")
+    since = c["caller_rank"] - r["run_first"]
+    cond = (c["_b"] == r["_b"]) & c["caller_rank"].between(r["run_first"], r["_last"]) & (F.pmod(since, r["run_period"]) < r["run_count"])
+    j = c.join(r, cond, "inner")
     per = F.col("quota_rows") + F.col("topup_rows") + F.col("shared_rows")
-    lo = F.col("start_offset") + (F.col("caller_rank") - F.col("run_first")) * per + 1
+    since = F.col("caller_rank") - F.col("run_first")
+    repetition = F.floor(since / F.col("run_period"))
+    lo = F.col("start_offset") + repetition * F.col("cycle_rows") + F.pmod(since, F.col("run_period")) * per + 1
     return j.select(
         "caller_rank", "caller", "bucket", "quota_rows", "topup_rows", "shared_rows",
         per.alias("rows"), lo.alias("lo"), (lo + per - 1).alias("hi"),
@@ -234,20 +246,29 @@ def caller_draws(runs: DataFrame, callers: DataFrame) -> DataFrame:
 def attach_callers(queues: DataFrame, runs: DataFrame, callers: DataFrame) -> DataFrame:
     """Every queue row with ``caller``: the trimmed name of the caller who draws it, or ``''``.
 
-    A row at ``queue_pos`` p of a run's queue belongs to the run's caller number
-    ``(p - start_offset - 1) // rows_per_caller``; rows and run intervals meet in a bucketed
-    range join on queue position, then the caller rank is looked up by equality."""
+    A row ``o = p - start_offset - 1`` places after a run's start belongs to repetition
+    ``o // cycle_rows`` and, inside it, to the run's caller number ``(o % cycle_rows) //
+    rows_per_caller`` when ``o % cycle_rows`` falls inside the run's share of the cycle.
+    Rows and run intervals meet in a bucketed range join on queue position, then the caller
+    rank is looked up by equality."""
     per = F.col("quota_rows") + F.col("topup_rows") + F.col("shared_rows")
+    hi = F.col("start_offset") + (F.col("run_repeats") - 1) * F.col("cycle_rows") + per * F.col("run_count")
     r = runs.select(
         F.col("bucket").alias("_rbucket"), "run_first", "start_offset", per.alias("_per"),
-        (F.col("start_offset") + 1).alias("_lo"), (F.col("start_offset") + per * F.col("run_count")).alias("_hi"),
+        (per * F.col("run_count")).alias("_span"), "run_period", "cycle_rows",
+        (F.col("start_offset") + 1).alias("_lo"), hi.alias("_hi"),
     )
     r = _spread(r, "_lo", "_hi", RANGE_BUCKET, "_b")
     q = queues.withColumn("_b", F.floor(F.col("queue_pos") / RANGE_BUCKET).cast("long"))
-    cond = (q["_b"] == r["_b"]) & (q["bucket"] == r["_rbucket"]) & q["queue_pos"].between(r["_lo"], r["_hi"])
+    into = q["queue_pos"] - r["start_offset"] - 1
+    cond = ((q["_b"] == r["_b"]) & (q["bucket"] == r["_rbucket"]) & q["queue_pos"].between(r["_lo"], r["_hi"])
+            & (F.pmod(into, r["cycle_rows"]) < r["_span"]))
     j = q.join(r, cond, "left")
-    rank = F.col("run_first") + F.floor((F.col("queue_pos") - F.col("start_offset") - 1) / F.col("_per"))
-    j = j.withColumn("_caller_rank", rank.cast("long")).drop("_rbucket", "run_first", "start_offset", "_per", "_lo", "_hi", "_b")
+    into = F.col("queue_pos") - F.col("start_offset") - 1
+    rank = (F.col("run_first") + F.floor(into / F.col("cycle_rows")) * F.col("run_period")
+            + F.floor(F.pmod(into, F.col("cycle_rows")) / F.col("_per")))
+    j = j.withColumn("_caller_rank", rank.cast("long")).drop(
+        "_rbucket", "run_first", "start_offset", "_per", "_span", "run_period", "cycle_rows", "_lo", "_hi", "_b")
     names = callers.select(F.col("caller_rank").alias("_caller_rank"), F.col("caller").alias("_caller"))
     out = j.join(names, "_caller_rank", "left")
     return out.withColumn("caller", F.coalesce(F.col("_caller"), F.lit(""))).drop("_caller_rank", "_caller")

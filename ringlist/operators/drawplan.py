@@ -13,7 +13,14 @@ callers that take the same amounts form a *run*; a run is found by binary search
 along a run every comparison the draw makes is a linear test in the caller index, so if
 the first and last caller of a span draw alike, every caller between them does too. A
 plan with two weighted sources has at most a handful of runs however many callers there
-are. The plan is then joined back to the rows by Spark (see ``assignment``).
+are.
+
+With three or more weighted sources the top-up can alternate between queues (eleven
+callers from one, one from another, and again), which would make runs as many as callers.
+Such a stretch is a *cycle* of a few runs repeated; the same linearity argument, applied
+to the cycle index, finds how many times it repeats by binary search, so a repeated cycle
+costs one run per member whatever the number of callers. The plan is then joined back to
+the rows by Spark (see ``assignment``).
 """
 
 from __future__ import annotations
@@ -48,23 +55,28 @@ class Draw:
 
 
 def _step(left: list[int], shared_left: int, quotas: list[int], share: int):
+    """One caller's draw, and its signature: the outcome of every comparison that decided
+    the draw. Each comparison is linear in the queue sizes; only the queues the top-up
+    visits, in the order visited, enter the signature."""
     n = len(left)
     base = [min(quotas[s], left[s]) for s in range(n)]
     sig: list = [left[s] >= quotas[s] for s in range(n)]
     rest = [left[s] - base[s] for s in range(n)]
     short = share - sum(base)
-    positive = tuple(s for s in range(n) if rest[s] > 0)
-    order = tuple(sorted(positive, key=lambda s: (-rest[s], s)))
-    sig += [positive, order, short > 0]
+    sig.append(short > 0)
     topup = [0] * n
     if short > 0:
-        for s in order:
+        positive = tuple(s for s in range(n) if rest[s] > 0)
+        visited = []
+        for s in sorted(positive, key=lambda s: (-rest[s], s)):
             if short <= 0:
                 break
+            visited.append(s)
             sig.append(rest[s] >= short)
             take = min(rest[s], short)
             topup[s] = take
             short -= take
+        sig += [positive, tuple(visited)]
     shared = 0
     sig.append(shared_left > 0)
     if short > 0 and shared_left > 0:
@@ -73,23 +85,94 @@ def _step(left: list[int], shared_left: int, quotas: list[int], share: int):
     return Draw(tuple(base), tuple(topup), shared), tuple(sig)
 
 
+# Longest cycle, in runs, that the planner looks for. A cycle's length is bounded by the
+# per-caller share and the number of sources, not by the number of callers.
+MAX_CYCLE_RUNS = 512
+
+
 @dataclass(frozen=True)
 class Run:
-    """Callers ``first .. first + count - 1`` (1-based ranks) each take ``draw``; before the
-    run, ``taken`` rows had been drawn from each weighted queue and ``shared_taken`` from the
-    shared queue."""
+    """Callers ``first + k * period + i`` (1-based ranks) for ``k < repeats`` and
+    ``i < count`` each take ``draw``. Before the run's first caller, ``taken`` rows had been
+    drawn from each weighted queue and ``shared_taken`` from the shared queue; each
+    repetition advances the queues by ``cycle`` (and ``cycle_shared``) rows. A plain run
+    has ``repeats == 1``, ``period == count`` and ``cycle`` equal to ``count`` draws."""
 
     first: int
     count: int
     draw: Draw
     taken: tuple[int, ...]
     shared_taken: int
+    repeats: int = 1
+    period: int = 0
+    cycle: tuple[int, ...] = ()
+    cycle_shared: int = 0
+
+    def callers(self) -> int:
+        return self.repeats * self.count
+
+
+def _plain(first: int, count: int, draw: Draw, taken, shared_taken: int) -> Run:
+    n = len(draw.base)
+    cycle = tuple(count * (draw.base[s] + draw.topup[s]) for s in range(n))
+    return Run(first, count, draw, tuple(taken), int(shared_taken), 1, count, cycle, count * draw.shared)
+
+
+def _taken(draw: Draw) -> list[int]:
+    return [draw.base[s] + draw.topup[s] for s in range(len(draw.base))]
+
+
+def _replays(left: list[int], shared_left: int, pattern, quotas: list[int], share: int) -> bool:
+    """True when, from this state, every run of ``pattern`` ((count, draw, sig) triples)
+    draws again exactly as recorded, checked at its first and last caller."""
+    left = list(left)
+    for count, draw, sig in pattern:
+        d = _taken(draw)
+        for i in (0, count - 1):
+            state = [left[s] - i * d[s] for s in range(len(left))]
+            state_shared = shared_left - i * draw.shared
+            if min(state + [state_shared]) < 0 or _step(state, state_shared, quotas, share) != (draw, sig):
+                return False
+        left = [left[s] - count * d[s] for s in range(len(left))]
+        shared_left -= count * draw.shared
+    return min(left + [shared_left]) >= 0
+
+
+def _cycle(hist: list, left: list[int], shared_left: int, quotas: list[int], share: int, remaining: int):
+    """If the last ``L`` runs of ``hist`` (the plan so far as plain runs: (count, draw, sig)
+    triples) repeat the ``L`` before them, how many more times that cycle repeats from the
+    current state, for the cycle length that covers the most callers:
+    ``(pattern, repeats, period, cycle, cycle_shared)``, or ``None``."""
+    best = None
+    for width in range(2, MAX_CYCLE_RUNS + 1):
+        if len(hist) < 2 * width:
+            break
+        if hist[-1 - width] != hist[-1] or hist[-width:] != hist[-2 * width:-width]:
+            continue
+        pattern = hist[-width:]
+        period = sum(c for c, _, _ in pattern)
+        cyc = [sum(c * _taken(dr)[s] for c, dr, _ in pattern) for s in range(len(left))]
+        cyc_shared = sum(c * dr.shared for c, dr, _ in pattern)
+        # The cycle replays for repetition indices 0 (the one just planned) .. m, an
+        # interval because each test is linear in the index: binary search its end.
+        lo, hi = 0, remaining // period
+        while lo < hi:
+            mid = (lo + hi + 1) // 2
+            start = [left[s] - (mid - 1) * cyc[s] for s in range(len(left))]
+            if _replays(start, shared_left - (mid - 1) * cyc_shared, pattern, quotas, share):
+                lo = mid
+            else:
+                hi = mid - 1
+        if lo > 0 and (best is None or lo * period > best[1] * best[2]):
+            best = (list(pattern), lo, period, cyc, cyc_shared)
+    return best
 
 
 def plan_runs(sizes: list[int], quotas: list[int], shared_size: int, share: int, callers: int) -> list[Run]:
     """Runs of identical draws for ``callers`` callers over weighted queues of ``sizes``
     (mix order) with per-caller ``quotas`` and a shared queue of ``shared_size`` rows."""
     runs: list[Run] = []
+    hist: list = []
     if share <= 0 or callers <= 0:
         return runs
     left = list(sizes)
@@ -98,7 +181,7 @@ def plan_runs(sizes: list[int], quotas: list[int], shared_size: int, share: int,
     n = len(left)
     while done < callers:
         draw, sig = _step(left, shared_left, quotas, share)
-        d = [draw.base[s] + draw.topup[s] for s in range(n)]
+        d = _taken(draw)
         if sum(d) + draw.shared == 0:
             break
         lo, hi = 1, callers - done
@@ -111,13 +194,41 @@ def plan_runs(sizes: list[int], quotas: list[int], shared_size: int, share: int,
             else:
                 hi = mid - 1
         taken = tuple(sizes[s] - left[s] for s in range(n))
-        runs.append(Run(done + 1, lo, draw, taken, int(shared_size) - shared_left))
+        runs.append(_plain(done + 1, lo, draw, taken, int(shared_size) - shared_left))
+        hist.append((lo, draw, sig))
         left = [left[s] - lo * d[s] for s in range(n)]
         shared_left -= lo * draw.shared
         done += lo
+        found = _cycle(hist, left, shared_left, quotas, share, callers - done) if done < callers else None
+        if found:
+            pattern, repeats, period, cyc, cyc_shared = found
+            offset, before, before_shared = 0, list(left), shared_left
+            for count, draw_j, sig_j in pattern:
+                taken = tuple(sizes[s] - before[s] for s in range(n))
+                runs.append(Run(done + offset + 1, count, draw_j, taken, int(shared_size) - before_shared,
+                                repeats, period, tuple(cyc), cyc_shared))
+                d_j = _taken(draw_j)
+                before = [before[s] - count * d_j[s] for s in range(n)]
+                before_shared -= count * draw_j.shared
+                offset += count
+            left = [left[s] - repeats * cyc[s] for s in range(n)]
+            shared_left -= repeats * cyc_shared
+            done += repeats * period
+            hist.extend(pattern * min(repeats, 2 * MAX_CYCLE_RUNS // len(pattern) + 1))
+        del hist[:-2 * MAX_CYCLE_RUNS]
     return runs
 
 
+def expand(runs: list[Run]) -> list[Draw]:
+    """The draw of every caller in rank order, from a plan."""
+    by_rank = {}
+    for r in runs:
+        for k in range(r.repeats):
+            for i in range(r.count):
+                by_rank[r.first + k * r.period + i] = r.draw
+    return [by_rank[c] for c in sorted(by_rank)]
+
+
 def simulate(sizes: list[int], quotas: list[int], shared_size: int, share: int, callers: int) -> list[Draw]:
     """Caller-by-caller draws, one step per caller; the brute-force check of :func:`plan_runs`."""
     out: list[Draw] = []

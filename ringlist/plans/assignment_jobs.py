@@ -221,6 +221,8 @@ def attach_callers(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("pc_th").alias("bucket"), F.lit(ATTACH_ROWS_PER_CALLER).cast("long").alias("quota_rows"),
         F.lit(0).cast("long").alias("topup_rows"), F.lit(0).cast("long").alias("shared_rows"),
         F.lit(0).cast("long").alias("start_offset"), F.lit(ATTACH_ROWS_PER_CALLER).cast("long").alias("share"),
+        F.lit(1).cast("long").alias("run_repeats"), F.col("_k").cast("long").alias("run_period"),
+        (F.col("_k") * F.lit(ATTACH_ROWS_PER_CALLER)).cast("long").alias("cycle_rows"),
     ).select(*[f.name for f in RUN_SCHEMA.fields])
     return assignment.attach_callers(queues, runs, callers).select("row_id", "caller")
 

@@ -81,6 +81,55 @@ def test_range_joins_across_buckets(spark, monkeypatch):
         assert len(got[name]) == share
 
 
+def expected_deal(sizes, weights, shared, callers, target):
+    """Brute force: callers draw one by one, each taking the next rows of every queue."""
+    total = sum(weights)
+    share = min(target, (sum(sizes) + shared) // callers)
+    quotas = drawplan.hamilton(share, [w / total for w in weights])
+    draws = drawplan.simulate(sizes, quotas, shared, share, callers)
+    names = "abcd"[: len(sizes)]
+    taken = dict.fromkeys(names + "w", 0)
+    out = {}
+    for k, d in enumerate(draws):
+        rows = []
+        for i, src in enumerate(names):
+            n = d.base[i] + d.topup[i]
+            rows += [f"{src}{taken[src] + j + 1}" for j in range(n)]
+            taken[src] += n
+        rows += [f"w{taken['w'] + j + 1}" for j in range(d.shared)]
+        taken["w"] += d.shared
+        if rows:
+            out[f"k{k:02d}"] = rows
+    return out, quotas, share
+
+
+@pytest.mark.parametrize("sizes,weights,shared,callers,target", [
+    ([31, 49, 49, 5], [4, 4, 2, 6], 30, 39, 15),
+    ([59, 44, 33, 3], [1, 1, 4, 2], 24, 38, 14),
+    ([73, 46, 54, 8], [2, 2, 1, 3], 6, 36, 14),
+])
+def test_repeated_cycles_deal_like_step_by_step(spark, monkeypatch, sizes, weights, shared, callers, target):
+    # Four weighted sources whose top-ups alternate between queues: the plan holds runs
+    # repeated over cycles of callers, and Spark must hand out exactly the brute-force rows.
+    monkeypatch.setattr(assignment, "RANGE_BUCKET", 4)
+    want, quotas, share = expected_deal(sizes, weights, shared, callers, target)
+    assert any(r.repeats > 1 for r in drawplan.plan_runs(sizes, quotas, shared, share, callers))
+    queues = dict(zip("abcd", sizes)) | {"w": shared}
+    names = [f"k{k:02d}" for k in range(callers)]
+    got = deal(spark, queues, names, dict(zip("abcd", weights)), target)
+    unassigned = got.pop("", [])
+    assert got == {k: sorted(v, key=lambda x: (x[0], int(x[1:]))) for k, v in want.items()}
+    assert len(unassigned) == sum(sizes) + shared - share * callers
+
+
+def test_plan_is_compact_for_alternating_top_ups():
+    sizes, weights, shared, callers = [10**8, 9 * 10**7, 8 * 10**7, 100], [0.4, 0.3, 0.2, 0.1], 10**5, 5 * 10**6
+    share = min(80, (sum(sizes) + shared) // callers)
+    runs = drawplan.plan_runs(sizes, drawplan.hamilton(share, weights), shared, share, callers)
+    assert sum(r.callers() for r in runs) == callers
+    assert len(runs) < 500
+
+
 @pytest.mark.parametrize("total,weights,quotas", [
     (16, [0.5, 0.5], [8, 8]), (5, [0.5, 0.5], [3, 2]), (10, [1 / 3] * 3, [4, 3, 3]),
     (7, [0.5, 0.25, 0.25], [3, 2, 2]), (0, [0.5, 0.5], [0, 0]), (100, [0.29, 0.71], [29, 71]),
@@ -104,16 +153,28 @@ def test_plan_equals_step_by_step(sizes, raw_weights, shared, callers, target):
     total = sum(weights)
     share = min(target, (sum(sizes) + shared) // callers)
     quotas = drawplan.hamilton(share, [w / total for w in weights])
-    expanded = []
-    for run in drawplan.plan_runs(sizes, quotas, shared, share, callers):
-        expanded += [run.draw] * run.count
+    expanded = drawplan.expand(drawplan.plan_runs(sizes, quotas, shared, share, callers))
     simulated = drawplan.simulate(sizes, quotas, shared, share, callers)
     assert expanded == simulated[: len(expanded)]
     assert all(sum(d.base) + sum(d.topup) + d.shared == share for d in simulated)
     assert len(expanded) == (callers if share > 0 else 0)
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.integers(0, 3000), min_size=3, max_size=5), st.lists(st.integers(1, 9), min_size=5, max_size=5),
+       st.integers(0, 500), st.integers(1, 400), st.integers(1, 90))
+def test_plan_with_cycles_equals_step_by_step(sizes, raw_weights, shared, callers, target):
+    weights = raw_weights[: len(sizes)]
+    total = sum(weights)
+    share = min(target, (sum(sizes) + shared) // callers)
+    quotas = drawplan.hamilton(share, [w / total for w in weights])
+    runs = drawplan.plan_runs(sizes, quotas, shared, share, callers)
+    assert drawplan.expand(runs) == (drawplan.simulate(sizes, quotas, shared, share, callers) if share > 0 else [])
+    ranks = sorted(r.first + k * r.period + i for r in runs for k in range(r.repeats) for i in range(r.count))
+    assert ranks == list(range(1, len(ranks) + 1))
+
+
 def test_plan_is_compact_for_two_sources():
     runs = drawplan.plan_runs([10**9, 3 * 10**8], drawplan.hamilton(80, [0.75, 0.25]), 5 * 10**7, 80, 10**7)
-    assert sum(r.count for r in runs) == 10**7
+    assert sum(r.callers() for r in runs) == 10**7
     assert len(runs) <= 5
