@@ -28,13 +28,15 @@ WHERE created_at >= TIMESTAMPTZ '2026-02-27 00:00:00+07' AND created_at < TIMEST
 
 
 def call_outcome_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outcome counts per contact key and month kept current from a stream of call outcomes."""
+    """Outcome counts per contact key and month kept current from a stream of call outcomes;
+    the partials are folded between the two runs, and the state is read from the fold."""
     folder = run_folder(spark, "outcome-stream")
     aliases = Inputs(spark, base_dir).source_aliases
     for _ in range(2):
         stream = jobs.stream_table(spark, base_dir, "call_log")
         jobs.run_outcome_counts(stream, aliases, f"{folder}/partials", f"{folder}/checkpoint")
-    return jobs.read_outcome_counts(spark, f"{folder}/partials")
+        jobs.fold_outcome_counts(spark, f"{folder}/partials", f"{folder}/folds")
+    return jobs.read_outcome_counts(spark, f"{folder}/partials", f"{folder}/folds")
 
 
 CALL_OUTCOME_STREAM_SQL = f"""

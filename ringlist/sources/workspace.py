@@ -38,6 +38,22 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
 
 
+def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` whose Spark write finished (they hold the
+    ``_SUCCESS`` marker); empty when ``path`` is absent."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    names = []
+    for status in fs.listStatus(p):
+        child = status.getPath()
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+            names.append(child.getName())
+    return names
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder for one run's outputs under the shared root."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -8,7 +8,8 @@ batch overwrites its own output instead of adding to it.
   bounded by one day's redeemers), written whole each batch (complete mode).
 * ``outcome_counts``: per micro-batch, partial outcome counts per contact key and month,
   written under the batch id; the current state is their sum. No state store grows with
-  the number of contacts, and late outcomes simply add to their month.
+  the number of contacts, and late outcomes simply add to their month. Folding sums the
+  partials into one table now and then, so reads do not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from ringlist.functions.statuses import (
 from ringlist.operators.keys import KEY
 from ringlist.operators.suppression import keyed_history
 from ringlist.sources.tables import table_path
-from ringlist.sources.workspace import is_dir
+from ringlist.sources.workspace import finished_subfolders, is_dir
 
 OUTCOME_COLUMNS = ("unreachable", "answered", "not_interested", "banned")
 
@@ -90,7 +91,55 @@ def run_outcome_counts(stream: DataFrame, aliases: DataFrame | None, output: str
     q.awaitTermination()
 
 
-def read_outcome_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Current outcome counts: the partial counts of all batches summed per key and month."""
+def _summed(df: DataFrame) -> DataFrame:
+    return df.groupBy(*KEY, "month").agg(*[F.sum(c).cast("long").alias(c) for c in OUTCOME_COLUMNS])
+
+
+def _latest_fold(spark: SparkSession, folds: str | None) -> int | None:
+    """The highest batch id of a finished fold under ``folds``, or ``None``. A fold whose
+    write did not finish has no ``_SUCCESS`` marker and is ignored."""
+    if not folds:
+        return None
+    ids = [int(n.split("=", 1)[1]) for n in finished_subfolders(spark, folds) if n.startswith("upto=")]
+    return max(ids) if ids else None
+
+
+def _partials(spark: SparkSession, output: str, folds: str | None, upto: int | None,
+              newest: int | None = None) -> DataFrame:
+    """The fold ``upto`` (if any) as one partial, plus the batch partials after ``upto`` and
+    up to ``newest``; the batch-id predicates prune the other batch folders."""
     parts = spark.read.parquet(output)
-    return parts.groupBy(*KEY, "month").agg(*[F.sum(c).cast("long").alias(c) for c in OUTCOME_COLUMNS])
+    keep = F.lit(True)
+    if upto is not None:
+        keep = keep & (F.col("batch_id") > F.lit(upto))
+    if newest is not None:
+        keep = keep & (F.col("batch_id") <= F.lit(newest))
+    rows = parts.filter(keep).drop("batch_id")
+    if upto is None:
+        return rows
+    folded = spark.read.parquet(f"{folds}/upto={upto}")
+    return folded.unionByName(rows)
+
+
+def read_outcome_counts(spark: SparkSession, output: str, folds: str | None = None) -> DataFrame:
+    """Current outcome counts: the latest fold (if ``folds`` holds one) plus the partial
+    counts of every later batch, summed per key and month."""
+    return _summed(_partials(spark, output, folds, _latest_fold(spark, folds)))
+
+
+def fold_outcome_counts(spark: SparkSession, output: str, folds: str) -> int | None:
+    """Sum the latest fold and the batch partials after it into ``{folds}/upto=N``, N being
+    the highest batch id written so far, so later reads touch one folded table and the few
+    batches after it instead of every batch ever written. Batch folders are left in place.
+    Folding again without new batches changes nothing; a fold that stopped half way has no
+    ``_SUCCESS`` marker, is ignored by reads and is written again whole by the next fold.
+    Returns N, or ``None`` when there is nothing to fold."""
+    upto = _latest_fold(spark, folds)
+    if not is_dir(spark, output):
+        return upto
+    newest = spark.read.parquet(output).agg(F.max("batch_id")).first()[0]
+    if newest is None or (upto is not None and newest <= upto):
+        return upto
+    newest = int(newest)
+    _summed(_partials(spark, output, folds, upto, newest)).write.mode("overwrite").parquet(f"{folds}/upto={newest}")
+    return newest
