@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# The folder made for a local session without a setting, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -27,14 +30,16 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The configured shared folder; in local mode a new temporary folder when unset."""
+    """The configured shared folder; in local mode one temporary folder per session
+    when unset (the setting itself cannot change once the session runs)."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
     if _is_local(spark):
-        root = tempfile.mkdtemp(prefix="ringlist-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        return root
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="ringlist-")
+        return _LOCAL_ROOTS[app]
     raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
 
 
