@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ringlist.sources.tables import read_table
 from ringlist.sources.workspace import run_folder, stage
@@ -114,41 +115,44 @@ def _suspects(filters: Callable[[], dict[int, bytes]]) -> Callable:
 
 def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for doc, text, gone in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            lines = (text or "").split("\n")
-            kept = lines
+        total, dropped, texts = [], [], []
+        for text, gone in zip(*(c.to_pylist() for c in batch.columns[:2])):
+            lines = kept = (text or "").split("\n")
             if gone:
                 gone = set(gone)
                 kept = [x for x in lines if xxhash.xxh3_128_digest(line_key(x.encode())) not in gone]
-            rows.append((doc, len(lines), len(lines) - len(kept), "\n".join(kept)))
-        columns = list(zip(*rows)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string()))],
-                                         names=["doc_id", "n_lines", "n_dropped", "kept_text"])
+            total.append(len(lines))
+            dropped.append(len(lines) - len(kept))
+            texts.append("\n".join(kept))
+        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int64()), pa.array(dropped, pa.int64()), pa.array(texts, pa.string()), *batch.columns[2:]],
+                                         names=["n_lines", "n_dropped", "kept_text", *batch.schema.names[2:]])
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, n_lines, n_dropped and kept_text of every row of ``docs`` (doc_id, text).
+def without_repeated_lines(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """n_lines, n_dropped, kept_text, doc_id and the columns in ``carry`` of every row of ``docs``
+    (doc_id, text).
 
     Lines are compared without white space at their ends and regardless of the case of A-Z. Of
     a line of at least 10 characters that stands in several documents, only the document with
     the smallest doc_id keeps its copies (all of them). A null or empty text is one empty
     line. Rows with equal doc_id are one document; a row without doc_id keeps all its lines.
-    Other columns are ignored."""
+    Columns in neither are ignored."""
     spark = docs.sparkSession
     folder = run_folder(spark, "line-dedup")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carry)
     bits = min(MOST_BITS, max(1 << 20, 1 << (BITS * docs.count()).bit_length())) // PARTS
     merged = (docs.select("text").mapInArrow(_filters(bits), "part long, once binary, twice binary")
               .repartition(PARTS, "part").mapInArrow(_merge, "part long, twice binary"))
     # At most PARTS rows of half a megabyte each.
     held = spark.sparkContext.broadcast({part: bytes(twice) for part, twice in merged.collect()})
-    suspects = stage(docs.mapInArrow(_suspects(lambda: held.value), "doc_id long, line binary"), f"{folder}/suspects")
+    suspects = stage(docs.select("doc_id", "text").mapInArrow(_suspects(lambda: held.value), "doc_id long, line binary"), f"{folder}/suspects")
     first = (suspects.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .filter("first < last").select("line", "first"))
     gone = (suspects.join(first, "line").filter("doc_id > first")
             .groupBy("doc_id").agg(F.collect_set("line").alias("gone")))
-    return docs.join(gone, "doc_id", "left").select("doc_id", "text", "gone").mapInArrow(_drop, "doc_id long, n_lines long, n_dropped long, kept_text string")
+    rows = docs.join(gone, "doc_id", "left").select("text", "gone", "doc_id", *carry)
+    shape = StructType([StructField("n_lines", LongType()), StructField("n_dropped", LongType()), StructField("kept_text", StringType()), *rows.schema.fields[2:]])
+    return rows.mapInArrow(_drop, shape)
 
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
