@@ -30,7 +30,7 @@ PERCENT = 75          # least similarity, in percent of the union
 TREES = 20            # sorted orders
 REGION_DEPTH = 3      # equal leading values that make a region
 VALUES = 6            # signature values that a tree adds to the whole signature
-NEAREST = 4           # neighbours on each side in a sorted order
+NEAREST = 2           # neighbours on each side in a sorted order
 HUBS = 4              # hubs of a crowded region
 LEAST_ESTIMATE = 0.58  # agreement of signatures; 0.75 falls below it once in 100,000 pairs
 
@@ -150,8 +150,9 @@ def candidate_pairs(classes: DataFrame, folder: str) -> DataFrame:
     crowd = classes.select(key).groupBy("region").agg(F.count("*").alias("crowd")).filter("crowd > 1")
     # A tree's own values come first in its order, then those of the trees after it.
     turned = F.expr(f"concat(substring(sketch, tree * {VALUES} + 1), substring(sketch, 1, tree * {VALUES}))")
-    members = classes.select("doc_id", "sketch", F.posexplode("regions").alias("tree", "region"))
-    members = stage(members.join(crowd, "region").select("region", "doc_id", "sketch", "crowd", turned.alias("order")), f"{folder}/members")
+    members = classes.select("doc_id", F.posexplode("regions").alias("tree", "region")).join(crowd, "region")
+    members = members.join(classes.select("doc_id", "sketch"), "doc_id").select("region", "doc_id", "sketch", "crowd", turned.alias("order"))
+    members = stage(members, f"{folder}/members")
     ordered = members.repartitionByRange("region", "order", "doc_id").sortWithinPartitions("region", "order", "doc_id")
     near = ordered.select("region", "doc_id", "sketch").mapInArrow(_neighbours, "a long, b long, alike double")
     near = stage(near.groupBy("a", "b").agg(F.max("alike").alias("alike")), f"{folder}/near")
