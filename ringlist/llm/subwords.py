@@ -25,7 +25,7 @@ DIMENSIONS = 8
 DECAY = 0.003
 LEAST_STEPS = 600
 LEAST_DOCUMENTS = 4
-LABELLED = 6000     # most labelled documents that a model is trained on
+LABELLED = 4000     # most labelled documents that a model is trained on
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,7 +51,7 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
         for mark, begin in enumerate((starts[long], ends[long] - size)):
             found.append(texts.mix(hasher.windows(begin, begin + size) + np.uint64(100 + 10 * mark + size)))
             of.append(long)
-    return (np.concatenate(found) & np.uint64(BUCKETS - 1)).astype(np.int64), np.concatenate(of), first
+    return (np.concatenate(found) & np.uint64(BUCKETS - 1)).astype(np.int32), np.concatenate(of), first
 
 
 @dataclass
@@ -115,7 +115,7 @@ def train(bags: list[np.ndarray], labels: np.ndarray, known: np.ndarray, epochs:
     """Vectors and softmax from bags of buckets with labels 0 and 1. Few bags are gone through
     more often, so that any number of them gets at least LEAST_STEPS steps."""
     epochs = max(epochs, -(-LEAST_STEPS * 32 // max(len(bags), 1)))
-    place, whole = np.cumsum(known) - 1, np.array([len(bag) for bag in bags])
+    place, whole = np.cumsum(known, dtype=np.int32) - 1, np.array([len(bag) for bag in bags])
     bags = [place[bag[known[bag]]] for bag in bags]  # the others stay zero, but count in averages
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (np.count_nonzero(known), DIMENSIONS)).astype(np.float32)
