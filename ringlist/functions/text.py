@@ -27,9 +27,14 @@ def is_blank(c: Column | str) -> Column:
     return F.coalesce(ustrip(c) == F.lit(""), F.lit(True))
 
 
+# A decimal number as people write it; a cast alone would also take type suffixes such as 3d.
+NUMBER = r"(?i)^[+-]?([0-9]+\.?[0-9]*(e[+-]?[0-9]+)?|\.[0-9]+(e[+-]?[0-9]+)?|inf|infinity|nan)$"
+
+
 def to_double(c: Column | str) -> Column:
-    """The trimmed text as a double; null when it does not parse."""
-    return ustrip(c).try_cast("double")
+    """The trimmed text as a double; null when it is no number."""
+    text = ustrip(c)
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def is_finite_positive(c: Column) -> Column:

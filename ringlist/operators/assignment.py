@@ -91,10 +91,10 @@ def mix_weights(source_mix: DataFrame) -> DataFrame:
     return _scaled(_mix_rows(source_mix, True), "mix_weight")
 
 
-def normalize_mix(source_mix: DataFrame, defaults: Sequence[str] = DEFAULT_SOURCES) -> DataFrame:
-    """Like :func:`mix_weights` without the enabled check, and with an even split over
+def normalize_mix(source_mix: DataFrame, defaults: Sequence[str] = DEFAULT_SOURCES, enabled_only: bool = False) -> DataFrame:
+    """Like :func:`mix_weights`, by default without the enabled check, and with an even split over
     ``defaults`` when no usable weight remains: ``mix_rank``, ``source_key``, ``weight``."""
-    kept = _scaled(_mix_rows(source_mix, False), "weight").withColumn("_default", F.lit(False))
+    kept = _scaled(_mix_rows(source_mix, enabled_only), "weight").withColumn("_default", F.lit(False))
     spark = source_mix.sparkSession
     even = spark.createDataFrame(
         [(i + 1, s, 1.0 / len(defaults), True) for i, s in enumerate(defaults)],

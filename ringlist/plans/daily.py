@@ -95,8 +95,10 @@ class DailyLists:
         aliases = self.t.source_aliases if o.aliases else None
         accounts = self.t.accounts.withColumn("raw_source", F.col("source_key"))
         if o.band_table:
-            return pools.table_banded_pool(accounts, aliases, self.t.bands, o.as_of, zone=o.zone)
-        return pools.banded_pool(accounts, o.as_of, aliases, zone=o.zone)
+            pool = pools.table_banded_pool(accounts, aliases, self.t.bands, o.as_of, zone=o.zone)
+        else:
+            pool = pools.banded_pool(accounts, o.as_of, aliases, zone=o.zone)
+        return pool if o.raw_phone_dedupe else pool.filter(F.col("phone_key") != "")  # nobody to call
 
     def deduped(self) -> DataFrame:
         """The banded pool, one row per phone; computed and staged once per job."""
@@ -108,7 +110,8 @@ class DailyLists:
         return assignment.available_callers(self.t.roster)
 
     def mix(self) -> DataFrame:
-        return assignment.mix_weights(self.t.source_mix)
+        """The enabled weights, or an even split when none is usable."""
+        return assignment.normalize_mix(self.t.source_mix, enabled_only=True).withColumnRenamed("weight", "mix_weight")
 
     def _toggles(self) -> suppression.Toggles:
         o = self.o
@@ -160,8 +163,8 @@ class DailyLists:
 
     def tier_a_list(self, pool: DataFrame | None = None) -> DataFrame:
         """The Tier A list: hot accounts (high tier when tiers are split), suppressed,
-        numbered by source priority and load order."""
-        rows = self.suppress(self.tier_a_pool() if pool is None else pool)
+        numbered by source priority and load order. A given ``pool`` is suppressed already."""
+        rows = self.suppress(self.tier_a_pool()) if pool is None else pool
         amount = None
         if self.o.topup_amount:
             rows = enrichment.join_lifetime_topup(rows, self.t.lifetime_topup)
@@ -196,17 +199,21 @@ class DailyLists:
 
 
 def history_rows(tier_a: DataFrame, non_a: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Today's rows of both lists in the history layout, outcomes blank."""
+    """Today's rows of both lists in the history layout, outcomes blank. The Non-A list shows
+    numbers without their trunk zero; history gets it back, so that matching, which removes one
+    zero, finds them again."""
     d = as_date(as_of)
     blank = F.lit(None).cast("string")
 
-    def rows(df: DataFrame, name: str, caller) -> DataFrame:
+    def rows(df: DataFrame, name: str, caller, phone) -> DataFrame:
         return df.select(F.lit(name).alias("list_name"), F.lit(d).alias("assign_date"), "username",
-                         F.col("phone_number").alias("phone"), F.col("source"), caller.alias("caller"),
+                         phone.alias("phone"), F.col("source"), caller.alias("caller"),
                          blank.alias("recall_at"), blank.alias("call_status"), blank.alias("answer_status"),
                          blank.alias("result"), F.lit(None).cast("timestamp_ntz").alias("updated_at"), blank.alias("note"))
 
-    return rows(tier_a, TIER_A, F.lit(None).cast("string")).unionByName(rows(non_a, NON_A, F.col("telesale")))
+    number = F.col("phone_number")
+    full = F.when(number != "", F.concat(F.lit("0"), number)).otherwise(number)
+    return rows(tier_a, TIER_A, F.lit(None).cast("string"), number).unionByName(rows(non_a, NON_A, F.col("telesale"), full))
 
 
 def run_daily(spark: SparkSession, inputs: Inputs, root: str, options: DailyOptions = DAILY,
@@ -220,7 +227,9 @@ def run_daily(spark: SparkSession, inputs: Inputs, root: str, options: DailyOpti
     whole folder, so a rerun for the same day, after a crash or not, leaves the same state.
     History before today is read from the history table; today's old rows are ignored."""
     o = options
-    hist = history.read_history(spark, f"{root}/history")
+    past = f"{root}/history"
+    # Before the first run there is no history; the call log lends its columns.
+    hist = history.read_history(spark, past, merge_schema=True) if history.holds_rows(spark, past) else inputs.call_log.filter(F.lit(False))
     job = DailyLists(inputs, o, hist.filter(F.col("assign_date") < F.lit(o.as_of)),
                      stage_root=f"{root}/stage/{o.as_of.isoformat()}")
     staged = job.staged(job.flagged(pools.dedupe_by_phone(job.banded(), job.key)), "flagged")
@@ -233,8 +242,11 @@ def run_daily(spark: SparkSession, inputs: Inputs, root: str, options: DailyOpti
     if stop_after == "tier_a":
         raise RuntimeError("run stopped after the Tier A list")
     target = pools.day_target(job.callers(), o.per_caller_target)
-    eligible = rows.filter(~is_tier_a("tier")) if o.split_tiers else rows
-    capped = pools.waterfall_fill(eligible, target).drop("position")
+    # Suppression flags are known, so either order of cap and suppression is a filter.
+    pool = pools.waterfall_fill(staged, target).drop("position") if o.cap_first else rows
+    if o.split_tiers:
+        pool = pool.filter(~is_tier_a("tier"))
+    capped = job.suppressed(pool, cols) if o.cap_first else pools.waterfall_fill(pool, target).drop("position")
     non_a = job.non_a_list(capped)
     history.replace_day(non_a, lists, NON_A, o.as_of)
 

@@ -10,14 +10,14 @@ from ringlist.functions.text import ustrip
 from ringlist.operators import pools
 from ringlist.operators.assignment import DEFAULT_PER_CALLER_TARGET, available_callers
 from ringlist.operators.bands import classify_with_table
-from ringlist.operators.candidates import UNKNOWN_BAND_RANK, canonical_source, is_tier_a, with_inactive_days
+from ringlist.operators.candidates import DEFAULT_BANDS, UNKNOWN_BAND_RANK, canonical_source, is_tier_a, with_inactive_days
 from ringlist.operators.ranking import first_per_key, rank_rows
 from ringlist.plans.common import AS_OF, sql_band_rank, sql_canonical, sql_digits, sql_inactive, sql_phone_key, sql_source_rank, sql_strip
 from ringlist.sources.tables import Inputs
 from ringlist.sources.workspace import run_folder
 
-# Relative error of the approximate distinct count (the report promises 5%).
-APPROX_RSD = 0.02
+# Standard error of the approximate distinct count; the report promises 5% for every group.
+APPROX_RSD = 0.01
 
 
 def _banded(spark: SparkSession, base_dir: str, aliases: bool = False) -> DataFrame:
@@ -146,8 +146,8 @@ SELECT * FROM ranked WHERE position <= (SELECT CASE WHEN count(*) > 0 THEN count
 
 def band_fill_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative distinct phones after each band, up to the first meeting 100,000."""
-    t = Inputs(spark, base_dir)
-    return pools.band_fill_counts(_banded(spark, base_dir), t.bands, pools.NO_CALLER_TARGET)
+    bands = spark.createDataFrame([b[:2] for b in DEFAULT_BANDS], "band_rank int, window_label string")
+    return pools.band_fill_counts(_banded(spark, base_dir), bands, pools.NO_CALLER_TARGET)
 
 
 BAND_FILL_COUNTS_SQL = f"""

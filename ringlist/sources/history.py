@@ -51,6 +51,14 @@ def write_history(df: DataFrame, path: str) -> None:
     _partition_writer(with_month(df), "overwrite").parquet(path)
 
 
+def holds_rows(spark: SparkSession, path: str) -> bool:
+    """True when the history table at ``path`` has any file; not so before the first run."""
+    jvm = spark.sparkContext._jvm
+    files = jvm.org.apache.hadoop.fs.Path(f"{path}/list_name=*/month=*/assign_date=*/*.parquet")
+    found = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(files)
+    return found is not None and len(found) > 0
+
+
 def read_history(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
     """Read a history table written by :func:`write_history` with typed partition columns.
     ``merge_schema`` reads every file footer; it is needed only after a month was compacted

@@ -35,9 +35,11 @@ def read_tabular(spark: SparkSession, path: str) -> DataFrame:
     if not _exists(spark, path):
         return empty
     raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("multiLine", True)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    cols = [c for c in raw.columns if c.strip()]
-    if not cols:
+    # Spark names blank header cells itself, so the header line is read as it stands.
+    header = spark.read.option("header", False).option("multiLine", True).csv(path).first()
+    if header is None or not any((cell or "").strip() for cell in header):
         return empty
     all_blank = F.lit(True)
     for c in raw.columns:

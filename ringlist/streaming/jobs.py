@@ -34,7 +34,7 @@ from ringlist.sources.workspace import finished_subfolders, is_dir
 OUTCOME_COLUMNS = ("unreachable", "answered", "not_interested", "banned")
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """``{base_dir}/{name}.parquet`` as a file stream. A folder is streamed as it is; a
     single file is streamed from its parent folder through a name filter."""
     path = table_path(base_dir, name)

@@ -108,3 +108,9 @@ def test_unicode_strip(spark):
 def test_source_rank(spark):
     got = col_values(spark, ["pc_th", "mobile_th", "web_th", None], "s string", source_rank("s"))
     assert got == [0, 1, 2, 2]
+
+
+def test_numbers_with_type_suffixes_are_no_numbers(spark):
+    rows = spark.createDataFrame([("3d",), ("2f",), (" 1.5 ",), ("2.",), (".5",), ("1e2",)], "v string")
+    got = [r[0] for r in rows.select(usable_weight("v")).collect()]
+    assert got == [None, None, 1.5, 2.0, 0.5, 100.0]

@@ -109,3 +109,52 @@ def test_plan_has_no_row_at_a_time_python(spark, small_dir):
 def test_split_presets_ignore_tier(spark, small_dir):
     tier_a = daily.split_tier_a_list(spark, small_dir)
     assert tier_a.filter(~F.upper(F.trim("tier")).startswith("A-") | F.col("tier").isNull()).count() > 0
+
+
+def _rows(spark, accounts):
+    """Made-up accounts, last seen four days before the run, in the standard columns."""
+    seen = dt.datetime(2026, 2, 23, 12)
+    return spark.createDataFrame(
+        [(i, user, phone, source, source, seen, seen, "GOLD", "B-1", 0) for i, (user, phone, source) in enumerate(accounts, 1)],
+        "row_id long, username string, phone string, source_key string, platform string, last_login timestamp_ntz, "
+        "last_seen timestamp_ntz, reward_tier string, tier string, ark_gem_balance long")
+
+
+class _Tables:
+    """Given tables, and those of a folder for the rest."""
+
+    def __init__(self, inputs, **tables):
+        self.__dict__.update(tables, inputs=inputs, spark=inputs.spark)
+
+    def __getattr__(self, name):
+        return getattr(self.inputs, name)
+
+
+def test_first_day_without_history_and_no_repeat_call(spark, small_dir, tmp_path):
+    base = Inputs(spark, small_dir)
+    accounts = _rows(spark, [("ann", "0066812345678", "pc_th"), ("bob", "0812345678", "pc_th"), ("cid", None, "pc_th")])
+    tables = _Tables(base, accounts=accounts, blacklist=base.blacklist.limit(0), redemptions=base.redemptions.limit(0))
+    summary = {r.list_name: r.row_count for r in daily.run_daily(spark, tables, str(tmp_path / "run")).collect()}
+    assert summary == {"Tier A": 0, "Non A": 2}
+    called = spark.read.parquet(str(tmp_path / "run/history")).withColumn("result", F.lit("เบอร์เสีย"))
+    later = dataclasses.replace(daily.DAILY, as_of=dt.date(2026, 2, 28))
+    assert daily.DailyLists(tables, later, called.withColumn("assign_date", F.col("assign_date").cast("date"))).non_a_list().count() == 0
+
+
+def test_without_usable_weight_callers_get_both_sources_evenly(spark, small_dir):
+    base = Inputs(spark, small_dir)
+    accounts = _rows(spark, [(f"u{i}", f"08{i:08d}", "pc_th" if i < 6 else "mobile_th") for i in range(12)])
+    roster = spark.createDataFrame([(i, n, "yes") for i, n in enumerate("abc", 1)], "row_id long, name string, available string")
+    tables = _Tables(base, accounts=accounts, roster=roster, source_mix=base.source_mix.withColumn("mix_weight", F.lit("0")),
+                     blacklist=base.blacklist.limit(0), redemptions=base.redemptions.limit(0), call_log=base.call_log.limit(0))
+    found = daily.DailyLists(tables).non_a_list().groupBy("telesale", "source").count().collect()
+    assert {(r.telesale, r.source): r["count"] for r in found} == {(n, s): 2 for n in "abc" for s in ("pc_th", "mobile_th")}
+
+
+@pytest.mark.parametrize("preset", [daily.DAILY, daily.SPLIT, daily.COMBINED])
+def test_a_run_writes_what_the_lists_hold(spark, small_dir, tmp_path, preset):
+    inputs = Inputs(spark, small_dir)
+    daily.start_history(spark, inputs, str(tmp_path / "run"), preset.as_of)
+    written = {r.list_name: r.row_count for r in daily.run_daily(spark, inputs, str(tmp_path / "run"), preset).collect()}
+    lists = daily.DailyLists(inputs, preset)
+    assert written == {"Tier A": lists.tier_a_list().count(), "Non A": lists.non_a_list().count()}
