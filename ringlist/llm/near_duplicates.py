@@ -8,8 +8,8 @@ their region is. Regions larger than the neighbourhood also compare every member
 hubs, the members most alike to those around them: copies of one text often resemble only
 their original, not each other.
 
-Candidates that the signatures do not rule out are confirmed on the full shingle sets, and
-confirmed links are closed to components. Texts with equal sets are one class from the start,
+Candidates that the signatures do not rule out are confirmed on the full shingle sets, unless
+their documents are connected already, and confirmed links are closed to components. Texts with equal sets are one class from the start,
 so any number of exact copies costs one comparison."""
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ TREES = 20            # sorted orders
 REGION_DEPTH = 3      # equal leading values that make a region
 VALUES = 6            # signature values that a tree adds to the whole signature
 NEAREST = 2           # neighbours on each side in a sorted order
-HUBS = 4              # hubs of a crowded region
+HUBS = 8              # hubs of a crowded region
 LEAST_ESTIMATE = 0.58  # agreement of signatures; 0.75 falls below it once in 100,000 pairs
 
 _rng = np.random.default_rng(9241)
@@ -113,7 +113,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         region, doc, sketch = region[-NEAREST:], doc[-NEAREST:], sketch[-NEAREST:]
 
 
-def _hub_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) of which the sketches agree enough."""
     for batch in batches:
         if batch.num_rows:
             alike = (_sketches(batch.column(2)) == _sketches(batch.column(3))).mean(axis=1)
@@ -122,20 +123,16 @@ def _hub_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(alike[near])], names=["a", "b", "alike"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, data, offsets in texts.blocks(batch.column(1)):
-            hashes, bounds = shingle_sets(data, offsets)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, len(offsets) - 1),
-                 pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], names=["doc_id", "shingles"])
+def _sets(column: pa.Array) -> Iterator[np.ndarray]:
+    for _, data, offsets in texts.blocks(column):
+        hashes, bounds = shingle_sets(data, offsets)
+        yield from (hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
-        for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3))):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+        for i, (x, y) in enumerate(zip(_sets(batch.column(2)), _sets(batch.column(3)))):
             both = np.concatenate([x, y])
             both.sort()
             shared = int((both[1:] == both[:-1]).sum())
@@ -145,7 +142,8 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def candidate_pairs(classes: DataFrame, folder: str) -> DataFrame:
-    """Pairs (a, b) of classes (doc_id, regions, sketch) that may reach the similarity."""
+    """Pairs (a, b, alike) of classes (doc_id, regions, sketch) that may reach the similarity,
+    with the agreement of their signatures."""
     key = F.explode("regions").alias("region")
     crowd = classes.select(key).groupBy("region").agg(F.count("*").alias("crowd")).filter("crowd > 1")
     # A tree's own values come first in its order, then those of the trees after it.
@@ -159,14 +157,46 @@ def candidate_pairs(classes: DataFrame, folder: str) -> DataFrame:
 
     central = (near.select(F.explode(F.array("a", "b")).alias("doc_id"), "alike")
                .groupBy("doc_id").agg(F.avg("alike").alias("central")))
-    crowded = members.filter(F.col("crowd") > 2 * NEAREST).select("region", "doc_id", "sketch")
+    crowded = members.filter(F.col("crowd") > 2 * NEAREST).select("region", "doc_id")
     hubs = (crowded.join(central, "doc_id")
-            .groupBy("region", F.pmod(F.xxhash64("doc_id", "region"), F.lit(HUBS)).alias("part"))
-            .agg(F.max(F.struct("central", "doc_id", "sketch")).alias("hub"))
-            .select("region", F.col("hub.doc_id").alias("hub"), F.col("hub.sketch").alias("hub_sketch")))
-    starred = (crowded.join(hubs, "region").filter("doc_id <> hub")
-               .select("doc_id", "hub", "sketch", "hub_sketch").mapInArrow(_hub_pairs, "a long, b long, alike double"))
-    return near.filter(F.col("alike") >= LEAST_ESTIMATE).unionByName(starred).select("a", "b").distinct()
+            .groupBy("region", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS)).alias("part"))
+            .agg(F.max(F.struct("central", "doc_id")).alias("hub"))
+            .groupBy("region").agg(F.collect_list("hub.doc_id").alias("hubs")))
+    # The regions of a document mostly have the same hubs: each is compared once.
+    starred = (crowded.join(hubs, "region").groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("hubs"))).alias("hubs"))
+               .join(classes.select("doc_id", "sketch"), "doc_id")
+               .select("doc_id", F.explode(F.array_remove("hubs", F.col("doc_id"))).alias("hub"), "sketch")
+               .join(classes.select(F.col("doc_id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
+               .select("doc_id", "hub", "sketch", "hub_sketch").mapInArrow(_alike, "a long, b long, alike double"))
+    return near.filter(F.col("alike") >= LEAST_ESTIMATE).unionByName(starred).groupBy("a", "b").agg(F.max("alike").alias("alike"))
+
+
+def confirmed(pairs: DataFrame, held: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose texts in ``held`` (doc_id, text) reach the similarity."""
+    side = lambda name: held.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+            .mapInArrow(_confirm, "a long, b long"))
+
+
+def links(pairs: DataFrame, held: DataFrame, folder: str) -> DataFrame:
+    """Confirmed pairs that connect all that any confirmed pair would.
+
+    Each document is first compared with the partner that has most in common with all others,
+    mostly the original of its copies. That joins most groups, and of the other pairs only
+    those between different components still need their texts."""
+    ends = pairs.select("a", "b", "alike").union(pairs.select("b", "a", "alike"))
+    shared = ends.groupBy("b").agg(F.sum("alike").alias("shared"))
+    best = ends.join(shared, "b").groupBy("a").agg(F.max(F.struct("shared", "b")).alias("of")).select("a", "of.b")
+    pair = [F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")]
+    best = stage(best.groupBy(*pair).agg(F.min(F.struct("a", "b")).alias("of")).select("low", "high", "of.*"), f"{folder}/best")
+    first = stage(confirmed(best.select("a", "b"), held), f"{folder}/first-links")
+
+    group = components(first, f"{folder}/first")
+    side = lambda name: group.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
+    rest = (pairs.join(best.select(F.col("low").alias("a"), F.col("high").alias("b")), ["a", "b"], "left_anti")
+            .join(side("a"), "a", "left").join(side("b"), "b", "left")
+            .filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+    return first.union(confirmed(stage(rest, f"{folder}/rest"), held))
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -204,12 +234,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     pairs = stage(candidate_pairs(classes, folder), f"{folder}/pairs")
 
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    shingles = docs.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_sets, "doc_id long, shingles binary")
-    shingles = stage(shingles, f"{folder}/shingles")
-    side = lambda name: shingles.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
-    links = (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
-             .mapInArrow(_confirm, "a long, b long"))
-    found = components(links, folder)
+    held = stage(docs.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), f"{folder}/texts")
+    found = components(links(pairs, held, folder), folder)
     classes = (classes.select("set_a", "set_b", "doc_id").join(found, F.col("doc_id") == F.col("node"), "left")
                .select("set_a", "set_b", F.coalesce("component", "doc_id").alias("component")))
     blank = F.col("n_shingles") == 0
