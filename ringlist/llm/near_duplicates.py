@@ -32,6 +32,7 @@ REGION_DEPTH = 3      # equal leading values that make a region
 VALUES = 6            # signature values that a tree adds to the whole signature
 NEAREST = 2           # neighbours on each side in a sorted order
 HUBS = 8              # hubs of a crowded region
+SLOTS = 1 << 25       # bits of the map of documents whose texts are compared
 LEAST_ESTIMATE = 0.58  # agreement of signatures; 0.75 falls below it once in 100,000 pairs
 
 _rng = np.random.default_rng(9241)
@@ -171,6 +172,19 @@ def candidate_pairs(classes: DataFrame, folder: str) -> DataFrame:
     return near.filter(F.col("alike") >= LEAST_ESTIMATE).unionByName(starred).groupBy("a", "b").agg(F.max("alike").alias("alike"))
 
 
+def mostly_among(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a doc_id in ``asked``, and a few others. A bit map of hashed ids
+    keeps most other texts out of the shuffle of an exact join, which must follow. It has at
+    most SLOTS bits (4 MB); with very many ids it fills up and lets more rows pass."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("long")
+    place = F.bitmap_bit_position(slot)
+    maps = asked.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.expr("shiftright(byte, bit) & 1") == 1
+    return (docs.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(maps), "bucket")
+            .select(*docs.columns, byte.alias("byte"), (place % 8).cast("int").alias("bit")).filter(is_set).select(*docs.columns))
+
+
 def confirmed(pairs: DataFrame, held: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts in ``held`` (doc_id, text) reach the similarity."""
     side = lambda name: held.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
@@ -234,7 +248,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     pairs = stage(candidate_pairs(classes, folder), f"{folder}/pairs")
 
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    held = stage(docs.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), f"{folder}/texts")
+    held = stage(mostly_among(docs, asked).join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), f"{folder}/texts")
     found = components(links(pairs, held, folder), folder)
     classes = (classes.select("set_a", "set_b", "doc_id").join(found, F.col("doc_id") == F.col("node"), "left")
                .select("set_a", "set_b", F.coalesce("component", "doc_id").alias("component")))
