@@ -115,13 +115,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) of which the sketches agree enough."""
+    """Pairs of a document and a hub of which the sketches agree enough."""
     for batch in batches:
         if batch.num_rows:
             alike = (_sketches(batch.column(2)) == _sketches(batch.column(3))).mean(axis=1)
             near = np.flatnonzero(alike >= LEAST_ESTIMATE)
             a, b = batch.column(0).to_numpy()[near], batch.column(1).to_numpy()[near]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(alike[near])], names=["a", "b", "alike"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(alike[near]), pa.array(b)], names=["a", "b", "alike", "hub"])
 
 
 def _sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -143,8 +143,8 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def candidate_pairs(classes: DataFrame, folder: str) -> DataFrame:
-    """Pairs (a, b, alike) of classes (doc_id, regions, sketch) that may reach the similarity,
-    with the agreement of their signatures."""
+    """Pairs (a, b, alike, hub) of classes (doc_id, regions, sketch) that may reach the
+    similarity, with the agreement of their signatures and which of the two is a hub, if any."""
     key = F.explode("regions").alias("region")
     crowd = classes.select(key).groupBy("region").agg(F.count("*").alias("crowd")).filter("crowd > 1")
     # A tree's own values come first in its order, then those of the trees after it.
@@ -168,8 +168,9 @@ def candidate_pairs(classes: DataFrame, folder: str) -> DataFrame:
                .join(classes.select("doc_id", "sketch"), "doc_id")
                .select("doc_id", F.explode(F.array_remove("hubs", F.col("doc_id"))).alias("hub"), "sketch")
                .join(classes.select(F.col("doc_id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
-               .select("doc_id", "hub", "sketch", "hub_sketch").mapInArrow(_alike, "a long, b long, alike double"))
-    return near.filter(F.col("alike") >= LEAST_ESTIMATE).unionByName(starred).groupBy("a", "b").agg(F.max("alike").alias("alike"))
+               .select("doc_id", "hub", "sketch", "hub_sketch").mapInArrow(_alike, "a long, b long, alike double, hub long"))
+    return (near.filter(F.col("alike") >= LEAST_ESTIMATE).unionByName(starred, allowMissingColumns=True)
+            .groupBy("a", "b").agg(F.max("alike").alias("alike"), F.max("hub").alias("hub")))
 
 
 def mostly_among(docs: DataFrame, asked: DataFrame) -> DataFrame:
@@ -195,12 +196,12 @@ def confirmed(pairs: DataFrame, held: DataFrame) -> DataFrame:
 def links(pairs: DataFrame, held: DataFrame, folder: str) -> DataFrame:
     """Confirmed pairs that connect all that any confirmed pair would.
 
-    Each document is first compared with the partner that has most in common with all others,
-    mostly the original of its copies. That joins most groups, and of the other pairs only
-    those between different components still need their texts."""
-    ends = pairs.select("a", "b", "alike").union(pairs.select("b", "a", "alike"))
-    shared = ends.groupBy("b").agg(F.sum("alike").alias("shared"))
-    best = ends.join(shared, "b").groupBy("a").agg(F.max(F.struct("shared", "b")).alias("of")).select("a", "of.b")
+    Each document is first compared with the most alike of its hubs, or of all its partners if
+    it has no hub. That joins most groups, and of the other pairs only those between different
+    components still need their texts."""
+    ends = pairs.select("a", "b", "alike", "hub").union(pairs.select("b", "a", "alike", "hub"))
+    to_hub = F.coalesce(F.col("hub") == F.col("b"), F.lit(False)).alias("to_hub")
+    best = ends.groupBy("a").agg(F.max(F.struct(to_hub, "alike", "b")).alias("of")).select("a", "of.b")
     pair = [F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")]
     best = stage(best.groupBy(*pair).agg(F.min(F.struct("a", "b")).alias("of")).select("low", "high", "of.*"), f"{folder}/best")
     first = stage(confirmed(best.select("a", "b"), held), f"{folder}/first-links")
