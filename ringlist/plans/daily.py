@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlist.functions.dates import DEFAULT_ZONE, as_date, day_key, month_title
-from ringlist.functions.phones import drop_trunk_zero, phone_digits
+from ringlist.functions.text import ustrip
 from ringlist.operators import assignment, enrichment, layouts, pools, suppression
 from ringlist.operators.candidates import is_tier_a
 from ringlist.operators.ranking import rank_rows
-from ringlist.plans.common import AS_OF
+from ringlist.plans.common import AS_OF, sql_inactive, sql_source_rank, sql_strip
+from ringlist.plans.suppression_jobs import AUDITED_POOL_SQL
 from ringlist.sources import history
 from ringlist.sources.tables import Inputs
 from ringlist.sources.workspace import run_folder, stage
@@ -57,6 +58,12 @@ class DailyOptions:
     raw_source_column: bool = False     # show the source as typed on the lists
     calling_code: str = layouts.DEFAULT_CALLING_CODE
     unreachable_min_count: int = suppression.DEFAULT_UNREACHABLE_MIN
+    rules_off: tuple[str, ...] = ()     # single rules of suppression.RULES that drop nobody
+    audit: bool = False                 # also write suppressed rows and their rules as CSV
+
+    def __post_init__(self):
+        if unknown := set(self.rules_off) - set(suppression.RULES[1:]):
+            raise ValueError(f"no optional rules: {sorted(unknown)}")
 
 
 DAILY = DailyOptions()
@@ -137,7 +144,7 @@ class DailyLists:
         active = self._toggles().active()
         hit = F.lit(False)
         for r, on in active.items():
-            if on:
+            if on and r not in self.o.rules_off:
                 hit = hit | F.col(f"rule_{r}")
         return flagged.filter(~hit).select(*columns)
 
@@ -161,16 +168,21 @@ class DailyLists:
             pool = pool.filter(is_tier_a("tier"))
         return pool
 
-    def tier_a_list(self, pool: DataFrame | None = None) -> DataFrame:
-        """The Tier A list: hot accounts (high tier when tiers are split), suppressed,
+    def tier_a_rows(self, pool: DataFrame | None = None) -> DataFrame:
+        """Accounts of the Tier A list: hot (high tier when tiers are split), suppressed,
         numbered by source priority and load order. A given ``pool`` is suppressed already."""
         rows = self.suppress(self.tier_a_pool()) if pool is None else pool
-        amount = None
         if self.o.topup_amount:
             rows = enrichment.join_lifetime_topup(rows, self.t.lifetime_topup)
-            amount = "total_topup"
-        ranked = rank_rows(rows, ["source_rank"], "row_id", "serial_no")
-        return layouts.tier_a_layout(ranked, self.o.as_of, source_expr=self._source(), amount_col=amount)
+        return rank_rows(rows, ["source_rank"], "row_id", "serial_no")
+
+    def tier_a_layout(self, rows: DataFrame) -> DataFrame:
+        amount = "total_topup" if self.o.topup_amount else None
+        return layouts.tier_a_layout(rows, self.o.as_of, source_expr=self._source(), amount_col=amount)
+
+    def tier_a_list(self, pool: DataFrame | None = None) -> DataFrame:
+        """The Tier A list in its layout."""
+        return self.tier_a_layout(self.tier_a_rows(pool))
 
     def non_a_pool(self, deduped: DataFrame | None = None) -> DataFrame:
         """The capped Non-A pool; the cap comes first or last as the options say."""
@@ -185,18 +197,34 @@ class DailyLists:
         eligible = base.filter(~is_tier_a("tier")) if o.split_tiers else base
         return pools.waterfall_fill(self.suppress(eligible), target).drop("position")
 
-    def non_a_list(self, pool: DataFrame | None = None) -> DataFrame:
-        """The Non-A list: the capped pool dealt to callers, numbered in pool order."""
+    def non_a_rows(self, pool: DataFrame | None = None) -> DataFrame:
+        """Accounts of the Non-A list: the capped pool dealt to callers, numbered in pool order."""
         capped = self.non_a_pool() if pool is None else pool
         callers = self.callers()
         mix = self.mix()
         queues = self.staged(assignment.source_queues(capped, mix), "queues")
         runs = assignment.draw_runs(queues, callers, mix, self.o.per_caller_target)
         dealt = self.staged(assignment.attach_callers(queues, runs, callers), "dealt")
-        ranked = pools.rank_pool(dealt, "serial_no")
-        return layouts.non_a_layout(ranked, self.o.as_of, calling_code=self.o.calling_code, caller_col="caller",
+        return pools.rank_pool(dealt, "serial_no")
+
+    def non_a_layout(self, rows: DataFrame) -> DataFrame:
+        return layouts.non_a_layout(rows, self.o.as_of, calling_code=self.o.calling_code, caller_col="caller",
                                     source_expr=self._source())
 
+    def non_a_list(self, pool: DataFrame | None = None) -> DataFrame:
+        """The Non-A list in its layout."""
+        return self.non_a_layout(self.non_a_rows(pool))
+
+
+def write_sheet(rows: DataFrame, root: str, name: str, as_of: dt.date | str) -> str:
+    """Write a list as CSV under its sheet headers, in sheet order; the folder written."""
+    headers = layouts.TIER_A_HEADERS if name == TIER_A else layouts.NON_A_HEADERS
+    folder = history.day_folder(f"{root}/sheets", name, as_of)
+    # A list read back from its day folder has lost the day, which the folder's name holds.
+    rows = rows.withColumn("assign_date", day_key(F.lit(as_date(as_of))))
+    layouts.with_sheet_headers(rows, headers).write.mode("overwrite").option("header", True).csv(folder)
+    return folder
+
 
 def history_rows(tier_a: DataFrame, non_a: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Today's rows of both lists in the history layout, outcomes blank. The Non-A list shows
@@ -235,6 +263,9 @@ def run_daily(spark: SparkSession, inputs: Inputs, root: str, options: DailyOpti
     staged = job.staged(job.flagged(pools.dedupe_by_phone(job.banded(), job.key)), "flagged")
     cols = [c for c in staged.columns if not c.startswith("rule_")]
     rows = job.suppressed(staged, cols)
+    if o.audit:
+        found = suppression.audit_rows(staged).filter(~F.col("rule").isin(*o.rules_off))
+        found.write.mode("overwrite").option("header", True).csv(f"{root}/audit/{o.as_of.isoformat()}")
 
     tier_a = job.tier_a_list(job.tier_a_pool(rows)) if not o.tier_a_from_hot_only else job.tier_a_list()
     lists = f"{root}/lists"
@@ -252,6 +283,8 @@ def run_daily(spark: SparkSession, inputs: Inputs, root: str, options: DailyOpti
 
     written_a = spark.read.parquet(history.day_folder(lists, TIER_A, o.as_of))
     written_n = spark.read.parquet(history.day_folder(lists, NON_A, o.as_of))
+    write_sheet(written_a, root, TIER_A, o.as_of)
+    write_sheet(written_n, root, NON_A, o.as_of)
     today = history_rows(written_a, written_n, o.as_of)
     for name in (TIER_A, NON_A):
         history.replace_day(today.filter(F.col("list_name") == name), f"{root}/history", name, o.as_of)
@@ -329,6 +362,35 @@ def daily_non_a_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return DailyLists(Inputs(spark, base_dir), DAILY).non_a_list()
 
 
+def daily_tier_a_list_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who is on today's Tier A list, in which order and with which top-up, after writing the
+    list under its sheet headers."""
+    job = DailyLists(Inputs(spark, base_dir), DAILY)
+    rows = job.staged(job.tier_a_rows(), "tier-a")
+    write_sheet(job.tier_a_layout(rows), job.stage_root, TIER_A, AS_OF)
+    return rows.select("serial_no", "row_id", F.col("total_topup").alias("amount"))
+
+
+DAILY_TIER_A_LIST_ROWS_SQL = f"""
+WITH {AUDITED_POOL_SQL}
+SELECT row_number() OVER (ORDER BY {sql_source_rank('p.source_key')}, p.row_id) AS serial_no, p.row_id,
+       (SELECT sum(total_topup) FROM lifetime_topup l WHERE l.username = p.username)::DECIMAL(18,2) AS amount
+FROM pool p JOIN f USING (row_id) JOIN accounts a USING (row_id)
+WHERE NOT (blacklist OR unreachable OR answered OR not_interested OR redeemed OR invalid_number OR not_owner)
+  AND p.phone_key <> '' AND {sql_inactive('a.')} BETWEEN 3 AND 7
+  AND starts_with(upper({sql_strip('a.tier')}), 'A-')
+"""
+
+
+def daily_non_a_list_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who is on today's Non-A list, in which order and dealt to which caller, after writing the
+    list under its sheet headers."""
+    job = DailyLists(Inputs(spark, base_dir), DAILY)
+    rows = job.staged(job.non_a_rows(), "non-a")
+    write_sheet(job.non_a_layout(rows), job.stage_root, NON_A, AS_OF)
+    return rows.select("serial_no", "row_id", F.coalesce(ustrip("caller"), F.lit("")).alias("caller"))
+
+
 def daily_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole daily job into a fresh folder, history seeded from the call log."""
     t = Inputs(spark, base_dir)

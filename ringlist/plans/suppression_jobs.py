@@ -255,8 +255,11 @@ pool AS (
   WHERE rn = 1)
 """
 
+# Tables ``pool``, one row per phone, and ``f``, which rules match each of its rows.
+AUDITED_POOL_SQL = f"""{_KEYED_SQL}, {_RULES_SQL}, {_AUDIT_POOL_SQL}, f AS ({_sql_rule_flags('pool')})"""
+
 SUPPRESSION_AUDIT_SQL = f"""
-WITH {_KEYED_SQL}, {_RULES_SQL}, {_AUDIT_POOL_SQL}, f AS ({_sql_rule_flags('pool')})
+WITH {AUDITED_POOL_SQL}
 SELECT row_id, rule FROM f UNPIVOT (hit FOR rule IN (blacklist, unreachable, answered, not_interested, redeemed,
                                                       invalid_number, not_owner)) WHERE hit
 """

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from ringlist.functions.phones import phone_key
 from ringlist.plans import daily
+from ringlist.plans.common import sql_band_rank, sql_inactive, sql_source_rank, sql_strip
+from ringlist.plans.suppression_jobs import AUDITED_POOL_SQL
 from ringlist.sources import history
 from ringlist.sources.tables import Inputs
+from tests.compare import duck
 
 DAY1 = dt.date(2026, 2, 26)
 DAY2 = dt.date(2026, 2, 27)
@@ -158,3 +161,42 @@ def test_a_run_writes_what_the_lists_hold(spark, small_dir, tmp_path, preset):
     written = {r.list_name: r.row_count for r in daily.run_daily(spark, inputs, str(tmp_path / "run"), preset).collect()}
     lists = daily.DailyLists(inputs, preset)
     assert written == {"Tier A": lists.tier_a_list().count(), "Non A": lists.non_a_list().count()}
+
+
+def test_one_rule_off_and_the_files_of_a_run(spark, small_dir, tmp_path):
+    base = Inputs(spark, small_dir)
+    accounts = _rows(spark, [("ann", "0811111111", "pc_th"), ("bob", "0822222222", "pc_th"), ("cid", "0833333333", "pc_th")])
+    redeemed = spark.createDataFrame([(1, "ann", dt.datetime(2026, 2, 27, 5, tzinfo=dt.timezone.utc), "R")],
+                                     "redemption_id long, username string, created_at timestamp, reward_code string")
+    blocked = spark.createDataFrame([(1, "0822222222", "bob", "pc_th", None, None)],
+                                    "entry_id long, phone string, username string, source_key string, reason string, added_at timestamp_ntz")
+    tables = _Tables(base, accounts=accounts, redemptions=redeemed, blacklist=blocked, call_log=base.call_log.limit(0))
+    for off, listed, audited in (((), {"cid"}, {("1", "redeemed"), ("2", "blacklist")}),
+                                 (("redeemed",), {"ann", "cid"}, {("2", "blacklist")})):
+        root = str(tmp_path / f"run{len(off)}")
+        daily.run_daily(spark, tables, root, dataclasses.replace(daily.DAILY, rules_off=off, audit=True))
+        sheet = spark.read.option("header", True).csv(history.day_folder(f"{root}/sheets", "Non A", DAY2))
+        assert sheet.columns == [h for _, h in daily.layouts.NON_A_HEADERS]
+        assert {r["Username"] for r in sheet.collect()} == listed
+        audit = spark.read.option("header", True).csv(f"{root}/audit/2026-02-27")
+        assert {tuple(r) for r in audit.collect()} == audited
+    with pytest.raises(ValueError):
+        dataclasses.replace(daily.DAILY, rules_off=("blacklist",))
+
+
+def test_non_a_rows_follow_the_pool_order(spark, small_dir):
+    rows = daily.daily_non_a_list_rows(spark, small_dir).orderBy("serial_no").collect()
+    order = duck(small_dir).sql(f"""
+        WITH {AUDITED_POOL_SQL}
+        SELECT p.row_id FROM pool p JOIN f USING (row_id) JOIN accounts a USING (row_id)
+        WHERE NOT (blacklist OR unreachable OR answered OR not_interested OR redeemed OR invalid_number OR not_owner)
+          AND p.phone_key <> '' AND NOT coalesce(starts_with(upper({sql_strip('a.tier')}), 'A-'), false)
+        ORDER BY {sql_band_rank(sql_inactive('a.'))}, {sql_source_rank('p.source_key')}, p.row_id""").fetchall()
+    assert rows and [r.serial_no for r in rows] == list(range(1, len(rows) + 1))
+    assert [r.row_id for r in rows] == [x for x, in order][: len(rows)]
+    shares = {}
+    for r in rows:
+        shares[r.caller] = shares.get(r.caller, 0) + 1
+    callers = daily.DailyLists(Inputs(spark, small_dir)).callers().count()
+    assert len(rows) == min(len(order), callers * 80)
+    assert all(n % min(80, len(rows) // callers) == 0 for name, n in shares.items() if name)
