@@ -2,11 +2,15 @@
 
 Documents are compared by their sets of word shingles. A MinHash signature is read in several
 orders, one for each tree of the forest. In a tree, documents that share the first values of
-its order form a region; sorted by all further values, a document's neighbours are those with
-the longest common prefix, so the depth at which two documents meet adapts to how crowded
-their region is. Regions larger than the neighbourhood also compare every member with a few
-hubs, the members most alike to those around them: copies of one text often resemble only
-their original, not each other.
+its order form a region. Small regions compare all their members. In crowded ones, documents are
+first compared with their neighbours, those with the longest common prefix of further values, and
+with a few hubs, the members most alike to those around them: copies of one text often resemble
+only their original, not each other.
+
+That links most large groups at little cost, but not all that is alike. Crowded regions that still
+hold several groups are therefore compared in full through their rare shingles. With the shingles
+of all documents in one order, rare ones first, two documents that are alike enough must share one
+near the beginning of both. A template that many documents have in common stands at their end.
 
 Candidates that the signatures do not rule out are confirmed on the full shingle sets, unless
 their documents are connected already, and confirmed links are closed to components. Texts with equal sets are one class from the start,
@@ -14,7 +18,7 @@ so any number of exact copies costs one comparison."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +34,11 @@ PERCENT = 75          # least similarity, in percent of the union
 TREES = 20            # sorted orders
 REGION_DEPTH = 3      # equal leading values that make a region
 VALUES = 6            # signature values that a tree adds to the whole signature
+SMALL = 8             # members of a region that are all compared with each other
 NEAREST = 2           # neighbours on each side in a sorted order
 HUBS = 8              # hubs of a crowded region
+COUNTED = 20_000      # documents that tell which shingles are common
+COMMON = 1_000_000    # most common shingles that are put last; all others count as equally rare
 SLOTS = 1 << 25       # bits of the map of documents whose texts are compared
 LEAST_ESTIMATE = 0.58  # agreement of signatures; 0.75 falls below it once in 100,000 pairs
 
@@ -92,26 +99,28 @@ def _sketches(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), TREES * VALUES)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs at most NEAREST places apart in one region of the sorted rows."""
-    region, doc, sketch = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, TREES * VALUES), np.uint8)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        old = len(region)
-        region = np.concatenate([region, batch.column(0).to_numpy()])
-        doc = np.concatenate([doc, batch.column(1).to_numpy()])
-        sketch = np.concatenate([sketch, _sketches(batch.column(2))])
-        found = []
-        for step in range(1, NEAREST + 1):
-            later = np.arange(max(old, step), len(region))
-            later = later[region[later] == region[later - step]]
-            alike = (sketch[later] == sketch[later - step]).mean(axis=1)
-            near = alike >= LEAST_ESTIMATE - 0.08
-            found.append((doc[later[near]], doc[later[near] - step], alike[near]))
-        a, b, alike = (np.concatenate(x) for x in zip(*found))
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(alike)], names=["a", "b", "alike"])
-        region, doc, sketch = region[-NEAREST:], doc[-NEAREST:], sketch[-NEAREST:]
+def _neighbours(reach: int) -> Callable:
+    """Pairs at most ``reach`` places apart in one region of the sorted rows."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        region, doc, sketch = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, TREES * VALUES), np.uint8)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            old = len(region)
+            region = np.concatenate([region, batch.column(0).to_numpy()])
+            doc = np.concatenate([doc, batch.column(1).to_numpy()])
+            sketch = np.concatenate([sketch, _sketches(batch.column(2))])
+            found = []
+            for step in range(1, reach + 1):
+                later = np.arange(max(old, step), len(region))
+                later = later[region[later] == region[later - step]]
+                alike = (sketch[later] == sketch[later - step]).mean(axis=1)
+                near = alike >= LEAST_ESTIMATE - 0.08
+                found.append((doc[later[near]], doc[later[near] - step], alike[near]))
+            a, b, alike = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(alike)], names=["a", "b", "alike"])
+            region, doc, sketch = region[-reach:], doc[-reach:], sketch[-reach:]
+    return compare
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,9 +151,69 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).take(pa.array(keep, pa.int64()))
 
 
-def candidate_pairs(classes: DataFrame, folder: str) -> DataFrame:
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, data, offsets in texts.blocks(batch.column(0)):
+            yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(data, offsets)[0].view(np.int64))], names=["shingle"])
+
+
+def _beginnings(common: Callable[[], tuple[np.ndarray, np.ndarray]]) -> Callable:
+    """The first shingles of each document, from rare to common: as many as a longer document can
+    have before the first that it shares with one alike. ``early``: so can a shorter document."""
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, times = common()
+        for batch in batches:
+            for first, data, offsets in texts.blocks(batch.column(1)):
+                hashes, bounds = shingle_sets(data, offsets)
+                sizes = np.diff(bounds)
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                order = np.lexsort((hashes, np.where(known[at] == hashes, times[at], 0), row))
+                place, size = np.arange(len(hashes)) - bounds[row], sizes[row]
+                keep = np.flatnonzero(100 * (size - place) >= PERCENT * size)
+                early = (100 + PERCENT) * (size - place) >= 2 * PERCENT * size
+                ids, group = (batch.column(i).to_numpy()[first : first + len(sizes)] for i in (0, 2))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[order][keep].view(np.int64)), pa.array(ids[row[keep]]), pa.array(group[row[keep]]),
+                     pa.array(size[keep]), pa.array(place[keep]), pa.array(early[keep])],
+                    names=["shingle", "doc_id", "component", "size", "place", "early"])
+    return begin
+
+
+def remaining_pairs(docs: DataFrame, classes: DataFrame, members: DataFrame, group: DataFrame, folder: str) -> DataFrame:
+    """Links (a, b) between documents of different components (node, component) that meet in
+    a crowded region: all that reach the similarity and that the signatures do not rule out."""
+    own = F.coalesce("component", "doc_id").alias("component")
+    crowded = members.filter(F.col("crowd") > SMALL).select("region", "doc_id").join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("region", "doc_id", own)
+    mixed = crowded.groupBy("region").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least <> most").select("region")
+    asked = stage(crowded.join(mixed, "region").select("doc_id", "component").distinct(), f"{folder}/crowded")
+    n = asked.count()
+    if not n:
+        return docs.sparkSession.createDataFrame([], "a long, b long")
+    held = stage(mostly_among(docs, asked).join(asked, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "component"), f"{folder}/crowded-texts")
+
+    # Any order finds all pairs; one that puts common shingles last finds few others.
+    some = held.filter(F.pmod(F.xxhash64("doc_id"), F.lit(n)) < COUNTED).select("text").mapInArrow(_shingles, "shingle long")
+    counts = some.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow()
+    known, times = counts["shingle"].to_numpy().view(np.uint64), counts["n"].to_numpy()
+    order = np.argsort(known)
+    common = docs.sparkSession.sparkContext.broadcast((np.append(known[order], np.uint64(2**64 - 1)), np.append(times[order], 0)))
+    rows = stage(held.select("doc_id", "text", "component").mapInArrow(
+        _beginnings(lambda: common.value), "shingle long, doc_id long, component long, size long, place long, early boolean"), f"{folder}/beginnings")
+
+    x, y = rows.filter("early").alias("x"), rows.alias("y")
+    shared = F.expr(f"""x.shingle = y.shingle AND x.component <> y.component AND (x.size < y.size OR x.size = y.size AND x.doc_id < y.doc_id)
+        AND {100 + PERCENT} * least(x.size - x.place, y.size - y.place) >= {PERCENT} * (x.size + y.size)""")
+    pairs = x.join(y, shared).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    side = lambda name: classes.select(F.col("doc_id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
+    pairs = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike, "a long, b long, alike double, hub long")
+    return confirmed(stage(pairs.select("a", "b"), f"{folder}/remaining"), held)
+
+
+def candidate_pairs(classes: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b, alike, hub) of classes (doc_id, regions, sketch) that may reach the
-    similarity, with the agreement of their signatures and which of the two is a hub, if any."""
+    similarity, with the agreement of their signatures and which of the two is a hub, if any;
+    and the members (region, doc_id, crowd) of all regions."""
     key = F.explode("regions").alias("region")
     crowd = classes.select(key).groupBy("region").agg(F.count("*").alias("crowd")).filter("crowd > 1")
     # A tree's own values come first in its order, then those of the trees after it.
@@ -152,13 +221,15 @@ def candidate_pairs(classes: DataFrame, folder: str) -> DataFrame:
     members = classes.select("doc_id", F.posexplode("regions").alias("tree", "region")).join(crowd, "region")
     members = members.join(classes.select("doc_id", "sketch"), "doc_id").select("region", "doc_id", "sketch", "crowd", turned.alias("order"))
     members = stage(members, f"{folder}/members")
-    ordered = members.repartitionByRange("region", "order", "doc_id").sortWithinPartitions("region", "order", "doc_id")
-    near = ordered.select("region", "doc_id", "sketch").mapInArrow(_neighbours, "a long, b long, alike double")
+    small = members.filter(F.col("crowd") <= SMALL).repartition("region").sortWithinPartitions("region")
+    large = members.filter(F.col("crowd") > SMALL).repartitionByRange("region", "order", "doc_id").sortWithinPartitions("region", "order", "doc_id")
+    compared = lambda rows, reach: rows.select("region", "doc_id", "sketch").mapInArrow(_neighbours(reach), "a long, b long, alike double")
+    near = compared(small, SMALL - 1).union(compared(large, NEAREST))
     near = stage(near.groupBy("a", "b").agg(F.max("alike").alias("alike")), f"{folder}/near")
 
     central = (near.select(F.explode(F.array("a", "b")).alias("doc_id"), "alike")
                .groupBy("doc_id").agg(F.avg("alike").alias("central")))
-    crowded = members.filter(F.col("crowd") > 2 * NEAREST).select("region", "doc_id")
+    crowded = members.filter(F.col("crowd") > SMALL).select("region", "doc_id")
     hubs = (crowded.join(central, "doc_id")
             .groupBy("region", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS)).alias("part"))
             .agg(F.max(F.struct("central", "doc_id")).alias("hub"))
@@ -169,8 +240,9 @@ def candidate_pairs(classes: DataFrame, folder: str) -> DataFrame:
                .select("doc_id", F.explode(F.array_remove("hubs", F.col("doc_id"))).alias("hub"), "sketch")
                .join(classes.select(F.col("doc_id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
                .select("doc_id", "hub", "sketch", "hub_sketch").mapInArrow(_alike, "a long, b long, alike double, hub long"))
-    return (near.filter(F.col("alike") >= LEAST_ESTIMATE).unionByName(starred, allowMissingColumns=True)
-            .groupBy("a", "b").agg(F.max("alike").alias("alike"), F.max("hub").alias("hub")))
+    pairs = (near.filter(F.col("alike") >= LEAST_ESTIMATE).unionByName(starred, allowMissingColumns=True)
+             .groupBy("a", "b").agg(F.max("alike").alias("alike"), F.max("hub").alias("hub")))
+    return pairs, members.select("region", "doc_id", "crowd")
 
 
 def mostly_among(docs: DataFrame, asked: DataFrame) -> DataFrame:
@@ -246,11 +318,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows = stage(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, set_a long, set_b long, regions array<long>, sketch binary"), f"{folder}/sketches")
     classes = stage(rows.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b")
                     .agg(F.min(F.struct("doc_id", "regions", "sketch")).alias("of")).select("set_a", "set_b", "of.*"), f"{folder}/classes")
-    pairs = stage(candidate_pairs(classes, folder), f"{folder}/pairs")
+    pairs, members = candidate_pairs(classes, folder)
+    pairs = stage(pairs, f"{folder}/pairs")
 
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     held = stage(mostly_among(docs, asked).join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), f"{folder}/texts")
-    found = components(links(pairs, held, folder), folder)
+    linked = stage(links(pairs, held, folder), f"{folder}/linked")
+    found = components(linked, f"{folder}/second")
+    more = stage(remaining_pairs(docs, classes, members, found, folder), f"{folder}/more-links")
+    if not more.isEmpty():
+        found = components(linked.union(more), f"{folder}/third")
     classes = (classes.select("set_a", "set_b", "doc_id").join(found, F.col("doc_id") == F.col("node"), "left")
                .select("set_a", "set_b", F.coalesce("component", "doc_id").alias("component")))
     blank = F.col("n_shingles") == 0

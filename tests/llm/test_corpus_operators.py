@@ -96,6 +96,15 @@ def test_copies_that_only_resemble_their_original_are_linked(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_groups(rows)
 
 
+def test_pairs_among_many_documents_of_one_template_are_linked(spark):
+    # Made-up texts: all are 0.70 alike, and each pair 0.77.
+    template, rows = [f"t{i}" for i in range(165)], []
+    for i in range(400):
+        rows.append((i, " ".join(template + [f"p{i // 2}-{k}" for k in range(10)] + [f"n{i}-{k}" for k in range(25)])))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_groups(rows)
+
+
 def brute_lines(rows):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
     holders = defaultdict(set)
