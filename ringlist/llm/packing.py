@@ -27,6 +27,7 @@ SEQUENCE = 1024        # tokens in a sequence
 END = 0                # token after each document
 GROUP_TOKENS = 1 << 23  # of a group, on average
 RANKS = "byte_bpe_50k.tiktoken"
+ADDED = {"<|endoftext|>": 50256}  # tokens of the vocabulary beside its ranks, one id wherever a text holds them
 # How this vocabulary splits texts before it joins bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -63,11 +64,11 @@ def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np
 
 def _pieces(ranks: str, length: int) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(ranks), special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(ranks), special_tokens=ADDED)
         for batch in batches:
             pieces = []
             for doc, text, key in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.array([*encode(text or ""), END], "<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END], "<u4")
                 pieces += [(doc, key, at, len(part := ids[at : at + length]), zlib.crc32(part), len(ids)) for at in range(0, len(ids), length)]
             if pieces:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pieces)], names=["doc_id", "key", "start", "length", "ids_crc32", "doc_tokens"])

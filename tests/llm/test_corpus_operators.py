@@ -29,7 +29,8 @@ ROWS = [
     (1, None, "en", None, "a", "b"), (2, "", None, "s", "a", "b"), (3, " \t\n ", "en", "s", None, None), (4, "one two", "en", "s", "a", "b"), (5, "ONE  two", "en", "s", "a", "b"),
     (6, TEXT, "en", "s", "a", "b"), (7, TEXT.upper(), "en", "s", "a", "b"), (8, TEXT.replace("w30", "zz"), "en", "s", "a", "b"), (8, TEXT.replace("w30", "zz"), "en", "s", "a", "b"),
     (9, " ".join(BASE[:30]), "en", "s", "a", "b"), (10, "A shared line here\nown é line ten\n  a SHARED line here\t", "de", "s", "a", "b"),
-    (11, "a shared line here\nshort\nother", "de", "s", "a", "b"), (12, "short\nshort", "de", "s", "a", "b"), (13, "long " * 120_000 + "end", "de", "s", "a", "b"), (None, TEXT, "en", "s", "a", "b")]
+    (11, "a shared line here\nshort\nother", "de", "s", "a", "b"), (12, "short\nshort", "de", "s", "a", "b"), (13, "long " * 120_000 + "end", "de", "s", "a", "b"), (None, TEXT, "en", "s", "a", "b"),
+    (14, "one <|endoftext|> two<|endoftext|><|endoftext|>\n<|endoftext", "en", "s", "a", "b")]
 
 
 @pytest.fixture(scope="module")
