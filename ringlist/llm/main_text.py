@@ -37,6 +37,7 @@ SURROUNDING = re.compile(
     r"pop-?up|modal|overlay|comments?|comment-?list|respond|repl(?:y|ies)|disqus|discussion|shar(?:e|ing)|social|related|recommend\w*|more-?stories|breadcrumbs?|"
     r"newsletter|subscri\w*|sign-?up|log-?in|widget|pagination|pager|search|toolbar|copyright|legal|disclaimer|skip\w*|tags?|contentinfo|complementary|navigation)(?=$|[\s_-]|\d)", re.I)
 ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|content|main|body|text)(?:$|[\s_-])", re.I)
+OPENING = re.compile(r"<(?=[a-zA-Z/!?])")
 
 
 class Cut:
@@ -152,7 +153,7 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
         number += 1
         links += name == "a"
         stack.append((name, place, article, number))
-    parts.append(page[at:] if "<" not in page[at:] else page[at : page.index("<", at)])
+    parts.append(OPENING.split(page[at:], maxsplit=1)[0])
     flush()
     return found
 

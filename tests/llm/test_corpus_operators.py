@@ -243,6 +243,11 @@ def test_article_without_its_surroundings():
     assert [main_text.main_text(x) for x in (None, "", "<p", "<script>x")] == [""] * 4
 
 
+def test_less_than_signs_after_the_last_tag_are_text():
+    text = "The loop ends if t < 5 and x <3, then all is done."
+    assert main_text.main_text(text) == main_text.main_text(f"<p>{text}") == main_text.main_text(f"<p>{text} <a href=") == text
+
+
 def test_minimum_cut_against_all_labellings():
     rng = np.random.default_rng(8)
     for _ in range(30):
