@@ -4,7 +4,10 @@ A page is cut into blocks of text. What a block looks like (its elements and the
 length, punctuation) gives it a cost for being called boilerplate or content. Blocks that follow
 each other or share a parent element cost something to part. The cheapest labelling of all blocks
 together is a minimum cut: blocks are nodes between a source (content) and a sink (boilerplate),
-costs are capacities, and the maximum flow finds the cut."""
+costs are capacities, and the maximum flow finds the cut.
+
+Forms and elements named like a sidebar or header cost their blocks a lot, unless they wrap the
+page: one that leaves next to no text outside such elements can't be what surrounds the article."""
 
 from __future__ import annotations
 
@@ -30,10 +33,13 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
 # Elements that end where another of the same kind begins.
 CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "div", "section", "article", "body"}
-AROUND = {"nav", "footer", "aside", "form", "menu", "dialog", "head", "fieldset"}
-# Words in class, id and role that name what surrounds an article, and the article.
+AROUND = {"nav", "footer", "aside", "menu", "dialog", "head"}
+FORMS = {"form", "fieldset"}
+OUTSIDE = 0.1  # least share of a page's text outside all surroundings
+# Words in class, id and role that name what surrounds an article, and the article. An element
+# that has a sidebar, or has none, is no sidebar.
 SURROUNDING = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|menu|nav\w*|foot(?:er)?|masthead|header|top-?bar|cookies?\w*|consent|gdpr|notice|alert|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|menu|nav\w*|foot(?:er)?|masthead|header|top-?bar|cookies?\w*|consent|gdpr|notice|alert|"
     r"pop-?up|modal|overlay|comments?|comment-?list|respond|repl(?:y|ies)|disqus|discussion|shar(?:e|ing)|social|related|recommend\w*|more-?stories|breadcrumbs?|"
     r"newsletter|subscri\w*|sign-?up|log-?in|widget|pagination|pager|search|toolbar|copyright|legal|disclaimer|skip\w*|tags?|contentinfo|complementary|navigation)(?=$|[\s_-]|\d)", re.I)
 ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|content|main|body|text)(?:$|[\s_-])", re.I)
@@ -92,10 +98,32 @@ class Cut:
         return [x >= 0 for x in level[2:]]
 
 
+def surrounding_costs(around: list[tuple[int, float]], words: list[float]) -> list[float]:
+    """What each surrounding takes from the odds of its blocks, with those around it. ``around``
+    has the next outer one and the cost of each, ``words`` the text that is in no inner one; the
+    first is the page. From outside in, the largest costs nothing while too little text is left."""
+    held = list(words)
+    for i in range(len(around) - 1, 0, -1):
+        held[around[i][0]] += held[i]
+    wraps, outside = {0}, words[0]
+    while outside < OUTSIDE * held[0]:
+        largest = max((i for i in range(1, len(around)) if around[i][0] in wraps and i not in wraps), key=held.__getitem__, default=0)
+        if not largest or held[largest] < held[0] / 2:
+            break
+        wraps.add(largest)
+        outside += words[largest]
+    costs = [0.0] * len(around)
+    for i in range(1, len(around)):
+        costs[i] = costs[around[i][0]] + around[i][1] * (i not in wraps)
+    return costs
+
+
 def blocks(page: str) -> list[tuple[str, float, int]]:
     """Text, log-odds of being content, and the number of the parent element of each block."""
-    found: list[tuple[str, float, int]] = []
-    stack: list[tuple[str, float, bool, int]] = [("", 0.0, False, 0)]  # tag, odds of its place, inside an article, number
+    found: list[tuple[str, float, int, int]] = []
+    # Tag, odds of its place, inside an article, number, and the innermost surrounding.
+    stack: list[tuple[str, float, bool, int, int]] = [("", 0.0, False, 0, 0)]
+    around, prose = [(0, 0.0)], [0.0]
     parts: list[str] = []
     linked, links, number, at = 0, 0, 0, 0
 
@@ -103,10 +131,11 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            tag, place, _, parent = next(x for x in reversed(stack) if x[0] not in INLINE)
+            tag, place, _, parent, inside = next(x for x in reversed(stack) if x[0] not in INLINE)
             words = text.count(" ") + 1
             odds = place - 0.5 + min(words, 40) / 15 - 4 * min(1.0, linked / len(text)) + 0.7 * (text[-1] in ".!?…:;\"»”") + (tag[:1] == "h" and tag[1:].isdigit())
-            found.append((text, odds, stack[-2][3] if tag in CLOSING or tag[1:].isdigit() else parent))
+            found.append((text, odds, stack[-2][3] if tag in CLOSING or tag[1:].isdigit() else parent, inside))
+            prose[inside] += words * (1 - min(1.0, linked / len(text))) * (place > -5)
         parts.clear()
         linked = 0
 
@@ -142,20 +171,23 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
                 break
         if name not in INLINE and name not in CLOSING and stack[-1][0] == "p":
             stack.pop()
-        _, place, article, _ = stack[-1]
+        _, place, article, _, inside = stack[-1]
         said = " ".join(x.strip("\"'") for x in NAMES.findall(token[3])) if token[3] else ""
         if name in AROUND or name == "header" and not article or HIDDEN.search(token[3] or ""):
             place -= 10
-        elif said and name not in ("html", "body", "main", "article") and SURROUNDING.search(said):
-            place -= 8
+        elif name in FORMS or said and name not in ("html", "body", "main", "article") and SURROUNDING.search(said):
+            around.append((inside, 10.0 if name in FORMS else 8.0))
+            prose.append(0.0)
+            inside = len(around) - 1
         elif name in ("article", "main") or said and not article and ARTICLE.search(said):
             place, article = place + 3 * (not article), True
         number += 1
         links += name == "a"
-        stack.append((name, place, article, number))
+        stack.append((name, place, article, number, inside))
     parts.append(OPENING.split(page[at:], maxsplit=1)[0])
     flush()
-    return found
+    costs = surrounding_costs(around, prose)
+    return [(text, odds - costs[inside], parent) for text, odds, parent, inside in found]
 
 
 def main_text(page: str | None) -> str:

@@ -243,6 +243,17 @@ def test_article_without_its_surroundings():
     assert [main_text.main_text(x) for x in (None, "", "<p", "<script>x")] == [""] * 4
 
 
+def test_wrappers_of_the_whole_page_keep_its_article():
+    # Made-up pages.
+    article = "".join(f"<p>This is sentence number {i} of an article that is long enough to be read.</p>" for i in range(5))
+    comments = "<div class=comments>" + "<p>I have a lot to say about this, and none of it is news.</p>" * 9 + "</div>"
+    found = main_text.main_text(article)
+    assert found.count("\n") == 4
+    for page in (f"<form id=page>{article}{comments}</form>", f"<div class='has-sidebar'>{article}<div class=sidebar>Buy it now, it is cheap.</div></div>",
+                 f"<form><div class='has-header'><div class='with-menu'>{article}</div>{comments}</div></form>", f"{article}{comments}"):
+        assert main_text.main_text(page) == found
+
+
 def test_less_than_signs_after_the_last_tag_are_text():
     text = "The loop ends if t < 5 and x <3, then all is done."
     assert main_text.main_text(text) == main_text.main_text(f"<p>{text}") == main_text.main_text(f"<p>{text} <a href=") == text
