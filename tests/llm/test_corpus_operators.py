@@ -273,6 +273,12 @@ def test_minimum_cut_against_all_labellings():
         assert cost(cut.source_side()) == pytest.approx(min(cost([n >> i & 1 for i in range(7)]) for n in range(128)))
 
 
+def test_equal_sources_are_drawn_alike_however_many(spark):
+    rows = [(i, "one two three four", "en", f"s{i:03}") for i in range(300)]
+    found = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).toPandas()
+    assert found["probability"].to_numpy() == pytest.approx(np.full(300, 0.8))
+
+
 def test_mix_meets_its_targets(docs, nothing):
     cells = pd.DataFrame({"source": list("aabb"), "lang": list("xyxy"), "n_tokens": [400, 100, 200, 300]})
     aims = {"source": {"a": 0.4, "b": 0.6}, "lang": {"x": 0.5, "y": 0.5}}
