@@ -3,7 +3,8 @@
 Statistics of each whole text are transformed to rather even scales. For each language and
 source the minimum covariance determinant estimates what is usual: mean and covariance come from
 the three quarters of documents that lie closest to them, found by repeated concentration steps,
-so junk can't shift them. A document too far off by Mahalanobis distance is rejected.
+so junk can't shift them. A document too far off by Mahalanobis distance is rejected. A group too
+small to tell what is usual is judged by all documents of its language, or by all there are.
 
 Everything runs as DataFrame expressions; groups are only ever aggregated."""
 
@@ -22,9 +23,11 @@ WINDOW = 8          # words of a passage that may be repeated
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # percent of words in repeated passages
 CORE = 0.75         # share of a group that estimates it
+LEAST_GROUP = 20    # documents that can estimate their group: five for each measure
 STEPS = 3           # concentration steps
 MEDIAN = 3.357      # of the chi-squared distribution with four degrees of freedom
 FARTHEST = 40.0     # squared distance; a normal document passes it once in 20 million
+EVERYTHING = "all"
 # Standard deviations below which differences in a measure don't matter.
 TOLERANCE = {"word_length": 0.06, "symbols": 0.25, "repeated_lines": 0.25, "repeated_words": 0.06}
 
@@ -89,7 +92,8 @@ def usual(rows: DataFrame, folder: str) -> DataFrame:
     for turn in range(STEPS):
         found = stage(found, f"{folder}/usual-{turn}")
         near = rows.join(found, "kind").withColumn("distance", _distance())
-        reach = near.groupBy("kind").agg(F.percentile_approx("distance", CORE).alias("reach"))
+        # Written first, its size tells Spark to join without dealing large groups to single tasks.
+        reach = stage(near.groupBy("kind").agg(F.percentile_approx("distance", CORE).alias("reach")), f"{folder}/reach-{turn}")
         found = _estimate(near.join(reach, "kind").filter("distance <= reach").select("kind", *NAMES))
     found = stage(found, f"{folder}/usual-{STEPS}")
     # The core is narrower than its group; the median distance tells by how much.
@@ -97,20 +101,35 @@ def usual(rows: DataFrame, folder: str) -> DataFrame:
     return stage(found.drop("scale").join(spread.withColumnRenamed("spread", "scale"), "kind"), f"{folder}/usual")
 
 
+def judges(rows: DataFrame) -> DataFrame:
+    """kind and judge of each group: itself, its language or everything, whichever is the first
+    with enough documents."""
+    sizes = rows.groupBy("kind", "language").agg(F.count("*").alias("n"))
+    languages = sizes.groupBy("language").agg(F.sum("n").alias("n_language"))
+    wider = F.when(F.col("n_language") >= LEAST_GROUP, F.col("language")).otherwise(EVERYTHING)
+    return sizes.join(languages, "language").select("kind", F.when(F.col("n") >= LEAST_GROUP, F.col("kind")).otherwise(wider).alias("judge"))
+
+
 def judged_documents(docs: DataFrame) -> DataFrame:
     """doc_id, the statistics, base_failed, distance and kept of every row of ``docs`` (doc_id,
     text, lang, source).
 
     Texts of fewer than 20 words, or with more than 30 % of their words in repeated passages, fail
     outright and estimate nothing; their distance is null. A null text has no words. Null languages
-    and sources are groups of their own. Repeated rows get equal answers. Other columns are ignored."""
+    and sources are groups of their own; groups of fewer than 20 documents that don't fail are judged
+    by their language, and small languages by all documents. Repeated rows get equal answers. Other columns are ignored."""
     folder = run_folder(docs.sparkSession, "outliers")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.to_json(F.struct("lang", "source")).alias("kind"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.to_json(F.struct("lang", "source")).alias("kind"),
+                       F.concat(F.lit("language "), F.to_json(F.struct("lang"))).alias("language"))
     rows = with_statistics(docs).drop("text").withColumns(_measures())
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     rows = stage(rows.withColumn("base_failed", failed), f"{folder}/statistics")
-    found = usual(rows.filter("NOT base_failed"), folder)
-    rows = rows.join(found, "kind", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
+    passed = rows.filter("NOT base_failed")
+    judge = stage(judges(passed), f"{folder}/judges")
+    wider = stage(judge.filter("judge <> kind").select(F.col("judge").alias("kind")).distinct(), f"{folder}/wider")
+    models = passed.select(F.explode(F.array("language", F.lit(EVERYTHING))).alias("kind"), *NAMES).join(wider, "kind", "left_semi")
+    found = usual(stage(passed.select("kind", *NAMES).union(models), f"{folder}/models"), folder).withColumnRenamed("kind", "judge")
+    rows = rows.join(stage(judge.join(found, "judge"), f"{folder}/judged-by"), "kind", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                        F.coalesce(F.col("distance") <= FARTHEST, F.lit(False)).alias("kept"), "distance")
 

@@ -192,6 +192,17 @@ def test_outliers_are_mostly_of_low_quality(spark, mid_dir):
     assert found[found["quality"] == 0]["kept"].mean() < 0.2
 
 
+def test_small_groups_are_judged_by_their_language(spark):
+    # Made-up texts: a large source, and small ones with a document of symbols each.
+    rng = np.random.default_rng(3)
+    plain = lambda: " ".join(rng.choice(["river", "stone", "a", "letter", "of", "summer", "bread", "went"], 60).tolist() + [str(rng.random())])
+    odd = lambda: " ".join("#$%&|<>*"[i % 8] * int(rng.integers(9, 30)) for i in range(60))
+    rows = [(i, plain(), "en", "large") for i in range(100)]
+    rows += [(1000 + 3 * i + k, odd() if k == 2 else plain(), lang, f"small {i}") for i, lang in enumerate(["en", "en", "en", "de"]) for k in range(3)]
+    found = outliers.judged_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).filter("doc_id >= 1000").collect()
+    assert {r.doc_id: r.kept for r in found} == {1000 + 3 * i + k: k < 2 for i in range(4) for k in range(3)}
+
+
 def test_neighbours(spark, mid_dir):
     vectors = table(spark, mid_dir, "embeddings").limit(300)
     odd = spark.createDataFrame([(-1, None), (-2, [0.0] * 64), (-3, [float("nan")] * 64), (-4, [None] * 64), (-5, [1.0]), (None, [1.0] * 64)], "vec_id long, embedding array<float>")
