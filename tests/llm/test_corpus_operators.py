@@ -290,6 +290,18 @@ def test_equal_sources_are_drawn_alike_however_many(spark):
     assert found["probability"].to_numpy() == pytest.approx(np.full(300, 0.8))
 
 
+def test_topics_are_given_or_learnt(spark):
+    # Made-up texts of three topics, which share their most common words.
+    rng, words = np.random.default_rng(5), [[f"{x}{i}" for i in range(30)] for x in ("cook", "law", "sport")]
+    rows = [(i, " ".join([*rng.choice(words[i % 3], 30), *rng.choice(["the", "and", "of"], 30)]), "en", "s", f"t{i % 3}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, topic string")
+    given = mixing.mixed_documents(docs, {"topic": {"t0": 0.5, "t1": 0.25, "t2": 0.25}}, 0.5).toPandas()
+    assert (given["topic"] == "t" + (given["doc_id"] % 3).astype(str)).all()
+    assert given.groupby("topic")["probability"].first().to_dict() == pytest.approx({"t0": 0.75, "t1": 0.375, "t2": 0.375})
+    learnt = mixing.mixed_documents(docs.drop("topic")).toPandas()
+    assert learnt.groupby("topic")["doc_id"].agg(lambda x: len(set(x % 3))).max() == 1
+
+
 def test_mix_meets_its_targets(docs, nothing):
     cells = pd.DataFrame({"source": list("aabb"), "lang": list("xyxy"), "n_tokens": [400, 100, 200, 300]})
     aims = {"source": {"a": 0.4, "b": 0.6}, "lang": {"x": 0.5, "y": 0.5}}
