@@ -111,11 +111,14 @@ def known_buckets(counts: np.ndarray) -> np.ndarray:
     return counts.sum(0) >= LEAST_DOCUMENTS
 
 
-def train(bags: list[np.ndarray], labels: np.ndarray, known: np.ndarray, epochs: int = 4, rate: float = 2.0, seed: int = 7) -> Model:
-    """Vectors and softmax from bags of buckets with labels 0 and 1. Few bags are gone through
-    more often, so that any number of them gets at least LEAST_STEPS steps."""
+def train(bags: list[np.ndarray], labels: np.ndarray, known: np.ndarray, epochs: int = 4, rate: float = 2.0, seed: int = 7,
+          times: list[np.ndarray] | None = None) -> Model:
+    """Vectors and softmax from bags of buckets with labels 0 and 1. ``times`` may tell how often
+    each bucket is in its bag. Few bags are gone through more often, so that any number of them
+    gets at least LEAST_STEPS steps."""
     epochs = max(epochs, -(-LEAST_STEPS * 32 // max(len(bags), 1)))
-    place, whole = np.cumsum(known, dtype=np.int32) - 1, np.array([len(bag) for bag in bags])
+    place, whole = np.cumsum(known, dtype=np.int32) - 1, np.array([len(bag) for bag in bags] if times is None else [n.sum(dtype=float) for n in times])
+    times = times and [n[known[bag]] for n, bag in zip(times, bags)]
     bags = [place[bag[known[bag]]] for bag in bags]  # the others stay zero, but count in averages
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (np.count_nonzero(known), DIMENSIONS)).astype(np.float32)
@@ -129,7 +132,8 @@ def train(bags: list[np.ndarray], labels: np.ndarray, known: np.ndarray, epochs:
                 continue
             sizes = np.array([len(bags[i]) for i in some])
             bucket, now = np.concatenate([bags[i] for i in some]), rate * (1 - done / steps)
-            hidden = np.add.reduceat(vectors[bucket], np.cumsum(sizes) - sizes) / whole[some][:, None]
+            weight = np.concatenate([times[i] for i in some])[:, None] if times else np.float32(1)
+            hidden = np.add.reduceat(vectors[bucket] * weight, np.cumsum(sizes) - sizes) / whole[some][:, None]
             odds = hidden @ output + bias
             odds = np.exp(odds - odds.max(1, keepdims=True))
             error = odds / odds.sum(1, keepdims=True)
@@ -138,9 +142,10 @@ def train(bags: list[np.ndarray], labels: np.ndarray, known: np.ndarray, epochs:
             output -= now * (hidden.T @ error / len(some) + DECAY * output)
             bias -= now * error.mean(0)
             # A vector moves by the mean over its places in the batch: common ones stay stable, rare ones learn.
-            distinct, which, times = np.unique(bucket, return_inverse=True, return_counts=True)
-            shares = np.repeat(back, sizes, axis=0)
-            vectors[distinct] -= np.stack([np.bincount(which, shares[:, d], len(distinct)) / times for d in range(DIMENSIONS)], 1).astype(np.float32)
+            distinct, which, places = np.unique(bucket, return_inverse=True, return_counts=True)
+            places = np.bincount(which, weight[:, 0]) if times else places
+            shares = np.repeat(back, sizes, axis=0) * weight
+            vectors[distinct] -= np.stack([np.bincount(which, shares[:, d], len(distinct)) / places for d in range(DIMENSIONS)], 1).astype(np.float32)
             done += len(some)
     change = output[:, 1] - output[:, 0]
     weights = np.zeros(BUCKETS, np.float32)

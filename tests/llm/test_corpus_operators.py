@@ -235,6 +235,22 @@ def test_classifiers_on_held_out_labels(spark, mid_dir, docs, nothing, operator,
     assert scores(nothing, labels.limit(0)).count() == 0
 
 
+def test_quality_is_learnt_from_whole_texts(monkeypatch):
+    # Made-up texts of 2,000 words.
+    rng, seen, train = np.random.default_rng(7), [], subwords.train
+    found = pa.array([" ".join(rng.choice(["river", "stone", "garden", "letter"], 2000)) for _ in range(40)])
+    def watched(bags, *rest, times=None):
+        seen.extend(len(bag) if times is None else times[i].sum() for i, bag in enumerate(bags))
+        return train(bags, *rest, times=times) if times else train(bags, *rest)
+    monkeypatch.setattr(subwords, "train", watched)
+    quality.train(found, np.arange(40) % 2)
+    sizes = set()
+    for _, data, offsets in subwords.texts.blocks(found):
+        _, word, first = subwords.features(data, offsets)
+        sizes.update(np.diff(np.searchsorted(np.sort(word), first)).tolist())
+    assert seen and set(seen) <= sizes
+
+
 def test_misspelt_insults_share_vectors():
     # Made-up texts with invented insults.
     rng = np.random.default_rng(6)
