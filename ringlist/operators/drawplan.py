@@ -17,10 +17,11 @@ are.
 
 With three or more weighted sources the top-up can alternate between queues (eleven
 callers from one, one from another, and again), which would make runs as many as callers.
-Such a stretch is a *cycle* of a few runs repeated; the same linearity argument, applied
-to the cycle index, finds how many times it repeats by binary search, so a repeated cycle
-costs one run per member whatever the number of callers. The plan is then joined back to
-the rows by Spark (see ``assignment``).
+Such a stretch is a *cycle* of runs repeated. What a caller draws depends on how the queues
+compare, so a cycle, however long, ends where the fullest queues stand to each other as they did at
+an earlier run; the planner remembers that. The linearity argument, applied to the cycle index, then
+finds how many times the cycle repeats by binary search, so it costs one run per member whatever
+the number of callers. The plan is joined back to the rows by Spark (see ``assignment``).
 """
 
 from __future__ import annotations
@@ -85,11 +86,6 @@ def _step(left: list[int], shared_left: int, quotas: list[int], share: int):
     return Draw(tuple(base), tuple(topup), shared), tuple(sig)
 
 
-# Longest cycle, in runs, that the planner looks for. A cycle's length is bounded by the
-# per-caller share and the number of sources, not by the number of callers.
-MAX_CYCLE_RUNS = 512
-
-
 @dataclass(frozen=True)
 class Run:
     """Callers ``first + k * period + i`` (1-based ranks) for ``k < repeats`` and
@@ -138,48 +134,59 @@ def _replays(left: list[int], shared_left: int, pattern, quotas: list[int], shar
     return min(left + [shared_left]) >= 0
 
 
-def _cycle(hist: list, left: list[int], shared_left: int, quotas: list[int], share: int, remaining: int):
-    """If the last ``L`` runs of ``hist`` (the plan so far as plain runs: (count, draw, sig)
-    triples) repeat the ``L`` before them, how many more times that cycle repeats from the
-    current state, for the cycle length that covers the most callers:
-    ``(pattern, repeats, period, cycle, cycle_shared)``, or ``None``."""
-    best = None
-    for width in range(2, MAX_CYCLE_RUNS + 1):
-        if len(hist) < 2 * width:
-            break
-        if hist[-1 - width] != hist[-1] or hist[-width:] != hist[-2 * width:-width]:
-            continue
-        pattern = hist[-width:]
-        period = sum(c for c, _, _ in pattern)
-        cyc = [sum(c * _taken(dr)[s] for c, dr, _ in pattern) for s in range(len(left))]
-        cyc_shared = sum(c * dr.shared for c, dr, _ in pattern)
-        # The cycle replays for repetition indices 0 (the one just planned) .. m, an
-        # interval because each test is linear in the index: binary search its end.
-        lo, hi = 0, remaining // period
-        while lo < hi:
-            mid = (lo + hi + 1) // 2
-            start = [left[s] - (mid - 1) * cyc[s] for s in range(len(left))]
-            if _replays(start, shared_left - (mid - 1) * cyc_shared, pattern, quotas, share):
-                lo = mid
-            else:
-                hi = mid - 1
-        if lo > 0 and (best is None or lo * period > best[1] * best[2]):
-            best = (list(pattern), lo, period, cyc, cyc_shared)
-    return best
+def _repeats(pattern: list, left: list[int], shared_left: int, cycle: list[int], cycle_shared: int,
+             quotas: list[int], share: int, most: int) -> int:
+    """How many times in a row, up to ``most``, the runs of ``pattern`` replay from this state."""
+    lo, hi = 0, most
+    while lo < hi:
+        mid = (lo + hi + 1) // 2
+        start = [n - (mid - 1) * c for n, c in zip(left, cycle)]
+        if _replays(start, shared_left - (mid - 1) * cycle_shared, pattern, quotas, share):
+            lo = mid
+        else:
+            hi = mid - 1
+    return lo
+
+
+def _standing(left: list[int], share: int) -> tuple:
+    """How far each queue is behind the fullest one. A queue more than a share behind takes no
+    part in choosing where the next top-up comes from, so its distance doesn't count."""
+    most = max(left, default=0)
+    return tuple(most - n if n and most - n <= share else None for n in left)
 
 
 def plan_runs(sizes: list[int], quotas: list[int], shared_size: int, share: int, callers: int) -> list[Run]:
     """Runs of identical draws for ``callers`` callers over weighted queues of ``sizes``
     (mix order) with per-caller ``quotas`` and a shared queue of ``shared_size`` rows."""
     runs: list[Run] = []
-    hist: list = []
     if share <= 0 or callers <= 0:
         return runs
-    left = list(sizes)
-    shared_left = int(shared_size)
-    done = 0
+    left, shared_left, done = list(sizes), int(shared_size), 0
     n = len(left)
+    planned: list = []           # (count, draw, signature) of the runs since the last repeated cycle
+    seen: dict[tuple, int] = {}  # standing of the queues -> number of the run that began there
     while done < callers:
+        state = _standing(left, share)
+        if state in seen:
+            pattern = planned[seen[state]:]
+            period = sum(count for count, _, _ in pattern)
+            cycle = [sum(count * _taken(draw)[s] for count, draw, _ in pattern) for s in range(n)]
+            cycle_shared = sum(count * draw.shared for count, draw, _ in pattern)
+            repeats = _repeats(pattern, left, shared_left, cycle, cycle_shared, quotas, share, (callers - done) // period)
+            if repeats:
+                first, before, before_shared = done + 1, list(left), shared_left
+                for count, draw, _ in pattern:
+                    taken = tuple(sizes[s] - before[s] for s in range(n))
+                    runs.append(Run(first, count, draw, taken, int(shared_size) - before_shared, repeats, period, tuple(cycle), cycle_shared))
+                    before = [x - count * d for x, d in zip(before, _taken(draw))]
+                    before_shared -= count * draw.shared
+                    first += count
+                left = [x - repeats * c for x, c in zip(left, cycle)]
+                shared_left -= repeats * cycle_shared
+                done += repeats * period
+                planned, seen = [], {}
+                continue
+        seen[state] = len(planned)
         draw, sig = _step(left, shared_left, quotas, share)
         d = _taken(draw)
         if sum(d) + draw.shared == 0:
@@ -193,52 +200,9 @@ def plan_runs(sizes: list[int], quotas: list[int], shared_size: int, share: int,
                 lo = mid
             else:
                 hi = mid - 1
-        taken = tuple(sizes[s] - left[s] for s in range(n))
-        runs.append(_plain(done + 1, lo, draw, taken, int(shared_size) - shared_left))
-        hist.append((lo, draw, sig))
+        runs.append(_plain(done + 1, lo, draw, tuple(sizes[s] - left[s] for s in range(n)), int(shared_size) - shared_left))
+        planned.append((lo, draw, sig))
         left = [left[s] - lo * d[s] for s in range(n)]
         shared_left -= lo * draw.shared
         done += lo
-        found = _cycle(hist, left, shared_left, quotas, share, callers - done) if done < callers else None
-        if found:
-            pattern, repeats, period, cyc, cyc_shared = found
-            offset, before, before_shared = 0, list(left), shared_left
-            for count, draw_j, sig_j in pattern:
-                taken = tuple(sizes[s] - before[s] for s in range(n))
-                runs.append(Run(done + offset + 1, count, draw_j, taken, int(shared_size) - before_shared,
-                                repeats, period, tuple(cyc), cyc_shared))
-                d_j = _taken(draw_j)
-                before = [before[s] - count * d_j[s] for s in range(n)]
-                before_shared -= count * draw_j.shared
-                offset += count
-            left = [left[s] - repeats * cyc[s] for s in range(n)]
-            shared_left -= repeats * cyc_shared
-            done += repeats * period
-            hist.extend(pattern * min(repeats, 2 * MAX_CYCLE_RUNS // len(pattern) + 1))
-        del hist[:-2 * MAX_CYCLE_RUNS]
     return runs
-
-
-def expand(runs: list[Run]) -> list[Draw]:
-    """The draw of every caller in rank order, from a plan."""
-    by_rank = {}
-    for r in runs:
-        for k in range(r.repeats):
-            for i in range(r.count):
-                by_rank[r.first + k * r.period + i] = r.draw
-    return [by_rank[c] for c in sorted(by_rank)]
-
-
-def simulate(sizes: list[int], quotas: list[int], shared_size: int, share: int, callers: int) -> list[Draw]:
-    """Caller-by-caller draws, one step per caller; the brute-force check of :func:`plan_runs`."""
-    out: list[Draw] = []
-    if share <= 0 or callers <= 0:
-        return out
-    left = list(sizes)
-    shared_left = int(shared_size)
-    for _ in range(callers):
-        draw, _sig = _step(left, shared_left, quotas, share)
-        out.append(draw)
-        left = [left[s] - draw.base[s] - draw.topup[s] for s in range(len(left))]
-        shared_left -= draw.shared
-    return out

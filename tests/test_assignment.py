@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ringlist.operators import assignment, drawplan
+from tests.deals import expand, simulate
 
 
 def deal(spark, queues, callers, weights, target, monkeypatch=None):
@@ -73,7 +74,7 @@ def test_range_joins_across_buckets(spark, monkeypatch):
     share = min(8, sum(sizes.values()) // len(callers))
     total = sum(weights.values())
     quotas = drawplan.hamilton(share, [w / total for w in weights.values()])
-    draws = drawplan.simulate([23, 9, 14], quotas, 11, share, len(callers))
+    draws = simulate([23, 9, 14], quotas, 11, share, len(callers))
     for name, d in zip(callers, draws):
         counts = {s: sum(1 for x in got[name] if x[0] == s) for s in "abcw"}
         assert counts == {"a": d.base[0] + d.topup[0], "b": d.base[1] + d.topup[1],
@@ -86,7 +87,7 @@ def expected_deal(sizes, weights, shared, callers, target):
     total = sum(weights)
     share = min(target, (sum(sizes) + shared) // callers)
     quotas = drawplan.hamilton(share, [w / total for w in weights])
-    draws = drawplan.simulate(sizes, quotas, shared, share, callers)
+    draws = simulate(sizes, quotas, shared, share, callers)
     names = "abcd"[: len(sizes)]
     taken = dict.fromkeys(names + "w", 0)
     out = {}
@@ -153,8 +154,8 @@ def test_plan_equals_step_by_step(sizes, raw_weights, shared, callers, target):
     total = sum(weights)
     share = min(target, (sum(sizes) + shared) // callers)
     quotas = drawplan.hamilton(share, [w / total for w in weights])
-    expanded = drawplan.expand(drawplan.plan_runs(sizes, quotas, shared, share, callers))
-    simulated = drawplan.simulate(sizes, quotas, shared, share, callers)
+    expanded = expand(drawplan.plan_runs(sizes, quotas, shared, share, callers))
+    simulated = simulate(sizes, quotas, shared, share, callers)
     assert expanded == simulated[: len(expanded)]
     assert all(sum(d.base) + sum(d.topup) + d.shared == share for d in simulated)
     assert len(expanded) == (callers if share > 0 else 0)
@@ -169,11 +170,22 @@ def test_plan_with_cycles_equals_step_by_step(sizes, raw_weights, shared, caller
     share = min(target, (sum(sizes) + shared) // callers)
     quotas = drawplan.hamilton(share, [w / total for w in weights])
     runs = drawplan.plan_runs(sizes, quotas, shared, share, callers)
-    assert drawplan.expand(runs) == (drawplan.simulate(sizes, quotas, shared, share, callers) if share > 0 else [])
+    assert expand(runs) == (simulate(sizes, quotas, shared, share, callers) if share > 0 else [])
     ranks = sorted(r.first + k * r.period + i for r in runs for k in range(r.repeats) for i in range(r.count))
     assert ranks == list(range(1, len(ranks) + 1))
 
 
+def test_cycles_of_any_length_keep_the_plan_small():
+    # Top-ups of large shares over seven queues repeat only after thousands of runs.
+    weights = [0.19, 0.17, 0.16, 0.14, 0.13, 0.11, 0.1]
+    sizes, callers, share = [4 * 10**8 + 7 * i for i in range(6)] + [5], 10**5, 7919
+    quotas = drawplan.hamilton(share, weights)
+    runs = drawplan.plan_runs(sizes, quotas, 0, share, callers)
+    assert sum(r.callers() for r in runs) == callers
+    assert max(r.repeats for r in runs) > 1
+    assert expand(runs) == simulate(sizes, quotas, 0, share, callers)
+
+
 def test_plan_is_compact_for_two_sources():
     runs = drawplan.plan_runs([10**9, 3 * 10**8], drawplan.hamilton(80, [0.75, 0.25]), 5 * 10**7, 80, 10**7)
     assert sum(r.callers() for r in runs) == 10**7

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ringlist.operators import drawplan
 from ringlist.plans import assignment_jobs, daily, layout_jobs, pool_jobs
 from tests.compare import duck
+from tests.deals import simulate
 
 
 def test_approx_phone_counts_within_five_percent(spark, mid_dir):
@@ -46,7 +47,7 @@ def test_passes_match_the_step_by_step_deal(spark, mid_dir, passes):
     callers = assignment_jobs.available_callers(spark, mid_dir).count()
     names = [r.source_key for r in mix]
     quotas = drawplan.hamilton(share, [r.mix_weight for r in mix])
-    draws = drawplan.simulate([sizes.get(n, 0) for n in names], quotas, sizes.get("shared", 0), share, callers)
+    draws = simulate([sizes.get(n, 0) for n in names], quotas, sizes.get("shared", 0), share, callers)
     for i, d in enumerate(draws, 1):
         for j, n in enumerate(names):
             assert quota.get((i, n), 0) == d.base[j]
