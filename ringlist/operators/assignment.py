@@ -250,7 +250,8 @@ def attach_callers(queues: DataFrame, runs: DataFrame, callers: DataFrame) -> Da
     ``o // cycle_rows`` and, inside it, to the run's caller number ``(o % cycle_rows) //
     rows_per_caller`` when ``o % cycle_rows`` falls inside the run's share of the cycle.
     Rows and run intervals meet in a bucketed range join on queue position, then the caller
-    rank is looked up by equality."""
+    rank is looked up by equality. A row that nobody draws looks up a negative rank of its own, so
+    the many unassigned rows don't meet in one task."""
     per = F.col("quota_rows") + F.col("topup_rows") + F.col("shared_rows")
     hi = F.col("start_offset") + (F.col("run_repeats") - 1) * F.col("cycle_rows") + per * F.col("run_count")
     r = runs.select(
@@ -267,7 +268,7 @@ def attach_callers(queues: DataFrame, runs: DataFrame, callers: DataFrame) -> Da
     into = F.col("queue_pos") - F.col("start_offset") - 1
     rank = (F.col("run_first") + F.floor(into / F.col("cycle_rows")) * F.col("run_period")
             + F.floor(F.pmod(into, F.col("cycle_rows")) / F.col("_per")))
-    j = j.withColumn("_caller_rank", rank.cast("long")).drop(
+    j = j.withColumn("_caller_rank", F.coalesce(rank.cast("long"), -F.col("queue_pos"))).drop(
         "_rbucket", "run_first", "start_offset", "_per", "_span", "run_period", "cycle_rows", "_lo", "_hi", "_b")
     names = callers.select(F.col("caller_rank").alias("_caller_rank"), F.col("caller").alias("_caller"))
     out = j.join(names, "_caller_rank", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ringlist.functions.text import is_blank
 from ringlist.operators.keys import KEY, join_on_key
-from ringlist.operators.suppression import this_month
+from ringlist.operators.suppression import copies, this_month
 
 
 def lifetime_topup_totals(topups: DataFrame) -> DataFrame:
@@ -27,12 +27,13 @@ def join_lifetime_topup(accounts: DataFrame, topups: DataFrame) -> DataFrame:
 
 def history_summary(history: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Per contact key over this month's history: ``times_listed``, ``answered_rows`` (non-blank
-    answer status), ``last_assign_date`` and the result and caller of one row of that date."""
-    h = history.filter(this_month(as_of))
+    answer status), ``last_assign_date`` and the result and caller of one row of that date. A
+    compacted row counts as its number of ``copies``."""
+    h = history.filter(this_month(as_of)).withColumn("_copies", copies(history))
     latest = F.struct(F.col("assign_date"), F.col("result"), F.col("caller"))
     return h.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("times_listed"),
-        F.count_if(~is_blank("answer_status")).alias("answered_rows"),
+        F.sum("_copies").alias("times_listed"),
+        F.sum(F.when(~is_blank("answer_status"), F.col("_copies")).otherwise(0)).alias("answered_rows"),
         F.max("assign_date").alias("last_assign_date"),
         F.max_by(latest, F.col("assign_date")).alias("_latest"),
     )

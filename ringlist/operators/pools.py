@@ -30,6 +30,8 @@ CANDIDATE_COLUMNS = ("row_id", "username", "phone", "source_key", "last_login",
                      "reward_tier", "tier", "ark_gem_balance", "window_label")
 # Daily Non-A capacity when no caller is available.
 NO_CALLER_TARGET = 100_000
+# Ranges of load keys that a pass over the pool counts to find where the cap falls.
+CAP_CELLS = 1024
 
 
 def candidate_scan(accounts: DataFrame, bands: DataFrame, source: str, band_label: str,
@@ -96,18 +98,47 @@ def rank_pool(pool: DataFrame, out_col: str = "position") -> DataFrame:
     return rank_rows(pool, ["band_rank", "source_rank"], "row_id", out_col)
 
 
+def up_to_cap(pool: DataFrame, target: int) -> DataFrame:
+    """Rows of ``pool`` among which its first ``target`` rows in ``ORD`` are, and few more.
+
+    Rows are counted by band and source, then by ranges of the load key where the cap falls, in ever
+    narrower ranges until what is left beyond the cap is small next to it. Only counts reach the
+    driver. Each pass reads three columns of the pool, so the pool should be a stored table."""
+    groups = sorted(pool.groupBy("band_rank", "source_rank").agg(
+        F.count("*").alias("rows"), F.min("row_id").alias("lo"), F.max("row_id").alias("hi")).collect())
+    missing = target
+    for band, source, rows, lo, hi in groups:
+        if rows >= missing:
+            break
+        missing -= rows
+    else:
+        return pool
+    here = (F.col("band_rank") == band) & (F.col("source_rank") == source)
+    while rows - missing > max(CAP_CELLS, target // 10) and lo < hi:
+        width = (hi - lo) // CAP_CELLS + 1
+        cell = F.expr(f"(row_id - {lo}L) div {width}L")
+        counts = pool.filter(here & F.col("row_id").between(lo, hi)).groupBy(cell.alias("cell")).count().collect()
+        for number, rows in sorted(counts):
+            if rows >= missing:
+                break
+            missing -= rows
+        lo, hi = lo + number * width, min(hi, lo + (number + 1) * width - 1)
+    earlier = (F.col("band_rank") < band) | ((F.col("band_rank") == band) & (F.col("source_rank") < source))
+    return pool.filter(earlier | (here & (F.col("row_id") <= hi)))
+
+
 def waterfall_fill(deduped: DataFrame, target: int | DataFrame) -> DataFrame:
-    """The first ``target`` rows of a deduplicated pool in ``ORD`` (all rows if fewer).
+    """The first ``target`` rows of a deduplicated pool in ``ORD`` (all rows if fewer), numbered
+    ``position``.
 
     Adding bands one by one until the target is met and keeping the first ``target`` rows
-    selects exactly these rows, because a later band never displaces an earlier row. The cap
-    is a filter on the distributed rank, not a single-task ``limit``. ``target`` may be a
-    number or a one-row DataFrame with a ``target`` column computed by Spark."""
-    ranked = rank_pool(deduped)
+    selects exactly these rows, because a later band never displaces an earlier row. Only rows up
+    to where the cap falls are ranked (:func:`up_to_cap`), and the cap is a filter on that distributed
+    rank, not a single-task ``limit``. ``target`` may be a number or a one-row DataFrame with a
+    ``target`` column."""
     if isinstance(target, DataFrame):
-        t = target.select(F.col("target").cast("long").alias("_target"))
-        return ranked.join(t, F.col("position") <= F.col("_target"), "inner").drop("_target")
-    return ranked.filter(F.col("position") <= F.lit(int(target)))
+        target = target.first()["target"]
+    return rank_pool(up_to_cap(deduped, int(target))).filter(F.col("position") <= F.lit(int(target)))
 
 
 def day_target(callers: DataFrame, per_caller_target: int) -> DataFrame:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # Unique-key values per ranking chunk. A chunk is ranked inside one task, so this bounds
 # the rows a single task sorts (load keys are dense, so a chunk holds about this many rows).
 DEFAULT_CHUNK_WIDTH = 1 << 20
+# Chunk numbers whose sizes one task adds up. With sparse keys a chunk may hold a single row; 64-bit
+# keys still make at most 2^22 chunks for each task, and as many totals of them.
+CHUNKS_TOGETHER = 1 << 22
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -37,8 +40,8 @@ def rank_rows(
 
     ``Window.orderBy`` without a partition moves every row into one task. Instead rows are
     cut into chunks by ``(*partition_cols, *order_cols, floor(unique_col / chunk_width))``;
-    each chunk is ranked in its own task, and a running sum over the small table of chunk
-    sizes gives each chunk its offset. Ranks depend only on the values, never on how the
+    each chunk is ranked in its own task, and running sums over the chunk sizes, first within
+    stretches of chunks and then over the stretches, give each chunk its offset. Ranks depend only on the values, never on how the
     input is partitioned. ``order_cols`` should have few distinct values; ``unique_col``
     must be unique within a partition group.
     """
@@ -52,11 +55,21 @@ def rank_rows(
     # Sizes come from the ranked rows, so both branches share the one shuffle by chunk (Spark
     # reuses the exchange) and the input plan runs once.
     sizes = ranked.groupBy(*chunk_keys).agg(F.max("_local").alias("_size"))
-    before = Window.partitionBy(*partition_cols).orderBy(
-        *[F.col(c).asc_nulls_first() for c in [*order_cols, "_chunk"]]
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)).cast("long"))
-    offsets = offsets.select(*[F.col(c).alias(f"_k_{c}") for c in chunk_keys], "_offset")
+    sizes = sizes.withColumn("_stretch", F.floor(F.col("_chunk") / F.lit(CHUNKS_TOGETHER)))
+    stretch_keys = [*partition_cols, *order_cols, "_stretch"]
+
+    def earlier(keys: Sequence[str], order: Sequence[str]):
+        return Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+
+    totals = sizes.groupBy(*stretch_keys).agg(F.sum("_size").alias("_total")).withColumn(
+        "_before", F.coalesce(F.sum("_total").over(earlier(partition_cols, [*order_cols, "_stretch"])), F.lit(0)))
+    totals = totals.select(*[F.col(c).alias(f"_s_{c}") for c in stretch_keys], "_before")
+    sizes = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier(stretch_keys, ["_chunk"])), F.lit(0)))
+    cond = F.lit(True)
+    for c in stretch_keys:
+        cond = cond & sizes[c].eqNullSafe(totals[f"_s_{c}"])
+    offsets = sizes.join(totals, cond).select(
+        *[F.col(c).alias(f"_k_{c}") for c in chunk_keys], (F.col("_offset") + F.col("_before")).cast("long").alias("_offset"))
 
     cond = F.lit(True)
     for c in chunk_keys:

@@ -87,6 +87,11 @@ def before(as_of: dt.date | str, col: str = "assign_date") -> Column:
     return F.col(col) < F.lit(as_date(as_of))
 
 
+def copies(history: DataFrame) -> Column:
+    """How many equal rows a history row stands for: more than one only in a compacted month."""
+    return F.coalesce(F.col("copies"), F.lit(1)).cast("long") if "copies" in history.columns else F.lit(1).cast("long")
+
+
 def contact_flags(history: DataFrame, as_of: dt.date | str, blacklist: DataFrame | None = None) -> DataFrame:
     """One row per contact key with a relevant outcome before ``as_of`` or in the blacklist, with
     ``unreachable`` (count this month) and boolean ``answered``, ``not_interested``,
@@ -96,12 +101,11 @@ def contact_flags(history: DataFrame, as_of: dt.date | str, blacklist: DataFrame
     later are ignored, so a rerun reads the same history. Only rows whose status or result a rule
     names are read. A compacted row counts as its number of ``copies``."""
     month = this_month(as_of)
-    copies = F.coalesce(F.col("copies"), F.lit(1)) if "copies" in history.columns else F.lit(1)
     relevant = F.col("result").isin(INVALID_NUMBER, NOT_OWNER) | (
         month & (F.col("answer_status").isin(ANSWERED, *UNREACHABLE_STATUSES) | (F.col("result") == F.lit(NOT_INTERESTED))))
     h = history.filter(before(as_of) & relevant).select(
         *KEY,
-        F.when(month & F.col("answer_status").isin(*UNREACHABLE_STATUSES), copies).otherwise(0).alias("_unreach"),
+        F.when(month & F.col("answer_status").isin(*UNREACHABLE_STATUSES), copies(history)).otherwise(0).alias("_unreach"),
         (month & (F.col("answer_status") == F.lit(ANSWERED))).alias("_answered"),
         (month & (F.col("result") == F.lit(NOT_INTERESTED))).alias("_not_interested"),
         (F.col("result") == F.lit(INVALID_NUMBER)).alias("_invalid"),

@@ -85,14 +85,15 @@ AVAILABLE_CALLERS_SQL = f"WITH {CALLERS_SQL} SELECT row_number() OVER (ORDER BY
 
 
 class _Deal:
-    """Inputs of the day's deal: callers, mix and the capped, queued Non-A pool."""
+    """Inputs of the day's deal: callers, mix (by default that of the input tables) and the capped,
+    queued Non-A pool."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, mix: DataFrame | None = None):
         t = Inputs(spark, base_dir)
         folder = run_folder(spark, "deal")
         self.callers = stage(assignment.available_callers(t.roster), f"{folder}/callers")
-        self.mix = assignment.mix_weights(t.source_mix)
-        deduped = pools.dedupe_by_phone(pools.banded_pool(t.accounts, AS_OF))
+        self.mix = assignment.mix_weights(t.source_mix) if mix is None else mix
+        deduped = stage(pools.dedupe_by_phone(pools.banded_pool(t.accounts, AS_OF)), f"{folder}/deduped")
         capped = stage(pools.waterfall_fill(deduped, pools.day_target(self.callers, DEFAULT_PER_CALLER_TARGET)),
                        f"{folder}/capped")
         self.queues = stage(assignment.source_queues(capped, self.mix), f"{folder}/queues")
@@ -209,6 +210,24 @@ def unweighted_top_up(spark: SparkSession, base_dir: str) -> DataFrame:
     return _pass(spark, base_dir, "shared_rows")
 
 
+# Sources and weights of the three-source mix, in mix order.
+THREE_SOURCES = (("pc_th", 0.5), ("mobile_th", 0.25), ("web_th", 0.25))
+
+
+def pass_counts(draws: DataFrame) -> DataFrame:
+    """One row for each caller, pass and queue with rows drawn: ``draw_pass`` is ``quota``, ``top_up`` or ``shared``."""
+    passes = F.array(*[F.struct(F.lit(name).alias("draw_pass"), F.col(column).alias("rows"))
+                       for name, column in (("quota", "quota_rows"), ("top_up", "topup_rows"), ("shared", "shared_rows"))])
+    return draws.select("caller_rank", "caller", "bucket", F.inline(passes)).filter("rows > 0").select(
+        "caller_rank", "caller", "draw_pass", "bucket", "rows")
+
+
+def caller_pass_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows that each caller draws from each queue in each pass under a mix of three sources."""
+    mix = spark.createDataFrame([(i, s, w) for i, (s, w) in enumerate(THREE_SOURCES, 1)], "mix_rank int, source_key string, mix_weight double")
+    return pass_counts(_Deal(spark, base_dir, mix).draws())
+
+
 def attach_callers(spark: SparkSession, base_dir: str) -> DataFrame:
     """PC accounts (ranked by row_id) with the caller of a fixed draw of five rows per
     available caller in roster order; rows beyond the draw get ''."""

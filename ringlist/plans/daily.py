@@ -5,7 +5,8 @@ One function builds the lists; presets give the three wirings in use:
 ``SPLIT``     the stand-alone jobs: no tier split, no suppression, raw-phone deduplication,
               the Non-A cap before anything else;
 ``COMBINED``  the combined run: shared pools, tier split after the cap, monthly history
-              rules (matched on the canonical phone), no blacklist or redemptions;
+              rules (matched on the canonical phone, each list by its own history), no
+              blacklist or redemptions;
 ``DAILY``     the full daily job and the default: canonical phones and sources, one
               deduplication across all bands, tier split and every rule before the cap,
               lifetime top-up as the Tier A amount.
@@ -21,14 +22,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringlist.functions.dates import DEFAULT_ZONE, as_date, day_key, month_title
+from ringlist.functions.dates import DEFAULT_ZONE, as_date, day_key, month_start, month_title
 from ringlist.functions.text import ustrip
 from ringlist.operators import assignment, enrichment, layouts, pools, suppression
 from ringlist.operators.candidates import is_tier_a
+from ringlist.operators.keys import KEY
 from ringlist.operators.ranking import rank_rows
 from ringlist.plans.common import AS_OF, sql_inactive, sql_source_rank, sql_strip
 from ringlist.plans.suppression_jobs import AUDITED_POOL_SQL
-from ringlist.sources import history
+from ringlist.sources import bans, history
 from ringlist.sources.tables import Inputs
 from ringlist.sources.workspace import run_folder, stage
 
@@ -49,6 +51,7 @@ class DailyOptions:
     split_tiers: bool = True            # Tier A accounts stay off the Non-A list
     cap_first: bool = False             # cap the Non-A pool before the tier split and suppression
     history_rules: bool = True
+    own_history: bool = False           # a list's history rules count calls from that list alone
     blacklist: bool = True
     redemptions: bool = True
     lifetime_bans: bool = True          # any-month bans for invalid numbers and wrong owners
@@ -70,18 +73,21 @@ DAILY = DailyOptions()
 SPLIT = DailyOptions(raw_phone_dedupe=True, tier_a_from_hot_only=True, split_tiers=False, cap_first=True,
                      history_rules=False, blacklist=False, redemptions=False, lifetime_bans=False, aliases=False,
                      band_table=False, topup_amount=False, raw_source_column=True, calling_code="=+66")
-COMBINED = dataclasses.replace(SPLIT, split_tiers=True, history_rules=True)
+COMBINED = dataclasses.replace(SPLIT, split_tiers=True, history_rules=True, own_history=True)
+FIXED_BANDS = dataclasses.replace(DAILY, band_table=False)
 
 
 class DailyLists:
-    """Both lists of one day, built lazily from the input tables (``Inputs``) and an
-    optional history table (defaults to the input call log)."""
+    """Both lists of one day, built lazily from the input tables (``Inputs``), an optional
+    history table (defaults to the input call log) and, if a stream keeps them, the usernames that
+    redeemed that day (by default they are looked up in the input redemptions)."""
 
     def __init__(self, inputs: Inputs, options: DailyOptions = DAILY, history_table: DataFrame | None = None,
-                 stage_root: str | None = None):
+                 stage_root: str | None = None, redeemed: DataFrame | None = None):
         self.t = inputs
         self.o = options
         self.history = inputs.call_log if history_table is None else history_table
+        self.redeemed = redeemed
         self.stage_root = stage_root or run_folder(inputs.spark, "daily-stage")
         self._stages = 0
         self._deduped: DataFrame | None = None
@@ -128,16 +134,20 @@ class DailyLists:
             drop_not_owner_as_blacklist=o.history_rules and o.lifetime_bans, drop_redeemed_today=o.redemptions,
             unreachable_min_count=o.unreachable_min_count)
 
-    def flagged(self, pool: DataFrame) -> DataFrame:
-        """The pool with one ``rule_*`` column per suppression rule."""
+    def flagged(self, pool: DataFrame, list_name: str) -> DataFrame:
+        """The pool with one ``rule_*`` column per suppression rule, as they hold for a list."""
         o = self.o
         aliases = self.t.source_aliases if o.aliases else None
         hist = suppression.keyed_history(self.history, aliases)
+        if o.own_history:
+            hist = hist.filter(F.col("list_name") == list_name)
         if not o.history_rules:
             hist = hist.filter(F.lit(False))
         bl = suppression.keyed_blacklist(self.t.blacklist, aliases) if o.blacklist else None
         flags = suppression.contact_flags(hist, o.as_of, bl)
-        red = suppression.redeemed_today(self.t.redemptions, o.as_of, o.zone) if o.redemptions else None
+        red = None
+        if o.redemptions:
+            red = suppression.redeemed_today(self.t.redemptions, o.as_of, o.zone) if self.redeemed is None else self.redeemed.select("username")
         return suppression.rule_columns(pool, flags, red, o.unreachable_min_count)
 
     def suppressed(self, flagged: DataFrame, columns) -> DataFrame:
@@ -148,10 +158,10 @@ class DailyLists:
                 hit = hit | F.col(f"rule_{r}")
         return flagged.filter(~hit).select(*columns)
 
-    def suppress(self, pool: DataFrame) -> DataFrame:
+    def suppress(self, pool: DataFrame, list_name: str) -> DataFrame:
         if not (self.o.history_rules or self.o.blacklist or self.o.redemptions):
             return pool
-        return self.suppressed(self.flagged(pool), pool.columns)
+        return self.suppressed(self.flagged(pool, list_name), pool.columns)
 
     def _source(self):
         return F.col("raw_source") if self.o.raw_source_column else F.col("source_key")
@@ -161,9 +171,11 @@ class DailyLists:
         if o.tier_a_from_hot_only:
             hot = self.banded().filter(F.col("band_rank") == 0)
             pool = pools.first_per_key(hot, [self.key], ["source_rank", "row_id"])
+        elif deduped is None and self._deduped is None:
+            # The earliest band wins a phone, so later bands need not be read for this one.
+            pool = pools.dedupe_by_phone(self.banded().filter(F.col("band_rank") == 0), self.key)
         else:
-            base = self.deduped() if deduped is None else deduped
-            pool = base.filter(F.col("band_rank") == 0)
+            pool = (self.deduped() if deduped is None else deduped).filter(F.col("band_rank") == 0)
         if o.split_tiers:
             pool = pool.filter(is_tier_a("tier"))
         return pool
@@ -171,7 +183,7 @@ class DailyLists:
     def tier_a_rows(self, pool: DataFrame | None = None) -> DataFrame:
         """Accounts of the Tier A list: hot (high tier when tiers are split), suppressed,
         numbered by source priority and load order. A given ``pool`` is suppressed already."""
-        rows = self.suppress(self.tier_a_pool()) if pool is None else pool
+        rows = self.suppress(self.tier_a_pool(), TIER_A) if pool is None else pool
         if self.o.topup_amount:
             rows = enrichment.join_lifetime_topup(rows, self.t.lifetime_topup)
         return rank_rows(rows, ["source_rank"], "row_id", "serial_no")
@@ -185,7 +197,8 @@ class DailyLists:
         return self.tier_a_layout(self.tier_a_rows(pool))
 
     def non_a_pool(self, deduped: DataFrame | None = None) -> DataFrame:
-        """The capped Non-A pool; the cap comes first or last as the options say."""
+        """The capped Non-A pool; the cap comes first or last as the options say. If last, the
+        rows' ``position`` is their place on the list."""
         o = self.o
         base = self.deduped() if deduped is None else deduped
         target = pools.day_target(self.callers(), o.per_caller_target)
@@ -193,9 +206,16 @@ class DailyLists:
             capped = pools.waterfall_fill(base, target).drop("position")
             if o.split_tiers:
                 capped = capped.filter(~is_tier_a("tier"))
-            return self.suppress(capped)
+            return self.suppress(capped, NON_A)
         eligible = base.filter(~is_tier_a("tier")) if o.split_tiers else base
-        return pools.waterfall_fill(self.suppress(eligible), target).drop("position")
+        return pools.waterfall_fill(self.staged(self.suppress(eligible, NON_A), "eligible"), target)
+
+    def listed(self) -> DataFrame:
+        """Accounts on either list, without the deal to callers: ``list_name``, ``row_id`` and contact key."""
+        self.deduped()
+        both = [(TIER_A, self.suppress(self.tier_a_pool(), TIER_A)), (NON_A, self.non_a_pool())]
+        tier_a, non_a = (rows.select(F.lit(name).alias("list_name"), "row_id", *KEY) for name, rows in both)
+        return tier_a.unionByName(non_a)
 
     def non_a_rows(self, pool: DataFrame | None = None) -> DataFrame:
         """Accounts of the Non-A list: the capped pool dealt to callers, numbered in pool order."""
@@ -205,7 +225,7 @@ class DailyLists:
         queues = self.staged(assignment.source_queues(capped, mix), "queues")
         runs = assignment.draw_runs(queues, callers, mix, self.o.per_caller_target)
         dealt = self.staged(assignment.attach_callers(queues, runs, callers), "dealt")
-        return pools.rank_pool(dealt, "serial_no")
+        return dealt.withColumnRenamed("position", "serial_no") if "position" in dealt.columns else pools.rank_pool(dealt, "serial_no")
 
     def non_a_layout(self, rows: DataFrame) -> DataFrame:
         return layouts.non_a_layout(rows, self.o.as_of, calling_code=self.o.calling_code, caller_col="caller",
@@ -244,23 +264,32 @@ def history_rows(tier_a: DataFrame, non_a: DataFrame, as_of: dt.date | str) -> D
     return rows(tier_a, TIER_A, F.lit(None).cast("string"), number).unionByName(rows(non_a, NON_A, F.col("telesale"), full))
 
 
+def calls_before(spark: SparkSession, inputs: Inputs, root: str, as_of: dt.date | str) -> DataFrame:
+    """The calls that a run for ``as_of`` has to know: this month's before that day, and the banning ones of
+    all earlier months from the table of bans at ``{root}/bans``, which is first brought up to date."""
+    past, day = f"{root}/history", as_date(as_of)
+    bans.refresh(spark, past, f"{root}/bans")
+    banned = bans.banning_calls(spark, f"{root}/bans").filter(F.col("assign_date") < F.lit(month_start(day)))
+    days = history.current_days(spark, past, f"list_name=*/month={month_start(day).isoformat()}/assign_date=*")
+    # Before the month's first run there is no history of it; the call log lends its columns.
+    month = history.read_history(spark, past, merge_schema=True, days=list(days.values())) if days else inputs.call_log.filter(F.lit(False))
+    return month.filter(F.col("assign_date") < F.lit(day)).unionByName(banned, allowMissingColumns=True)
+
+
 def run_daily(spark: SparkSession, inputs: Inputs, root: str, options: DailyOptions = DAILY,
-              stop_after: str | None = None) -> DataFrame:
+              stop_after: str | None = None, redeemed: DataFrame | None = None) -> DataFrame:
     """Build both lists, replace today's list folders under ``{root}/lists``, replace
     today's rows of both lists in the history table at ``{root}/history`` and return one
     summary row per list.
 
     The deduplicated, flagged pool is written once to ``{root}/stage`` so both lists read a
     short lineage, and a lost executor recomputes from that table. Every write replaces a
-    whole folder, so a rerun for the same day, after a crash or not, leaves the same state.
-    History before today is read from the history table; today's old rows are ignored."""
+    day, so a rerun for the same day, after a crash or not, leaves the same state. Of history,
+    only this month and days changed since the last run are read; today's old rows are ignored.
+    ``redeemed`` are the day's redeemers, if a stream keeps them."""
     o = options
-    past = f"{root}/history"
-    # Before the first run there is no history; the call log lends its columns.
-    hist = history.read_history(spark, past, merge_schema=True) if history.holds_rows(spark, past) else inputs.call_log.filter(F.lit(False))
-    job = DailyLists(inputs, o, hist.filter(F.col("assign_date") < F.lit(o.as_of)),
-                     stage_root=f"{root}/stage/{o.as_of.isoformat()}")
-    staged = job.staged(job.flagged(pools.dedupe_by_phone(job.banded(), job.key)), "flagged")
+    job = DailyLists(inputs, o, calls_before(spark, inputs, root, o.as_of), f"{root}/stage/{o.as_of.isoformat()}", redeemed)
+    staged = job.staged(job.flagged(pools.dedupe_by_phone(job.banded(), job.key), NON_A), "flagged")
     cols = [c for c in staged.columns if not c.startswith("rule_")]
     rows = job.suppressed(staged, cols)
     if o.audit:
@@ -269,7 +298,7 @@ def run_daily(spark: SparkSession, inputs: Inputs, root: str, options: DailyOpti
 
     tier_a = job.tier_a_list(job.tier_a_pool(rows)) if not o.tier_a_from_hot_only else job.tier_a_list()
     lists = f"{root}/lists"
-    history.replace_day(tier_a, lists, TIER_A, o.as_of)
+    written_a = spark.read.parquet(history.replace_day(tier_a, lists, TIER_A, o.as_of))
     if stop_after == "tier_a":
         raise RuntimeError("run stopped after the Tier A list")
     target = pools.day_target(job.callers(), o.per_caller_target)
@@ -277,12 +306,8 @@ def run_daily(spark: SparkSession, inputs: Inputs, root: str, options: DailyOpti
     pool = pools.waterfall_fill(staged, target).drop("position") if o.cap_first else rows
     if o.split_tiers:
         pool = pool.filter(~is_tier_a("tier"))
-    capped = job.suppressed(pool, cols) if o.cap_first else pools.waterfall_fill(pool, target).drop("position")
-    non_a = job.non_a_list(capped)
-    history.replace_day(non_a, lists, NON_A, o.as_of)
-
-    written_a = spark.read.parquet(history.day_folder(lists, TIER_A, o.as_of))
-    written_n = spark.read.parquet(history.day_folder(lists, NON_A, o.as_of))
+    capped = job.suppressed(pool, cols) if o.cap_first else pools.waterfall_fill(pool, target)
+    written_n = spark.read.parquet(history.replace_day(job.non_a_list(capped), lists, NON_A, o.as_of))
     write_sheet(written_a, root, TIER_A, o.as_of)
     write_sheet(written_n, root, NON_A, o.as_of)
     today = history_rows(written_a, written_n, o.as_of)
@@ -365,7 +390,7 @@ def daily_non_a_list(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_tier_a_list_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Who is on today's Tier A list, in which order and with which top-up, after writing the
     list under its sheet headers."""
-    job = DailyLists(Inputs(spark, base_dir), DAILY)
+    job = DailyLists(Inputs(spark, base_dir), FIXED_BANDS)
     rows = job.staged(job.tier_a_rows(), "tier-a")
     write_sheet(job.tier_a_layout(rows), job.stage_root, TIER_A, AS_OF)
     return rows.select("serial_no", "row_id", F.col("total_topup").alias("amount"))
@@ -385,7 +410,7 @@ WHERE NOT (blacklist OR unreachable OR answered OR not_interested OR redeemed OR
 def daily_non_a_list_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Who is on today's Non-A list, in which order and dealt to which caller, after writing the
     list under its sheet headers."""
-    job = DailyLists(Inputs(spark, base_dir), DAILY)
+    job = DailyLists(Inputs(spark, base_dir), FIXED_BANDS)
     rows = job.staged(job.non_a_rows(), "non-a")
     write_sheet(job.non_a_layout(rows), job.stage_root, NON_A, AS_OF)
     return rows.select("serial_no", "row_id", F.coalesce(ustrip("caller"), F.lit("")).alias("caller"))
@@ -417,13 +442,13 @@ def daily_funnel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts at each stage of the daily job, from candidates to both lists."""
     t = Inputs(spark, base_dir)
     job = DailyLists(t, DAILY)
-    staged = job.staged(job.flagged(pools.dedupe_by_phone(job.banded(), job.key)), "flagged")
+    staged = job.staged(job.flagged(pools.dedupe_by_phone(job.banded(), job.key), NON_A), "flagged")
     cols = [c for c in staged.columns if not c.startswith("rule_")]
     kept = job.suppressed(staged, cols)
     callers = job.callers()
     capped = pools.waterfall_fill(kept.filter(~is_tier_a("tier")), pools.day_target(callers, DAILY.per_caller_target))
     tier_a = job.tier_a_list(job.tier_a_pool(kept))
-    non_a = job.non_a_list(capped.drop("position"))
+    non_a = job.non_a_list(capped)
     stages = [
         ("candidates", t.accounts), ("banded", job.banded()), ("one_per_phone", staged), ("kept_after_suppression", kept),
         ("tier_a_list", tier_a), ("non_a_eligible", kept.filter(~is_tier_a("tier"))), ("non_a_capped", capped),

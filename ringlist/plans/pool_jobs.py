@@ -14,7 +14,7 @@ from ringlist.operators.candidates import DEFAULT_BANDS, UNKNOWN_BAND_RANK, cano
 from ringlist.operators.ranking import first_per_key, rank_rows
 from ringlist.plans.common import AS_OF, sql_band_rank, sql_canonical, sql_digits, sql_inactive, sql_phone_key, sql_source_rank, sql_strip
 from ringlist.sources.tables import Inputs
-from ringlist.sources.workspace import run_folder
+from ringlist.sources.workspace import run_folder, stage
 
 # Standard error of the approximate distinct count; the report promises 5% for every group.
 APPROX_RSD = 0.01
@@ -123,7 +123,7 @@ SELECT row_number() OVER (ORDER BY band_rank, row_id) AS position, row_id, windo
 def waterfall_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     """The Non-A pool: the first callers x 80 deduplicated banded rows in priority order."""
     t = Inputs(spark, base_dir)
-    deduped = pools.dedupe_by_phone(_banded(spark, base_dir))
+    deduped = stage(pools.dedupe_by_phone(_banded(spark, base_dir)), f"{run_folder(spark, 'waterfall')}/deduped")
     target = pools.day_target(available_callers(t.roster), DEFAULT_PER_CALLER_TARGET)
     return pools.waterfall_fill(deduped, target).select("position", "row_id", "band_rank")
 

@@ -12,12 +12,12 @@ from ringlist.sources.workspace import run_folder
 
 
 def redeemed_today_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Today's redeemed usernames kept current from a stream of redemptions."""
+    """Today's redeemed usernames from a stream of redemptions, which is stopped and started again."""
     folder = run_folder(spark, "redeemed-stream")
     for _ in range(2):
         stream = jobs.stream_table(spark, base_dir, "redemptions")
-        jobs.run_redeemed_today(stream, f"{folder}/state", f"{folder}/checkpoint", AS_OF)
-    return jobs.read_redeemed_today(spark, f"{folder}/state")
+        jobs.run_redeemed_days(stream, f"{folder}/days", f"{folder}/checkpoint")
+    return jobs.read_redeemed(spark, f"{folder}/days", AS_OF)
 
 
 REDEEMED_TODAY_STREAM_SQL = """

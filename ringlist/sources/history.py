@@ -2,14 +2,20 @@
 
 History is Parquet partitioned by ``list_name``, ``month`` (first day of the month) and
 ``assign_date``, so "this month, before today, of one list" is a partition-pruned scan.
-Daily lists live in ``{root}/list_name=.../month=.../assign_date=...``; a daily run
-replaces its day's folder whole, which makes reruns idempotent.
+Daily lists live in ``{root}/list_name=.../month=.../assign_date=...``.
+
+A day is replaced whole, which makes reruns idempotent, and never in place: each write goes to a
+new version folder inside the day's folder, and counts once Spark has put its success marker
+there, as the last step. Readers take the newest finished version, so they find the old rows until
+the new ones are complete, and a write that stops half way changes nothing. Versions that are no
+longer current stay for the retention of the storage to clear.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,19 +57,61 @@ def write_history(df: DataFrame, path: str) -> None:
     _partition_writer(with_month(df), "overwrite").parquet(path)
 
 
+class Day(NamedTuple):
+    """Where the current rows of a list's day are, and a stamp that changes whenever they do."""
+
+    path: str
+    stamp: str
+
+
+def _entries(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """Path, time of change and length of what matches a file pattern."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return [(s.getPath().toString(), s.getModificationTime(), s.getLen()) for s in found or ()]
+
+
+def current_days(spark: SparkSession, root: str, day: str = "list_name=*/month=*/assign_date=*") -> dict[str, Day]:
+    """The current folder or files of every day under ``root``, by the day's folder name from
+    ``list_name=`` on. ``day`` narrows the search, for instance to a month."""
+    loose: dict[str, list] = {}
+    versions: dict[str, int] = {}
+    unfinished = set()
+    for path, changed, length in _entries(spark, f"{root}/{day}/*"):
+        folder, _, name = path.rpartition("/")
+        if name.endswith(".parquet"):
+            loose.setdefault(folder, []).append((name, changed, length))
+        elif name.startswith("v"):
+            unfinished.add(folder)
+    for path, changed, _ in _entries(spark, f"{root}/{day}/v*/_SUCCESS"):
+        folder, version, _ = path.rsplit("/", 2)
+        if folder not in versions or version > versions[folder][0]:
+            versions[folder] = (version, changed)
+    days = {}
+    for folder in {*loose, *versions}:
+        name = "/".join(folder.rsplit("/", 3)[1:])
+        if folder in versions:
+            version, changed = versions[folder]
+            days[name] = Day(f"{folder}/{version}", f"{version} {changed}")
+        else:
+            files = sorted(loose[folder])
+            days[name] = Day(f"{folder}/*.parquet" if folder in unfinished else folder, f"{files[-1][0]} {max(f[1] for f in files)} {sum(f[2] for f in files)}")
+    return days
+
+
 def holds_rows(spark: SparkSession, path: str) -> bool:
-    """True when the history table at ``path`` has any file; not so before the first run."""
-    jvm = spark.sparkContext._jvm
-    files = jvm.org.apache.hadoop.fs.Path(f"{path}/list_name=*/month=*/assign_date=*/*.parquet")
-    found = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(files)
-    return found is not None and len(found) > 0
-
-
-def read_history(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
-    """Read a history table written by :func:`write_history` with typed partition columns.
-    ``merge_schema`` reads every file footer; it is needed only after a month was compacted
-    (compacted files carry a ``copies`` column)."""
-    df = spark.read.option("basePath", path).option("mergeSchema", merge_schema).parquet(path)
+    """True when the history table at ``path`` has any day; not so before the first run."""
+    return bool(current_days(spark, path))
+
+
+def read_history(spark: SparkSession, path: str, merge_schema: bool = False, month: dt.date | str | None = None,
+                 days: Sequence[Day] | None = None) -> DataFrame:
+    """The current rows of a history table or of lists, with typed partition columns, of all
+    days, one ``month``, or given ``days``. ``merge_schema`` reads every file footer; it is needed
+    only after a month was compacted (compacted files carry a ``copies`` column)."""
+    if days is None:
+        days = list(current_days(spark, path, f"list_name=*/month={month_start(month).isoformat() if month else '*'}/assign_date=*").values())
+    df = spark.read.option("basePath", path).option("mergeSchema", merge_schema).parquet(*sorted(d.path for d in days))
     return (df.withColumn("list_name", F.col("list_name").cast("string"))
             .withColumn("month", F.col("month").cast("date"))
             .withColumn("assign_date", F.col("assign_date").cast("date")))
@@ -96,11 +144,14 @@ def day_folder(root: str, list_name: str, day: dt.date | str) -> str:
 
 def replace_day(rows: DataFrame, root: str, list_name: str, day: dt.date | str,
                 drop: Sequence[str] = HISTORY_PARTITIONS) -> str:
-    """Replace one list's folder for one day with ``rows`` (partition columns dropped). An
-    empty batch leaves the day empty rather than keeping older rows. Returns the folder."""
+    """Replace the rows of one list's day with ``rows`` (partition columns dropped) in a new
+    version. An empty batch leaves the day empty rather than keeping older rows. Returns the
+    version's folder."""
     folder = day_folder(root, list_name, day)
-    rows.drop(*[c for c in drop if c in rows.columns]).write.mode("overwrite").parquet(folder)
-    return folder
+    last = max((int(path.rpartition("/v")[2]) for path, _, _ in _entries(rows.sparkSession, f"{folder}/v*")), default=0)
+    version = f"{folder}/v{last + 1:06d}"
+    rows.drop(*[c for c in drop if c in rows.columns]).write.parquet(version)
+    return version
 
 
 def compact_month(spark: SparkSession, path: str, month: dt.date | str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Input tables of the daily jobs.
 INPUT_TABLES = ("accounts", "call_log", "blacklist", "redemptions", "lifetime_topup",
-                "roster", "source_mix", "bands", "source_aliases")
+                "roster", "source_mix", "bands", "source_aliases", "written_lists")
 
 
 def table_path(base_dir: str, name: str) -> str:

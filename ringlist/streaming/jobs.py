@@ -4,8 +4,9 @@ Both jobs read their table as a file stream and survive restarts: the file sourc
 which files were read and every sink write is keyed by the micro-batch id, so a replayed
 batch overwrites its own output instead of adding to it.
 
-* ``redeemed_today``: a streaming aggregate of today's redemptions per username (state
-  bounded by one day's redeemers), written whole each batch (complete mode).
+* ``redemptions``: per micro-batch, each username's redemptions of each local day, written under
+  the batch id and the day. A day's set is the sum of its partials, so the job runs on from day
+  to day, keeps no state of its own, and past days are never read again.
 * ``outcome_counts``: per micro-batch, partial outcome counts per contact key and month,
   written under the batch id; the current state is their sum. No state store grows with
   the number of contacts, and late outcomes simply add to their month. Folding sums the
@@ -16,10 +17,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringlist.functions.dates import DEFAULT_ZONE, local_day_bounds
+from ringlist.functions.dates import DEFAULT_ZONE, as_date, local_date
 from ringlist.functions.statuses import (
     ANSWERED,
     LIFETIME_BAN_RESULTS,
@@ -27,7 +28,7 @@ from ringlist.functions.statuses import (
     UNREACHABLE_STATUSES,
 )
 from ringlist.operators.keys import KEY
-from ringlist.operators.suppression import keyed_history
+from ringlist.operators.suppression import copies, keyed_history
 from ringlist.sources.tables import table_path
 from ringlist.sources.workspace import finished_subfolders, is_dir
 
@@ -46,36 +47,48 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch:
     return reader.option("pathGlobFilter", leaf).parquet(parent)
 
 
-def run_redeemed_today(stream: DataFrame, output: str, checkpoint: str, as_of: dt.date | str,
-                       zone: str = DEFAULT_ZONE) -> None:
-    """Process every available redemption and keep ``output`` equal to today's redeemed set:
-    ``username``, ``first_at`` (earliest redemption today), ``redemptions`` (rows today).
-    No watermark: rows arriving out of time order count like any other."""
-    start, end = local_day_bounds(as_of, zone)
-    today = stream.filter((F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end)))
-    agg = today.filter(F.col("username").isNotNull()).groupBy("username").agg(
-        F.min("created_at").alias("first_at"), F.count(F.lit(1)).alias("redemptions"))
+REDEEMED_SCHEMA = "username string, first_at timestamp, redemptions long, day date, batch_id long"
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
 
-    q = (agg.writeStream.outputMode("complete").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def run_redeemed_days(stream: DataFrame, output: str, checkpoint: str, zone: str = DEFAULT_ZONE) -> None:
+    """Process every available redemption, writing each micro-batch's redemptions per local day and
+    username to ``{output}/day=D/batch_id=N`` (replaced if the batch is replayed). Rows arriving
+    out of time order count like any other."""
+    day = local_date("created_at", stream.schema["created_at"].dataType, zone)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.filter(F.col("username").isNotNull() & F.col("created_at").isNotNull()).groupBy("username", day.alias("day")).agg(
+            F.min("created_at").alias("first_at"), F.count(F.lit(1)).alias("redemptions"))
+        (sums.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch_id").parquet(output))
+
+    q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def read_redeemed_today(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("username", "first_at", F.col("redemptions").cast("long"))
+def read_redeemed(spark: SparkSession, output: str, as_of: dt.date | str) -> DataFrame:
+    """The usernames that redeemed on the local day ``as_of``: ``username``, ``first_at`` (their first
+    redemption that day) and ``redemptions``. Only that day's partials are read."""
+    if not is_dir(spark, output):
+        return spark.createDataFrame([], REDEEMED_SCHEMA).drop("day", "batch_id")
+    parts = spark.read.schema(REDEEMED_SCHEMA).parquet(output).filter(F.col("day") == F.lit(as_date(as_of)))
+    return parts.groupBy("username").agg(F.min("first_at").alias("first_at"), F.sum("redemptions").alias("redemptions"))
 
 
 def outcome_partials(rows: DataFrame, aliases: DataFrame | None) -> DataFrame:
-    """Outcome counts per contact key and month over a batch of history rows."""
+    """Outcome counts per contact key and month over a batch of history rows; a compacted row counts
+    as its number of copies."""
     keyed = keyed_history(rows, aliases).withColumn("month", F.trunc("assign_date", "month"))
+
+    def counted(outcome: Column) -> Column:
+        return F.sum(F.when(outcome, copies(rows)).otherwise(0))
+
     return keyed.groupBy(*KEY, "month").agg(
-        F.count_if(F.col("answer_status").isin(*UNREACHABLE_STATUSES)).alias("unreachable"),
-        F.count_if(F.col("answer_status") == F.lit(ANSWERED)).alias("answered"),
-        F.count_if(F.col("result") == F.lit(NOT_INTERESTED)).alias("not_interested"),
-        F.count_if(F.col("result").isin(*LIFETIME_BAN_RESULTS)).alias("banned"),
+        counted(F.col("answer_status").isin(*UNREACHABLE_STATUSES)).alias("unreachable"),
+        counted(F.col("answer_status") == F.lit(ANSWERED)).alias("answered"),
+        counted(F.col("result") == F.lit(NOT_INTERESTED)).alias("not_interested"),
+        counted(F.col("result").isin(*LIFETIME_BAN_RESULTS)).alias("banned"),
     )
 
 

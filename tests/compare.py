@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("accounts", "call_log", "blacklist", "redemptions", "lifetime_topup", "roster",
-          "source_mix", "bands", "source_aliases")
+          "source_mix", "bands", "source_aliases", "written_lists")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -9,8 +9,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ringlist.sources import history
+from ringlist.functions.statuses import INVALID_NUMBER, NOT_OWNER
+from ringlist.operators import enrichment, suppression
+from ringlist.sources import bans, history
+from ringlist.sources.tables import Inputs
 from ringlist.sources.tabular import read_tabular, write_tabular
+from ringlist.streaming import jobs
 
 SCHEMA = "list_name string, assign_date date, username string"
 
@@ -124,3 +128,53 @@ def test_tabular_missing_or_headerless_is_empty(spark):
         fh.write("\n")
     got = read_tabular(spark, blank)
     assert got.columns == [] and got.count() == 0
+
+
+def test_stopped_write_leaves_the_old_day(spark, start, tmp_path):
+    root = str(tmp_path / "lists")
+    history.replace_day(start.filter("username = 'b'"), root, "Non A", d(30))
+    # A write that was stopped: some of its files are there, its success marker is not.
+    half = history.replace_day(start.filter("username = 'c'"), root, "Non A", d(30))
+    os.remove(f"{half}/_SUCCESS")
+    assert rows_of(history.read_history(spark, root)) == [(30, "b")]
+    history.replace_day(start.filter("username = 'a'"), root, "Non A", d(30))
+    assert rows_of(history.read_history(spark, root)) == [(30, "a")]
+    # Over a day that was written as loose files, too.
+    history.write_history(start, str(tmp_path / "history"))
+    half = history.replace_day(start.filter("username = 'c'"), str(tmp_path / "history"), "Non A", d(30))
+    os.remove(f"{half}/_SUCCESS")
+    assert rows_of(history.read_history(spark, str(tmp_path / "history"))) == [(29, "a"), (30, "b"), (30, "c")]
+
+
+def test_bans_read_only_changed_days(spark, tmp_path):
+    root, path = str(tmp_path / "history"), str(tmp_path / "bans")
+    schema = "list_name string, assign_date date, username string, phone string, source string, result string"
+    # Made-up calls: a and b are banned, c only answered.
+    rows = [("Non A", d(1), "a", "081", "pc_th", INVALID_NUMBER), ("Non A", d(2), "c", "083", "pc_th", None), ("Tier A", d(2), "b", "082", "pc_th", NOT_OWNER)]
+
+    def banned():
+        return sorted(r.username for r in bans.banning_calls(spark, path).collect())
+
+    assert bans.refresh(spark, root, path) == 0 and banned() == []
+    history.write_history(spark.createDataFrame(rows, schema), root)
+    assert bans.refresh(spark, root, path) == 3 and banned() == ["a", "b"]
+    assert bans.refresh(spark, root, path) == 0
+    # An outcome entered late bans c; a corrected one frees a.
+    history.write_upsert(spark.createDataFrame([("Non A", d(2), "c", "083", "pc_th", NOT_OWNER)], schema), root)
+    assert bans.refresh(spark, root, path) == 1 and banned() == ["a", "b", "c"]
+    history.replace_day(spark.createDataFrame([("Non A", d(1), "a", "081", "pc_th", None)], schema), root, "Non A", d(1))
+    assert bans.refresh(spark, root, path) == 1 and banned() == ["b", "c"]
+
+
+def test_compacted_month_gives_the_same_summaries(spark, small_dir, tmp_path):
+    t = Inputs(spark, small_dir)
+    repeated = t.call_log.unionByName(t.call_log.filter("assign_date >= '2026-02-20'"))
+    history.write_history(repeated, str(tmp_path / "h"))
+    history.compact_month(spark, str(tmp_path / "h"), dt.date(2026, 2, 1))
+    compacted = history.read_history(spark, str(tmp_path / "h"), merge_schema=True)
+    columns = ["phone_key", "username", "source_key", "times_listed", "answered_rows", "last_assign_date"]
+    summaries = [enrichment.history_summary(suppression.keyed_history(h, t.source_aliases), dt.date(2026, 2, 27)).select(*columns)
+                 for h in (repeated, compacted)]
+    assert summaries[0].exceptAll(summaries[1]).count() == summaries[1].exceptAll(summaries[0]).count() == 0
+    partials = [jobs.outcome_partials(h, t.source_aliases) for h in (repeated, compacted)]
+    assert partials[0].exceptAll(partials[1]).count() == partials[1].exceptAll(partials[0]).count() == 0

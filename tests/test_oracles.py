@@ -12,7 +12,7 @@ import pytest
 from tests.compare import assert_same, duck
 
 PLAN_MODULES = ("column_jobs", "pool_jobs", "suppression_jobs", "assignment_jobs", "layout_jobs",
-                "history_jobs", "check_jobs", "report_jobs", "stream_jobs", "daily")
+                "history_jobs", "check_jobs", "report_jobs", "stream_jobs", "daily", "listing_jobs")
 
 
 def checked_queries():

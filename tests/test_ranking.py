@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ringlist.operators import pools
+from ringlist.operators import pools, ranking
 from ringlist.operators.ranking import first_per_key, rank_rows
 
 
@@ -67,3 +67,25 @@ def test_band_fill_counts_case(spark):
     for target, counts in ((2, [3]), (4, [3, 4]), (10, [3, 4, 5])):
         got = pools.band_fill_counts(pool, bands, target).orderBy("band_rank")
         assert [r.cumulative_phones for r in got.collect()] == counts
+
+
+def test_sparse_ids_are_ranked_in_stretches(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "CHUNKS_TOGETHER", 1 << 40)
+    rnd = random.Random(8)
+    df = spark.createDataFrame([(rnd.randrange(-(1 << 63), 1 << 63), i % 3) for i in range(400)], "row_id long, band int")
+    want = df.withColumn("want", F.row_number().over(Window.orderBy("band", "row_id")))
+    got = rank_rows(df, ["band"], "row_id", "position")
+    assert got.join(want, ["row_id", "band"]).filter("position = want").count() == 400
+
+
+def test_cap_ranks_few_rows_beyond_it(spark, monkeypatch):
+    monkeypatch.setattr(pools, "CAP_CELLS", 8)
+    rnd = random.Random(4)
+    ids = [rnd.randrange(1 << 40) for _ in range(900)] + list(range(900))  # crowded at one end
+    rows = [(i, n % 3, n % 2) for n, i in enumerate(sorted(set(ids)))]
+    pool = spark.createDataFrame(rows, "row_id long, band_rank int, source_rank int").cache()
+    order = sorted(rows, key=lambda r: (r[1], r[2], r[0]))
+    for target in (0, 1, 37, 300, 301, 950, len(rows), 10_000):
+        got = pools.waterfall_fill(pool, target).orderBy("position").collect()
+        assert [tuple(r)[:3] for r in got] == order[:target]
+        assert pools.up_to_cap(pool, target).count() <= target + max(8, target // 10) + 1

@@ -6,6 +6,11 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from ringlist.operators.suppression import redeemed_today
+from ringlist.plans import daily
+from ringlist.sources.tables import Inputs
 from ringlist.streaming import jobs
 
 SCHEMA = ("phone_key string, username string, source_key string, month date, "
@@ -56,3 +61,22 @@ def test_unfinished_fold_is_ignored(spark):
     assert counts(jobs.read_outcome_counts(spark, partials, folds)) == [("81", "u", "pc_th", JAN, 4, 0, 0, 0)]
     assert jobs.fold_outcome_counts(spark, partials, folds) == 1
     assert counts(jobs.read_outcome_counts(spark, partials, folds)) == [("81", "u", "pc_th", JAN, 4, 0, 0, 0)]
+
+
+def test_restarted_stream_takes_new_files_once(spark, small_dir, tmp_path):
+    table, state = str(tmp_path / "tables/redemptions.parquet"), str(tmp_path / "state")
+    given = spark.read.parquet(f"{small_dir}/redemptions.parquet")
+    day = dt.date(2026, 2, 27)
+    assert jobs.read_redeemed(spark, state, day).count() == 0
+    for part in (given.filter("redemption_id % 3 = 0"), given.filter("redemption_id % 3 > 0")):
+        part.write.mode("append").parquet(table)
+        for _ in range(2):
+            jobs.run_redeemed_days(jobs.stream_table(spark, str(tmp_path / "tables"), "redemptions"), state, str(tmp_path / "checkpoint"))
+    got = jobs.read_redeemed(spark, state, day)
+    assert got.agg(F.sum("redemptions")).first()[0] == given.filter(
+        "username IS NOT NULL AND created_at >= '2026-02-26T17:00:00Z' AND created_at < '2026-02-27T17:00:00Z'").count()
+    assert {r.username for r in got.collect()} == {r.username for r in redeemed_today(given, day).collect()}
+    # The daily lists are the same, whether the stream keeps the redeemers or they are looked up.
+    inputs = Inputs(spark, small_dir)
+    kept, looked_up = (daily.DailyLists(inputs, redeemed=r).listed() for r in (got, None))
+    assert kept.exceptAll(looked_up).count() == looked_up.exceptAll(kept).count() == 0
