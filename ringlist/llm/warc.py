@@ -49,6 +49,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: dt.d
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"),
                          html.alias("html"), sha1_base32(html.cast("binary")).alias("digest"))
     holders = pages.groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("copies")).filter("copies > 1").select("digest", "holder")
+    holders = stage(holders, f"{run_folder(pages.sparkSession, 'warc-holders')}/holders")  # its size tells Spark not to shuffle the pages
     rows = pages.join(holders, "digest", "left")
     revisit = F.coalesce(F.col("page_id") < F.col("holder"), F.lit(False)) & (F.octet_length("html") >= least_bytes)
     block = F.concat(F.lit(HTTP), F.when(revisit, "").otherwise(F.col("html")))
@@ -95,11 +96,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     What no record on the chain covers, such as a record cut short and all after it, is left
     out. Empty archives give no rows."""
     folder = run_folder(spark, "warc-index")
-    # Files are split alike whenever the same files are read in a session, so a part's split
-    # and place name it in every scan.
+    # How files are split depends on the cores there are, which may change between scans. So the parts are
+    # stored once, and a part's split and place name it from then on.
     raw = (spark.read.option("lineSep", MAGIC).text(path)
            .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
                    F.monotonically_increasing_id().alias("place")))
+    raw.write.option("compression", "zstd").parquet(f"{folder}/parts")
+    raw = spark.read.parquet(f"{folder}/parts")
     head = F.substring_index("value", END, 1)
     sizes = raw.select("file", "split", "place", (F.octet_length("value") + len(MAGIC)).cast("long").alias("size"),
                        (F.octet_length(head) + _header("Content-Length", head).try_cast("long")).alias("declared"))
