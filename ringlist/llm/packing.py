@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -19,6 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ringlist.sources.tables import read_table
 from ringlist.sources.workspace import run_folder, stage
@@ -31,6 +33,9 @@ ADDED = {"<|endoftext|>": 50256}  # tokens of the vocabulary beside its ranks, o
 # How this vocabulary splits texts before it joins bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space too long for the pattern's engine. Such texts go through the same vocabulary in the other
+# library's form, which takes longer; it lies beside the ranks.
+LONG_BLANK = re.compile(r"\s{100000}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -65,10 +70,16 @@ def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np
 def _pieces(ranks: str, length: int) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(ranks), special_tokens=ADDED)
+        slower = None
         for batch in batches:
             pieces = []
             for doc, text, key in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END], "<u4")
+                if LONG_BLANK.search(text or ""):
+                    slower = slower or Tokenizer.from_file(os.path.splitext(ranks)[0] + ".json")
+                    ids = slower.encode(text, add_special_tokens=False).ids
+                else:
+                    ids = encoding.encode(text or "", allowed_special="all")
+                ids = np.array([*ids, END], "<u4")
                 pieces += [(doc, key, at, len(part := ids[at : at + length]), zlib.crc32(part), len(ids)) for at in range(0, len(ids), length)]
             if pieces:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pieces)], names=["doc_id", "key", "start", "length", "ids_crc32", "doc_tokens"])
@@ -89,7 +100,8 @@ def packed_sequences(docs: DataFrame, ranks: str, length: int = SEQUENCE) -> Dat
     the document before it), length, ids_crc32 (of its ids as little-endian 32-bit numbers),
     doc_tokens, sequence_id and offset (in that sequence).
 
-    ``ranks`` is the path of a file of byte-pair ranks that every executor can open. Each document
+    ``ranks`` is the path of a file of byte-pair ranks that every executor can open, with the same
+    vocabulary as a ``.json`` tokenizer file beside it. Each document
     ends with token 0. A null or empty text is that token alone; rows without doc_id and
     repeated rows are packed like any other. Other columns are ignored."""
     folder = run_folder(docs.sparkSession, "packing")
