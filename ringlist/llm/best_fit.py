@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,6 +31,7 @@ GROUP_TOKENS = 1 << 23   # of a group, on average
 ROUNDS = 12              # of exchange, at most
 TOKENIZER = "word_bpe_49k.json"
 RUN_BYTES = 1 << 24      # of text tokenized at a time; a longer document is a run of its own
+WORDS = 1 << 12          # distinct words in the tokenizer's hands at a time
 FUNCTIONS = 64           # rounding functions that a bound tries
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -42,9 +44,12 @@ def word_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndar
     tokenized once for all its places."""
     words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
     coded = words.values.dictionary_encode()
-    known = [e.ids for e in tokenizer.encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    ids = np.fromiter((i for word in known for i in word), "<u4")
-    ends = np.cumsum([0, *map(len, known)])
+    ids, sizes = array("I"), array("I", [0])
+    for first in range(0, len(coded.dictionary), WORDS):
+        for word in tokenizer.encode_batch(coded.dictionary.slice(first, WORDS).to_pylist(), add_special_tokens=False):
+            ids.extend(word.ids)
+            sizes.append(len(word.ids))
+    ids, ends = np.frombuffer(ids, np.uint32) if ids else np.zeros(0, np.uint32), np.cumsum(sizes, dtype=np.int64)
     at = coded.indices.to_numpy()
     counts = ends[at + 1] - ends[at]
     before = np.concatenate([[0], np.cumsum(counts)])
