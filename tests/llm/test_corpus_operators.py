@@ -143,6 +143,18 @@ def test_packing_keeps_every_token(docs, nothing):
     assert packing.packed_sequences(nothing, os.path.join(folder, packing.RANKS)).count() == 0
 
 
+def test_packing_takes_long_white_space(spark):
+    # Made-up texts of little but white space.
+    folder = os.environ["TOKENIZER_DIR"]
+    texts = {1: "a" + " " * 1_200_000 + "b", 2: "\n" * 2_000_000, 3: "x \t" * 10}
+    pieces = packing.packed_sequences(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), os.path.join(folder, packing.RANKS)).collect()
+    reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for doc, text in texts.items():
+        ids = np.array([*reference.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        own = sorted((r for r in pieces if r.doc_id == doc), key=lambda r: r.start)
+        assert [r.ids_crc32 for r in own] == [zlib.crc32(ids[r.start : r.start + r.length]) for r in own] and sum(r.length for r in own) == len(ids)
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     lengths = np.random.default_rng(2).integers(1, 101, 500)
     bins, free = packing.first_fit_decreasing(lengths, 100)[0], []
@@ -173,6 +185,23 @@ def test_archives_give_back_what_was_written(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_archives_are_read_alike_when_cores_come_and_go(spark, tmp_path):
+    # Made-up payloads that hold the magic of a record.
+    rows = [(i, "u", f"{i} WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n" * (i % 40)) for i in range(300)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), str(tmp_path / "some"))
+    settings = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = warc.read_archives(spark, str(tmp_path / "some"))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")  # files are split otherwise from now on
+        assert sorted((r.page_id, r.payload_bytes) for r in found.collect()) == [(i, len(h)) for i, _, h in rows]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_statistics_match_brute_force(docs, nothing):
     for r in outliers.judged_documents(docs).collect():
         text = next(x[1] for x in ROWS if x[0] == r.doc_id) or ""
