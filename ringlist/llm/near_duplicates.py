@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ NEAREST = 2           # neighbours on each side in a sorted order
 HUBS = 8              # hubs of a crowded region
 COUNTED = 20_000      # documents that tell which shingles are common
 COMMON = 1_000_000    # most common shingles that are put last; all others count as equally rare
+TOGETHER = 1 << 20    # links that one task joins to components, on average
 SLOTS = 1 << 25       # bits of the map of documents whose texts are compared
 LEAST_ESTIMATE = 0.58  # agreement of signatures; 0.75 falls below it once in 100,000 pairs
 
@@ -286,10 +288,30 @@ def links(pairs: DataFrame, held: DataFrame, folder: str) -> DataFrame:
     return first.union(confirmed(stage(rest, f"{folder}/rest"), held))
 
 
+def _joined(key: tuple, links: pd.DataFrame) -> pd.DataFrame:
+    """Each node of some links, and the smallest node that it reaches through them."""
+    nodes, at = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
+    a, b = at[: len(links)], at[len(links) :]
+    label = np.arange(len(nodes))
+    while (label[a] != label[b]).any():
+        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+        while (label != label[label]).any():
+            label = label[label]
+    return pd.DataFrame({"a": nodes, "b": nodes[label]})
+
+
 def components(links: DataFrame, folder: str) -> DataFrame:
     """(node, component) of an undirected graph of links (a, b): the smallest node reachable.
-    Labels spread along links and then jump to their label's label, so the rounds grow with
-    the logarithm of a long chain. Each round is a written table."""
+
+    Links are first joined in groups of bounded size, which replaces each group by a link from every
+    node to its smallest. With one group that is the answer. Otherwise labels spread along the
+    groups' links and then jump to their label's label, so the rounds grow with the logarithm of a
+    long chain. Each round is a written table."""
+    links = stage(links.select("a", "b"), f"{folder}/given")
+    groups = 1 + links.count() // TOGETHER
+    links = stage(links.groupBy(F.pmod(F.xxhash64("a"), F.lit(groups)).alias("group")).applyInPandas(_joined, "a long, b long"), f"{folder}/joined")
+    if groups == 1:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     both = stage(links.select("a", "b").union(links.select("b", "a")).distinct(), f"{folder}/links")
     labels = stage(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("label")), f"{folder}/labels-0")
     turn, moved = 0, 1
@@ -322,7 +344,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     pairs = stage(pairs, f"{folder}/pairs")
 
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    held = stage(mostly_among(docs, asked).join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), f"{folder}/texts")
+    # Not a semi-join: Spark may move that below the bit map, and would then shuffle all texts.
+    held = stage(mostly_among(docs, asked).join(asked, "doc_id").dropDuplicates(["doc_id"]), f"{folder}/texts")
     linked = stage(links(pairs, held, folder), f"{folder}/linked")
     found = components(linked, f"{folder}/second")
     more = stage(remaining_pairs(docs, classes, members, found, folder), f"{folder}/more-links")
