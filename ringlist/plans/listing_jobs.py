@@ -1,5 +1,5 @@
 """Checks of today's lists: that nobody with a final outcome is called again, why each account is on
-a list or not, and who on them isn't lapsed."""
+a list or not, who on them isn't lapsed, and who would be called twice."""
 
 from __future__ import annotations
 
@@ -15,7 +15,8 @@ from ringlist.functions.statuses import ANSWERED, INVALID_NUMBER, NOT_INTERESTED
 from ringlist.functions.text import is_blank
 from ringlist.operators import pools, suppression
 from ringlist.operators.candidates import is_tier_a, with_inactive_days
-from ringlist.operators.keys import KEY, join_on_key
+from ringlist.operators.graphs import components
+from ringlist.operators.keys import KEY, join_on_key, with_contact_key
 from ringlist.plans.common import AS_OF, AS_OF_SQL, MONTH_START_SQL, sql_canonical, sql_inactive, sql_phone_key, sql_source_rank, sql_strip
 from ringlist.plans.daily import FIXED_BANDS, NON_A, TIER_A, DailyLists
 from ringlist.plans.pool_jobs import CALLERS_SQL
@@ -27,6 +28,8 @@ from ringlist.sources.workspace import run_folder, stage
 FINAL_RESULTS = (NOT_INTERESTED, INVALID_NUMBER, NOT_OWNER)
 # Days without activity that make a player lapsed.
 LAPSED_DAYS = 3
+# A phone number of more players than this is a placeholder and says nothing about who they are.
+MOST_PLAYERS = 10
 # Last day of the Hot band, beyond which high-value accounts are on no list.
 HOT_DAYS = 7
 
@@ -188,3 +191,34 @@ SELECT l.row_id, max(day) AS last_active, coalesce(bool_or(recent AND p.row_id =
        coalesce(bool_or(recent AND p.row_id <> l.row_id), false) AS other_row, bool_or(recent AND p.row_id IS NULL) AS redeemed
 FROM l JOIN past p ON p.username = l.username GROUP BY l.row_id HAVING bool_or(recent)
 """
+
+
+def repeat_contacts(listed: DataFrame, accounts: DataFrame, declined: DataFrame, folder: str, most_players: int = MOST_PLAYERS) -> DataFrame:
+    """Listed rows whose person is on the lists again or has declined, through any account: the group's
+    smallest row_id, its listed rows and its declined rows.
+
+    Accounts belong to one person if their usernames are equal or they share a phone number that at most
+    ``most_players`` players hold, over any number of steps. A player counts as one node, named by the
+    smallest row_id, and each number links its players to the first of them. ``accounts`` carry the contact
+    key; ``declined`` are the keys of those who refused."""
+    players = stage(accounts.groupBy("username").agg(F.min("row_id").alias("player")), f"{folder}/players")
+    held = stage(accounts.filter("phone_key <> ''").select("username", "phone_key").distinct().join(players, "username").select("phone_key", "player"), f"{folder}/held")
+    numbers = held.groupBy("phone_key").agg(F.count("*").alias("players"), F.min("player").alias("first")).filter(F.col("players").between(2, most_players))
+    links = held.join(numbers, "phone_key").filter("player <> first").select(F.col("player").alias("a"), F.col("first").alias("b"))
+    groups = players.join(components(links, f"{folder}/people"), F.col("player") == F.col("node"), "left").select(
+        "username", F.coalesce("component", "player").alias("group_id"))
+    refused = join_on_key(accounts, declined.select(*KEY).distinct(), "left_semi").groupBy("username").agg(F.count("*").alias("declined_rows"))
+    counts = listed.groupBy("username").agg(F.count("*").alias("listed_rows")).join(refused, "username", "full").join(groups, "username")
+    people = counts.groupBy("group_id").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("listed_rows", "declined_rows")])
+    return (listed.select("row_id", "username").join(groups, "username").join(people.filter("listed_rows > 1 OR declined_rows > 0"), "group_id")
+            .select("row_id", "group_id", "listed_rows", "declined_rows"))
+
+
+def repeat_contact_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People whom today's lists would call twice, or again after a refusal."""
+    job = DailyLists(Inputs(spark, base_dir), FIXED_BANDS)
+    listed = job.staged(job.listed(), "listed")
+    calls = suppression.keyed_history(job.t.call_log, job.t.source_aliases)
+    declined = calls.filter(suppression.this_month(AS_OF) & (F.col("result") == NOT_INTERESTED))
+    accounts = with_contact_key(job.t.accounts, job.t.source_aliases, "source_key").select("row_id", *KEY)
+    return repeat_contacts(listed, accounts, declined, job.stage_root)

@@ -82,3 +82,35 @@ def test_three_source_passes_equal_a_deal_step_by_step(spark, mid_dir):
         want.add((rank, "shared", "shared", d.shared))
     assert {(r.caller_rank, r.draw_pass, r.bucket, r.rows) for r in rows} == {w for w in want if w[3]}
     assert {r.draw_pass for r in rows} >= {"quota", "top_up"}
+
+
+def test_people_are_found_through_any_of_their_accounts(spark, mid_dir):
+    t = Inputs(spark, mid_dir)
+    accounts = suppression.keyed_history(t.accounts.withColumn("source", F.col("source_key")), t.source_aliases).select("row_id", *KEY).collect()
+    listed = {r.row_id for r in daily.DailyLists(t, daily.FIXED_BANDS).listed().collect()}
+    calls = suppression.keyed_history(t.call_log, t.source_aliases)
+    refused = {tuple(r) for r in calls.filter(suppression.this_month(DAY) & (F.col("result") == NOT_INTERESTED)).select(*KEY).collect()}
+    # By hand: follow usernames and numbers until nothing is added.
+    by_name, by_phone = {}, {}
+    for a in accounts:
+        by_name.setdefault(a.username, []).append(a)
+        if a.phone_key:
+            by_phone.setdefault(a.phone_key, []).append(a)
+    by_phone = {k: v for k, v in by_phone.items() if len({a.username for a in v}) <= listing_jobs.MOST_PLAYERS}
+    seen, want = set(), set()
+    for a in sorted(accounts, key=lambda a: a.row_id):
+        if a.row_id in seen:
+            continue
+        group, open_ = {a.row_id: a}, [a]
+        while open_:
+            x = open_.pop()
+            for y in by_name[x.username] + by_phone.get(x.phone_key, []):
+                if y.row_id not in group:
+                    group[y.row_id] = y
+                    open_.append(y)
+        seen |= set(group)
+        on, no = listed & set(group), sum(tuple(x[k] for k in KEY) in refused for x in group.values())
+        if len(on) > 1 or no:
+            want |= {(r, a.row_id, len(on), no) for r in on}
+    got = {tuple(r) for r in listing_jobs.repeat_contact_check(spark, mid_dir).collect()}
+    assert got == want and want
