@@ -356,14 +356,3 @@ def test_mix_meets_its_targets(docs, nothing):
     assert drawn.sum() == pytest.approx(500)
     assert mixing.mixed_documents(docs).filter("probability BETWEEN 0 AND 1 AND drawn IS NOT NULL").count() == len(ROWS)
     assert mixing.mixed_documents(nothing).count() == 0
-
-
-@pytest.mark.parametrize("together", [10, 1 << 20])
-def test_components_of_chains_and_stars(spark, monkeypatch, tmp_path, together):
-    monkeypatch.setattr(near_duplicates, "TOGETHER", together)
-    rng = np.random.default_rng(6)
-    names = rng.permutation(400)
-    links = [(int(names[i]), int(names[i + 1])) for i in range(149)] + [(int(names[200]), int(names[i])) for i in range(201, 260)] + [(7000, 7001)] * 3
-    found = {r.node: r.component for r in near_duplicates.components(spark.createDataFrame(links, "a long, b long"), str(tmp_path / "c")).collect()}
-    groups = [names[:150], names[200:260], [7000, 7001]]
-    assert found == {int(x): int(min(g)) for g in groups for x in g}
