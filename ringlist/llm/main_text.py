@@ -2,7 +2,8 @@
 
 A page is cut into blocks of text. What a block looks like (its elements and their names, links,
 length, punctuation) gives it a cost for being called boilerplate or content. Blocks that follow
-each other or share a parent element cost something to part. The cheapest labelling of all blocks
+each other or share a parent element cost something to part, the less the more they differ in
+links: a "read more" says nothing about the paragraph above it. The cheapest labelling of all blocks
 together is a minimum cut: blocks are nodes between a source (content) and a sink (boilerplate),
 costs are capacities, and the maximum flow finds the cut.
 
@@ -11,8 +12,10 @@ page: one that leaves next to no text outside such elements can't be what surrou
 
 from __future__ import annotations
 
+import heapq
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -102,14 +105,17 @@ def surrounding_costs(around: list[tuple[int, float]], words: list[float]) -> li
     """What each surrounding takes from the odds of its blocks, with those around it. ``around``
     has the next outer one and the cost of each, ``words`` the text that is in no inner one; the
     first is the page. From outside in, the largest costs nothing while too little text is left."""
-    held = list(words)
+    held, inner = list(words), [[] for _ in around]
     for i in range(len(around) - 1, 0, -1):
         held[around[i][0]] += held[i]
-    wraps, outside = {0}, words[0]
+        inner[around[i][0]].append(i)
+    wraps, outside, largest, within = {0}, words[0], 0, []
     while outside < OUTSIDE * held[0]:
-        largest = max((i for i in range(1, len(around)) if around[i][0] in wraps and i not in wraps), key=held.__getitem__, default=0)
-        if not largest or held[largest] < held[0] / 2:
+        for i in inner[largest]:
+            heapq.heappush(within, (-held[i], i))
+        if not within or -within[0][0] < held[0] / 2:
             break
+        largest = heapq.heappop(within)[1]
         wraps.add(largest)
         outside += words[largest]
     costs = [0.0] * len(around)
@@ -118,31 +124,33 @@ def surrounding_costs(around: list[tuple[int, float]], words: list[float]) -> li
     return costs
 
 
-def blocks(page: str) -> list[tuple[str, float, int]]:
-    """Text, log-odds of being content, and the number of the parent element of each block."""
-    found: list[tuple[str, float, int, int]] = []
+def blocks(page: str) -> list[tuple[str, float, int, float]]:
+    """Text, log-odds of being content, the number of the parent element and the share of linked
+    text of each block."""
+    found: list[tuple[str, float, int, float, int]] = []
     # Tag, odds of its place, inside an article, number, and the innermost surrounding.
     stack: list[tuple[str, float, bool, int, int]] = [("", 0.0, False, 0, 0)]
     around, prose = [(0, 0.0)], [0.0]
     parts: list[str] = []
-    linked, links, number, at = 0, 0, 0, 0
+    linked, number, at = 0, 0, 0
+    opened, endless = Counter(), set()  # elements in the stack by name, and silent ones that end nowhere
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             tag, place, _, parent, inside = next(x for x in reversed(stack) if x[0] not in INLINE)
-            words = text.count(" ") + 1
-            odds = place - 0.5 + min(words, 40) / 15 - 4 * min(1.0, linked / len(text)) + 0.7 * (text[-1] in ".!?…:;\"»”") + (tag[:1] == "h" and tag[1:].isdigit())
-            found.append((text, odds, stack[-2][3] if tag in CLOSING or tag[1:].isdigit() else parent, inside))
-            prose[inside] += words * (1 - min(1.0, linked / len(text))) * (place > -5)
+            words, share = text.count(" ") + 1, min(1.0, linked / len(text))
+            odds = place - 0.5 + min(words, 40) / 15 - 4 * share + 0.7 * (text[-1] in ".!?…:;\"»”") + (tag[:1] == "h" and tag[1:].isdigit())
+            found.append((text, odds, stack[-2][3] if tag in CLOSING or tag[1:].isdigit() else parent, share, inside))
+            prose[inside] += words * (1 - share) * (place > -5)
         parts.clear()
         linked = 0
 
     while token := TOKEN.search(page, at):
         if token.start() > at:
             parts.append(page[at : token.start()])
-            linked += (token.start() - at) * (links > 0)
+            linked += (token.start() - at) * (opened["a"] > 0)
         at, name = token.end(), (token[2] or "").lower()
         if not name:
             continue
@@ -151,26 +159,29 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
         elif name == "br":
             parts.append(" ")
         if token[1]:
-            if any(x[0] == name for x in stack):
-                while stack[-1][0] != name:
-                    links -= stack.pop()[0] == "a"
-                links -= stack.pop()[0] == "a"
+            while opened[name]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == name:
+                    break
             continue
         if name in SILENT:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+            end = None if name in endless else re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
+            if not end:
+                endless.add(name)
             at = end.end() if end else len(page) if name in ("script", "style", "textarea", "title") else at
             continue
         if name in VOID:
             continue
-        for i in range(len(stack) - 1, 0, -1) if name in CLOSING else ():
+        for i in range(len(stack) - 1, 0, -1) if any(opened[x] for x in CLOSING.get(name, ())) else ():
             if stack[i][0] in CLOSING[name]:
-                links -= sum(x[0] == "a" for x in stack[i:])
+                opened.subtract(x[0] for x in stack[i:])
                 del stack[i:]
                 break
             if stack[i][0] in SCOPES:
                 break
         if name not in INLINE and name not in CLOSING and stack[-1][0] == "p":
-            stack.pop()
+            opened[stack.pop()[0]] -= 1
         _, place, article, _, inside = stack[-1]
         said = " ".join(x.strip("\"'") for x in NAMES.findall(token[3])) if token[3] else ""
         if name in AROUND or name == "header" and not article or HIDDEN.search(token[3] or ""):
@@ -182,12 +193,12 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
         elif name in ("article", "main") or said and not article and ARTICLE.search(said):
             place, article = place + 3 * (not article), True
         number += 1
-        links += name == "a"
+        opened[name] += 1
         stack.append((name, place, article, number, inside))
     parts.append(OPENING.split(page[at:], maxsplit=1)[0])
     flush()
     costs = surrounding_costs(around, prose)
-    return [(text, odds - costs[inside], parent) for text, odds, parent, inside in found]
+    return [(text, odds - costs[inside], parent, share) for text, odds, parent, share, inside in found]
 
 
 def main_text(page: str | None) -> str:
@@ -196,15 +207,16 @@ def main_text(page: str | None) -> str:
     odds = [x[1] for x in found]
     if odds and min(odds) < 0 < max(odds):
         cut, last = Cut(len(found)), {}
-        for i, (_, odd, parent) in enumerate(found):
+        for i, (_, odd, parent, share) in enumerate(found):
             cut.join(0, i + 2, max(odd, 0.0))
             cut.join(i + 2, 1, max(-odd, 0.0))
             if i:
-                near = 1.0 if found[i - 1][2] == parent else 0.3
+                near = (1.0 if found[i - 1][2] == parent else 0.3) * (1 - abs(found[i - 1][3] - share))
                 cut.join(i + 1, i + 2, near, near)
-            if parent in last and last[parent] < i - 1:
-                cut.join(last[parent] + 2, i + 2, 0.6, 0.6)
-            last[parent] = i
+            kin = parent, share > 0.5
+            if last.get(kin, i) < i - 1:
+                cut.join(last[kin] + 2, i + 2, 0.6, 0.6)
+            last[kin] = i
         found = [x for x, content in zip(found, cut.source_side()) if content]
     elif odds and max(odds) <= 0:
         found = []
