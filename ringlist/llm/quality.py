@@ -30,17 +30,10 @@ def train(found: pa.Array, labels: np.ndarray) -> subwords.Model:
     if len(set(labels.tolist())) < 2:
         return subwords.constant(labels)
     rng = np.random.default_rng(5)
-    held, bags = rng.random(len(labels)) < 0.25, []  # distinct buckets of each whole text, and how often it has them
-    for _, data, offsets in texts.blocks(found):
-        bucket, word, first = subwords.features(data, offsets)
-        order = np.argsort(word, kind="stable")
-        cuts = np.searchsorted(word[order], first)
-        for a, b in zip(cuts, cuts[1:]):
-            own, times = np.unique(bucket[order[a:b]], return_counts=True)
-            bags.append((own, times.astype(np.float32)))
+    held, bags = rng.random(len(labels)) < 0.25, [(own, times.astype(np.float32)) for own, times in subwords.text_bags(found)]
     own, times = ([bags[i][k] for i in np.flatnonzero(~held)] for k in (0, 1))
-    model = subwords.train(own, labels[~held], subwords.known_buckets(subwords.document_counts(found, labels)), times=times)
-    odds = np.concatenate([document_odds(model, data, offsets) for _, data, offsets in texts.blocks(found)])
+    model = subwords.train(own, labels[~held], subwords.known_buckets(subwords.document_counts(bags, labels)), times=times)
+    odds = np.concatenate([document_odds(model, data, offsets) for _, data, offsets in texts.blocks(found, subwords.STRETCH // 4)])
     some = held if len(set(labels[held].tolist())) == 2 else np.ones(len(held), bool)
     model.calibrate(odds[some], labels[some])
     return model

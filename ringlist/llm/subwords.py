@@ -10,6 +10,7 @@ difference between the two classes. Scoring sums those numbers."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,13 +27,15 @@ DECAY = 0.003
 LEAST_STEPS = 600
 LEAST_DOCUMENTS = 4
 LABELLED = 4000     # most labelled documents that a model is trained on
+STRETCH = 1 << 20   # bytes of a long text whose features are held at a time
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For the texts of a block: the bucket of each word and n-gram, the number of the word it
     comes from, and the number of words before each text and the end."""
     data = texts.LOWER[data]
-    chars = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32) & np.uint32(0xFFFF)
+    chars = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+    chars = np.where(chars > 0xFFFF, chars & np.uint32(0xFFFF) | np.uint32(0x8000), chars)  # none of them a blank
     places = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     starts, ends, first = texts.words(chars, places[offsets])
     hasher = texts.Hasher(chars)
@@ -41,6 +44,7 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     at = np.arange(len(word)) + np.repeat(starts - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) if len(starts) else word
     whole = texts.mix(hasher.windows(starts, ends))
     again = np.flatnonzero(whole[1:] == whole[:-1]) + 1  # a word said twice in a row is a feature too
+    again = again[~np.isin(again, first)]
     found, of = [whole, np.full(len(again), 1, np.uint64)], [np.arange(len(starts)), again]
     for size in SIZES:
         fits = at + size <= ends[word]
@@ -54,6 +58,23 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return (np.concatenate(found) & np.uint64(BUCKETS - 1)).astype(np.int32), np.concatenate(of), first
 
 
+def stretches(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The features of a block, word numbers and number of words of each text, as ``features`` has
+    them; of a single long text, stretch by stretch, so that memory doesn't grow with its features."""
+    if len(offsets) > 2 or len(data) <= 2 * STRETCH:
+        yield features(data, offsets)
+        return
+    starts, ends, _ = texts.words(data, offsets)
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), STRETCH)), len(starts))).tolist()
+    for a, b in zip(cuts, cuts[1:]):
+        # The word before shows whether the first one repeats it.
+        led = int(a > 0)
+        piece = data[starts[a - led] : ends[b - 1]]
+        bucket, word, _ = features(piece, np.array([0, len(piece)]))
+        own = word >= led
+        yield bucket[own], word[own] - led, np.array([0, b - a])
+
+
 @dataclass
 class Model:
     """weights: each bucket's part in the log-odds of class 1, averaged over its features; slopes, the
@@ -65,12 +86,12 @@ class Model:
     def word_sums(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Running sums over words of their weights and of their number of features, and the
         number of words before each text."""
-        bucket, word, first = features(data, offsets)
-        sums = np.zeros((2, first[-1] + 1))
-        if first[-1]:
-            np.cumsum(np.bincount(word, self.weights[bucket], first[-1]), out=sums[0, 1:])
-            np.cumsum(np.bincount(word, minlength=first[-1]), out=sums[1, 1:])
-        return sums[0], sums[1], first
+        weights, counts, first = [np.zeros(1)], [np.zeros(1)], np.zeros(len(offsets), np.int64)
+        for bucket, word, words in stretches(data, offsets):
+            weights.append(np.bincount(word, self.weights[bucket], words[-1]))
+            counts.append(np.bincount(word, minlength=words[-1]))
+            first = first + words
+        return np.cumsum(np.concatenate(weights)), np.cumsum(np.concatenate(counts)), first
 
     def probability(self, signals: np.ndarray) -> np.ndarray:
         """Of class 1, from each text's signals (a column each)."""
@@ -94,15 +115,28 @@ def constant(labels: np.ndarray, signals: int = 1) -> Model:
     return Model(np.zeros(BUCKETS, np.float32), 0.0, np.append(np.zeros(signals), np.log(share / (1 - share))))
 
 
-def document_counts(found: pa.Array, labels: np.ndarray) -> np.ndarray:
+def text_bags(found: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct buckets of each whole text, and how often it has them."""
+    for _, data, offsets in texts.blocks(found, STRETCH // 4):
+        bags: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in offsets[1:]]
+        for bucket, word, first in stretches(data, offsets):
+            order = np.argsort(word, kind="stable")
+            cuts = np.searchsorted(word[order], first)
+            for bag, a, b in zip(bags, cuts, cuts[1:]):
+                bag.append(np.unique(bucket[order[a:b]], return_counts=True))
+        for bag in bags:
+            if len(bag) == 1:
+                yield bag[0]
+            else:
+                own, where = np.unique(np.concatenate([np.zeros(0, np.int32), *(x[0] for x in bag)]), return_inverse=True)
+                yield own, np.bincount(where, np.concatenate([np.zeros(0), *(x[1] for x in bag)]), len(own)).astype(np.int64)
+
+
+def document_counts(bags: Iterable[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
     """In how many documents of class 0 and of class 1 each bucket occurs."""
-    times = np.zeros((2, BUCKETS), np.int64)
-    for at, data, offsets in texts.blocks(found):
-        bucket, word, first = features(data, offsets)
-        pairs = np.unique((np.searchsorted(first, word, "right") - 1) * BUCKETS + bucket)
-        label = labels[at + pairs // BUCKETS]
-        for side in (0, 1):
-            times[side] += np.bincount(pairs[label == side] % BUCKETS, minlength=BUCKETS)
+    times = np.zeros((2, BUCKETS), np.int32)
+    for label, (own, _) in zip(labels, bags):
+        times[label, own] += 1
     return times
 
 

@@ -65,10 +65,19 @@ def _worst(odds: np.ndarray, most: int) -> list[int]:
     return found
 
 
-def _bags(bucket: np.ndarray, word: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+def _bags(data: np.ndarray, offsets: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
+    """The buckets of the passages that begin with these words of a block."""
+    if not len(begins):
+        return []
+    starts, ends, first = texts.words(data, offsets)
+    text = np.searchsorted(first, begins, "right")
+    # The word before shows whether the first one repeats it.
+    led = (begins > first[text - 1]).astype(np.int64)
+    pieces = [data[a:b] for a, b in zip(starts[begins - led], ends[np.minimum(begins + PASSAGE, first[text]) - 1])]
+    bucket, word, first = subwords.features(np.concatenate(pieces), np.cumsum([0, *map(len, pieces)]))
     order = np.argsort(word, kind="stable")
     bucket, word = bucket[order], word[order]
-    return [bucket[a:b] for a, b in zip(np.searchsorted(word, begins), np.searchsorted(word, ends))]
+    return [bucket[a:b] for a, b in zip(np.searchsorted(word, first[:-1] + led), np.searchsorted(word, first[1:]))]
 
 
 def train(found: pa.Array, labels: np.ndarray) -> subwords.Model:
@@ -76,14 +85,13 @@ def train(found: pa.Array, labels: np.ndarray) -> subwords.Model:
     if len(set(labels.tolist())) < 2:
         return subwords.constant(labels, 3)
     rng = np.random.default_rng(3)
-    counts = subwords.document_counts(found, labels)
+    counts = subwords.document_counts(subwords.text_bags(found), labels)
     known = subwords.known_buckets(counts)
     shares = (counts + 0.5) / (np.bincount(labels, minlength=2)[:, None] + 1)
     model = subwords.Model(np.where(known, np.log(shares[1] / shares[0]), 0), 0.0)
     for _ in range(TURNS):
         bags, of = [], []
-        for at, data, offsets in texts.blocks(found):
-            bucket, word, _ = subwords.features(data, offsets)
+        for at, data, offsets in texts.blocks(found, subwords.STRETCH // 4):
             odds, begin, first = passages(model, data, offsets)
             chosen = []
             for label, a, b in zip(labels[at:], first, first[1:]):
@@ -91,10 +99,9 @@ def train(found: pa.Array, labels: np.ndarray) -> subwords.Model:
                 places = [] if a == b else _worst(odds[a:b], WORST) if label else [int(odds[a:b].argmax()), int(rng.integers(b - a))]
                 chosen += [a + i for i in places]
                 of += [label] * len(places)
-            begin = begin[np.array(chosen, np.int64)]
-            bags += _bags(bucket, word, begin, np.minimum(begin + PASSAGE, first[np.searchsorted(first, begin, "right")]))
+            bags += _bags(data, offsets, begin[np.array(chosen, np.int64)])
         model = subwords.train(bags, np.array(of), known)
-    odds = np.concatenate([signals(model, data, offsets) for _, data, offsets in texts.blocks(found)])
+    odds = np.concatenate([signals(model, data, offsets) for _, data, offsets in texts.blocks(found, subwords.STRETCH // 4)])
     model.calibrate(odds, labels)
     return model
 

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -280,6 +281,30 @@ def test_quality_is_learnt_from_whole_texts(monkeypatch):
     assert seen and set(seen) <= sizes
 
 
+def test_long_texts_are_read_in_stretches(monkeypatch):
+    # Made-up words, some said twice in a row, with long blanks and characters beyond the 16-bit ones.
+    rng = np.random.default_rng(9)
+    drawn = rng.choice(["river", "stone", "stone", "gärten", "\U00020020x", "\n \t  ", "a"], 4000)
+    found = pa.array([" ".join(drawn), " " * 3000, "", "word" * 900, None, " ".join(drawn[:700])])
+    model = subwords.Model(rng.normal(size=subwords.BUCKETS).astype(np.float32), 0.1)
+
+    def results():
+        blocks = [model.word_sums(data, offsets) for row in range(len(found)) for _, data, offsets in subwords.texts.blocks(found.slice(row, 1))]
+        return [x for block in blocks for x in block], [x for bag in subwords.text_bags(found) for x in bag]
+
+    whole = results()
+    monkeypatch.setattr(subwords, "STRETCH", 500)
+    for before, after in zip(whole, results()):
+        assert len(before) == len(after) and all(np.allclose(a, b) for a, b in zip(before, after))
+
+
+def test_a_text_scores_alike_in_any_company():
+    # Made-up words: the second text begins with the word that the first one ends with.
+    model = subwords.Model(np.random.default_rng(2).normal(size=subwords.BUCKETS).astype(np.float32), 0.0)
+    odds = lambda *rows: np.concatenate([quality.document_odds(model, data, offsets) for _, data, offsets in subwords.texts.blocks(pa.array(rows))])
+    assert odds("old river", "river bed")[1] == pytest.approx(odds("river bed")[0])
+
+
 def test_misspelt_insults_share_vectors():
     # Made-up texts with invented insults.
     rng = np.random.default_rng(6)
@@ -310,6 +335,24 @@ def test_wrappers_of_the_whole_page_keep_its_article():
         assert main_text.main_text(page) == found
 
 
+def test_links_between_short_paragraphs_take_none_with_them():
+    # Made-up news.
+    news = ["The council met on Monday.", "Rain is due in the north.", "The bridge opens in May.", "Prices fell a little.", "Two ships left port.", "A school was built."]
+    body = "".join(f"<p>{x}</p><a href=/more>Read more</a>" for x in news)
+    for name in ("div", "article"):
+        assert main_text.main_text(f"<{name}>{body}</{name}>") == "\n".join(news)
+
+
+def test_time_grows_in_proportion_to_nesting():
+    def seconds(page: str) -> float:
+        start = time.process_time()
+        main_text.main_text(page)
+        return time.process_time() - start
+
+    for page in ("<div class=menu>word", "<button>word", "<div class=menu>"):
+        assert seconds(page * 20_000 + "</div>" * 20_000) < 5
+
+
 def test_less_than_signs_after_the_last_tag_are_text():
     text = "The loop ends if t < 5 and x <3, then all is done."
     assert main_text.main_text(text) == main_text.main_text(f"<p>{text}") == main_text.main_text(f"<p>{text} <a href=") == text
