@@ -245,6 +245,40 @@ def test_neighbours(spark, mid_dir):
     assert vector_search.nearest_neighbours(odd, odd).count() == 0
 
 
+def recall(found: pd.DataFrame, ids: np.ndarray, matrix: np.ndarray, n: int) -> float:
+    """The share of true neighbours found; each query must have n, in order, with its exact scores."""
+    hits = []
+    for query, own in found.sort_values("rank").groupby("query_id"):
+        score = matrix @ matrix[ids == query][0]
+        near, scores = own["vec_id"].tolist(), own["score"].tolist()
+        assert len(set(near)) == n and query not in near and own["rank"].tolist() == list(range(1, n + 1))
+        assert np.allclose(scores, [score[ids == i][0] for i in near]) and scores == sorted(scores, reverse=True)
+        hits.append(len({i for _, i in sorted((-s, i) for s, i in zip(score, ids) if i != query)[:n]} & set(near)) / n)
+    return float(np.mean(hits))
+
+
+def test_neighbours_in_several_parts(spark, mid_dir):
+    vectors = table(spark, mid_dir, "embeddings")
+    rows = vectors.dropna(subset=["embedding"]).toPandas()
+    found = vector_search.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0")).toPandas()
+    assert found["query_id"].nunique() == (rows["vec_id"] % 20 == 0).sum()
+    assert recall(found, rows["vec_id"].to_numpy(), np.array(rows["embedding"].tolist(), np.float64), 20) >= 0.9
+
+
+def test_parts_within_parts(spark, monkeypatch):
+    # Made-up vectors around 40 centres; a third of all rows are copies of one of them.
+    monkeypatch.setattr(vector_search, "BRANCHES", 4)
+    monkeypatch.setattr(vector_search, "LEAST_ROWS", 100)
+    monkeypatch.setattr(vector_search, "MOST_ROWS", 100)
+    rng = np.random.default_rng(12)
+    matrix = (rng.normal(size=(40, 8))[rng.integers(0, 40, 1500)] + 0.3 * rng.normal(size=(1500, 8))).astype(np.float32)
+    matrix[::3] = matrix[0]
+    rows = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(1500), "embedding": matrix.tolist()}), "vec_id long, embedding array<float>")
+    found = vector_search.nearest_neighbours(rows, rows.filter("vec_id % 20 = 0"), 10).toPandas()
+    assert found["query_id"].nunique() == 75
+    assert recall(found, np.arange(1500), matrix.astype(np.float64), 10) >= 0.9
+
+
 def test_learned_partitions_keep_recall():
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 16))
