@@ -209,7 +209,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, n: int = NEIGHBOU
 
     # Every block of a part's rows meets every block of its queries.
     blocks = lambda df, name: df.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
-    both = blocks(rows, "row_blocks").join(blocks(asked, "query_blocks"), "part")
+    # Written first, its size tells Spark to join without moving the vectors once more.
+    both = stage(blocks(rows, "row_blocks").join(blocks(asked, "query_blocks"), "part"), f"{folder}/blocks")
     own = lambda count: F.pmod(F.xxhash64("id"), count)
     each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     key = ["part", "row_block", "query_block"]
