@@ -2,9 +2,11 @@
 
 Statistics of each whole text are transformed to rather even scales. For each language and
 source the minimum covariance determinant estimates what is usual: mean and covariance come from
-the three quarters of documents that lie closest to them, found by repeated concentration steps,
-so junk can't shift them. A document too far off by Mahalanobis distance is rejected. A group too
-small to tell what is usual is judged by all documents of its language, or by all there are.
+those three quarters of documents whose covariance has the smallest determinant, so junk can't
+shift them. Several first guesses are concentrated on the documents closest to them; the one with
+the smallest determinant goes on until no step lowers it. A document too far off by Mahalanobis
+distance is rejected. A group too small to tell what is usual is judged by all documents of its
+language, or by all there are.
 
 Everything runs as DataFrame expressions; groups are only ever aggregated."""
 
@@ -24,7 +26,9 @@ LEAST_WORDS = 20
 MOST_REPEATED = 30  # percent of words in repeated passages
 CORE = 0.75         # share of a group that estimates it
 LEAST_GROUP = 20    # documents that can estimate their group: five for each measure
-STEPS = 3           # concentration steps
+FIRST_STEPS = 2     # concentration steps of every first guess
+LEAST_FALL = 0.01   # of the determinant's logarithm, for which another step is worth taking
+QUARTILES = 1.349   # distance of a normal distribution's quartiles in standard deviations
 MEDIAN = 3.357      # of the chi-squared distribution with four degrees of freedom
 FARTHEST = 40.0     # squared distance; a normal document passes it once in 20 million
 EVERYTHING = "all"
@@ -75,27 +79,61 @@ def _distance() -> Column:
 
 
 def _estimate(core: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the covariance of each group."""
-    moments = core.groupBy("kind").agg(*[F.avg(a).alias(f"m_{a}") for a in NAMES], *[F.covar_pop(a, b).alias(f"l_{a}_{b}") for a, b in PAIRS])
+    """Mean, Cholesky factor of the covariance and logarithm of its determinant, of each kind and first guess."""
+    moments = core.groupBy("kind", "guess").agg(*[F.avg(a).alias(f"m_{a}") for a in NAMES], *[F.covar_pop(a, b).alias(f"l_{a}_{b}") for a, b in PAIRS])
     moments = moments.withColumns({f"l_{a}_{a}": F.col(f"l_{a}_{a}") + TOLERANCE[a] ** 2 for a in NAMES})
     for i, a in enumerate(NAMES):
         for j, b in enumerate(NAMES[: i + 1]):
             rest = reduce(lambda x, c: x - F.col(f"l_{a}_{c}") * F.col(f"l_{b}_{c}"), NAMES[:j], F.col(f"l_{a}_{b}"))
             moments = moments.withColumn(f"l_{a}_{b}", F.sqrt(F.greatest(rest, F.lit(1e-9))) if a == b else rest / F.col(f"l_{b}_{b}"))
-    return moments.withColumn("scale", F.lit(1.0))
+    determinant = 2 * reduce(lambda x, y: x + y, [F.log(f"l_{a}_{a}") for a in NAMES])
+    return moments.withColumns({"scale": F.lit(1.0), "determinant": determinant})
+
+
+def _guesses(rows: DataFrame) -> DataFrame:
+    """First guesses of each kind: around the medians as wide as the tolerances, or as the quartiles
+    lie apart, and the plain mean and covariance."""
+    quartiles = rows.groupBy("kind").agg(*[F.percentile_approx(a, [0.25, 0.5, 0.75]).alias(a) for a in NAMES])
+
+    def around_medians(guess: str, width: dict[str, Column]) -> DataFrame:
+        return quartiles.select("kind", F.lit(guess).alias("guess"), *[F.get(a, F.lit(1)).alias(f"m_{a}") for a in NAMES],
+                                *[(width[a] if a == b else F.lit(0.0)).alias(f"l_{a}_{b}") for a, b in PAIRS],
+                                F.lit(1.0).alias("scale"), F.lit(0.0).alias("determinant"))
+
+    apart = {a: (F.get(a, F.lit(2)) - F.get(a, F.lit(0))) / QUARTILES for a in NAMES}
+    narrow = around_medians("tolerances", {a: F.lit(TOLERANCE[a]) for a in NAMES})
+    wide = around_medians("quartiles", {a: F.sqrt(apart[a] * apart[a] + TOLERANCE[a] ** 2) for a in NAMES})
+    return narrow.unionByName(wide).unionByName(_estimate(rows.withColumn("guess", F.lit("moments"))))
+
+
+def _concentrated(rows: DataFrame, found: DataFrame, folder: str) -> DataFrame:
+    """Estimates from those rows of each kind that lie closest by the estimates ``found``."""
+    near = rows.join(found, "kind").withColumn("distance", _distance())
+    # Written first, its size tells Spark to join without dealing large groups to single tasks.
+    reach = stage(near.groupBy("kind", "guess").agg(F.percentile_approx("distance", CORE).alias("reach")), f"{folder}-reach")
+    return stage(_estimate(near.join(reach, ["kind", "guess"]).filter("distance <= reach").select("kind", "guess", *NAMES)), folder)
+
+
+def _smallest(found: DataFrame) -> DataFrame:
+    """Of each kind's estimates the one with the smallest determinant."""
+    others = [c for c in found.columns if c not in ("kind", "determinant")]
+    return found.groupBy("kind").agg(F.min(F.struct("determinant", *others)).alias("best")).select("kind", "best.*")
 
 
 def usual(rows: DataFrame, folder: str) -> DataFrame:
     """The estimates of each kind of document, from rows with a kind and the measures."""
-    middle = rows.groupBy("kind").agg(*[F.percentile_approx(a, 0.5).alias(f"m_{a}") for a in NAMES])
-    found = middle.select("kind", *[f"m_{a}" for a in NAMES], *[F.lit(TOLERANCE[a] if a == b else 0.0).alias(f"l_{a}_{b}") for a, b in PAIRS], F.lit(1.0).alias("scale"))
-    for turn in range(STEPS):
-        found = stage(found, f"{folder}/usual-{turn}")
-        near = rows.join(found, "kind").withColumn("distance", _distance())
-        # Written first, its size tells Spark to join without dealing large groups to single tasks.
-        reach = stage(near.groupBy("kind").agg(F.percentile_approx("distance", CORE).alias("reach")), f"{folder}/reach-{turn}")
-        found = _estimate(near.join(reach, "kind").filter("distance <= reach").select("kind", *NAMES))
-    found = stage(found, f"{folder}/usual-{STEPS}")
+    found = stage(_guesses(rows), f"{folder}/guesses")
+    for turn in range(FIRST_STEPS):
+        found = _concentrated(rows, found, f"{folder}/first-{turn}")
+    moving = found = stage(_smallest(found), f"{folder}/best")
+    # Kinds whose determinant still falls go on; as it can't fall below that of the tolerances, all come to rest.
+    turn = 0
+    while not moving.isEmpty():
+        before = moving.select("kind", F.col("determinant").alias("before"))
+        closer = _concentrated(rows, moving, f"{folder}/closer-{turn}").join(before, "kind")
+        moving = stage(closer.filter(F.col("determinant") < F.col("before") - LEAST_FALL).drop("before"), f"{folder}/moving-{turn}")
+        found, turn = found.unionByName(moving), turn + 1
+    found = stage(_smallest(found).drop("determinant", "guess"), f"{folder}/rest")
     # The core is narrower than its group; the median distance tells by how much.
     spread = rows.join(found, "kind").groupBy("kind").agg(F.greatest(F.percentile_approx(_distance(), 0.5) / MEDIAN, F.lit(1.0)).alias("spread"))
     return stage(found.drop("scale").join(spread.withColumnRenamed("spread", "scale"), "kind"), f"{folder}/usual")

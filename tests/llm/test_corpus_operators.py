@@ -211,11 +211,32 @@ def test_statistics_match_brute_force(docs, nothing):
         for i in range(len(words) - 7):
             if times[tuple(words[i : i + 8])] > 1:
                 covered.update(range(i, i + 8))
-        assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered))
+        symbols = sum(c in "#*$%&|<>" for c in text)
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered))
         assert r.base_failed == (len(words) < 20 or 100 * len(covered) > 30 * len(words))
     assert outliers.judged_documents(nothing).count() == 0
 
 
+def test_estimates_have_about_the_smallest_determinant(spark, tmp_path):
+    """Against concentration steps in numpy from 300 random first guesses."""
+    rng, names = np.random.default_rng(3), outliers.NAMES
+    usual = rng.multivariate_normal([2, 1, 0.5, 0.1], np.diag([0.09, 0.25, 0.16, 0.01]) + 0.02, 160)
+    values = np.vstack([usual, rng.normal([5, 4, 3, 0.9], 0.05, (40, 4))])  # a fifth are junk, close together
+    found = outliers.usual(spark.createDataFrame([("x", *map(float, row)) for row in values], ["kind", *names]), str(tmp_path)).first()
+    slack, core = np.diag([outliers.TOLERANCE[a] ** 2 for a in names]), int(outliers.CORE * len(values))
+
+    def concentrated(some):
+        for _ in range(30):
+            away = values - some.mean(0)
+            distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(np.cov(some.T, bias=True) + slack), away)
+            some = values[np.argsort(distance)[:core]]
+        return np.linalg.slogdet(np.cov(some.T, bias=True) + slack)[1]
+
+    least = min(concentrated(values[rng.choice(len(values), 5, replace=False)]) for _ in range(300))
+    assert 2 * sum(np.log(found[f"l_{a}_{a}"]) for a in names) < least + 0.1
+    assert np.allclose([found[f"m_{a}"] for a in names], usual.mean(0), atol=0.15)
+
+
 def test_outliers_are_mostly_of_low_quality(spark, mid_dir):
     found = outliers.judged_documents(table(spark, mid_dir, "documents")).filter("NOT base_failed").join(table(spark, mid_dir, "labels"), "doc_id").toPandas()
     assert found[found["quality"] == 1]["kept"].mean() > 0.99
