@@ -26,6 +26,7 @@ LEAST_LENGTH = 10    # code points of a line that counts
 PARTS = 32           # pieces of each filter, merged side by side
 BITS = 128           # bits of a filter for each document
 MOST_BITS = 1 << 27
+COMMON = 1000        # a line in more than this part of all suspected repeats is common
 
 
 def line_key(line: bytes) -> bytes:
@@ -146,9 +147,14 @@ def without_repeated_lines(docs: DataFrame, carry: tuple[str, ...] = ()) -> Data
     # At most PARTS rows of half a megabyte each.
     held = spark.sparkContext.broadcast({part: bytes(twice) for part, twice in merged.collect()})
     suspects = stage(docs.select("doc_id", "text").mapInArrow(_suspects(lambda: held.value), "doc_id long, line binary"), f"{folder}/suspects")
-    first = (suspects.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .filter("first < last").select("line", "first"))
-    gone = (suspects.join(first, "line").filter("doc_id > first")
+    repeated = stage(suspects.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("copies"))
+                     .filter("first < last").drop("last"), f"{folder}/repeated")
+    # Fewer than COMMON lines can each make up more than that part of all suspects. They are
+    # broadcast, so that the documents of a very common line don't meet in one task.
+    often = suspects.count() // COMMON
+    common = F.broadcast(repeated.filter(F.col("copies") > often))
+    others = suspects.join(common, "line", "left_anti").join(repeated.filter(F.col("copies") <= often), "line")
+    gone = (suspects.join(common, "line").unionByName(others).filter("doc_id > first")
             .groupBy("doc_id").agg(F.collect_set("line").alias("gone")))
     rows = docs.join(gone, "doc_id", "left").select("text", "gone", "doc_id", *carry)
     shape = StructType([StructField("n_lines", LongType()), StructField("n_dropped", LongType()), StructField("kept_text", StringType()), *rows.schema.fields[2:]])
