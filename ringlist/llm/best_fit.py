@@ -46,7 +46,7 @@ def word_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndar
     coded = words.values.dictionary_encode()
     ids, sizes = array("I"), array("I", [0])
     for first in range(0, len(coded.dictionary), WORDS):
-        for word in tokenizer.encode_batch(coded.dictionary.slice(first, WORDS).to_pylist(), add_special_tokens=False):
+        for word in tokenizer.encode_batch_fast(coded.dictionary.slice(first, WORDS).to_pylist(), add_special_tokens=False):
             ids.extend(word.ids)
             sizes.append(len(word.ids))
     ids, ends = np.frombuffer(ids, np.uint32) if ids else np.zeros(0, np.uint32), np.cumsum(sizes, dtype=np.int64)
