@@ -5,8 +5,8 @@ rakes the cells' sampling probabilities until sources, languages and topics each
 target share of the sampled tokens, never taking more of a cell than there is. Documents are then
 drawn by their cell's probability, by a hash of doc_id, so a rerun draws the same ones.
 
-Topics come with the documents or are learnt from them: k-means over the tf-idf vectors of a sample
-finds the topics, and every document belongs to the one nearest to its whole text."""
+Topics come with the documents or are learnt from them: k-means over the tf-idf vectors of all
+documents finds the topics, and every document belongs to the one nearest to its whole text."""
 
 from __future__ import annotations
 
@@ -25,8 +25,8 @@ from ringlist.sources.workspace import run_folder, stage
 
 SIDES = ("source", "lang", "topic")
 TOPICS = 16         # learnt where documents have none
-LEARNT = 4000       # documents that topics are learnt from
 VOCABULARY = 8192   # words that tell of topics
+UNIT = 65535        # length of the documents' vectors, whose entries are whole numbers
 NONE = "(none)"
 BUDGET = 0.8        # share of all tokens to draw
 TEMPER = 0.7        # power that evens out shares without a stated target
@@ -38,21 +38,21 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return texts.mix(texts.Hasher(texts.LOWER[data]).windows(starts, ends)), first
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        own = [np.zeros(0, np.uint64)]
         for _, data, offsets in texts.blocks(batch.column(0)):
             word, first = _word_hashes(data, offsets)
-            own = [np.unique(word[a:b]) for a, b in zip(first[:-1], first[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own).view(np.int64))], names=["word"])
+            own += [np.unique(word[a:b]) for a, b in zip(first[:-1], first[1:])]
+        word, n = np.unique(np.concatenate(own), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
 
 
 @dataclass
-class Topics:
-    """words: sorted hashes of the vocabulary; rarity: the inverse document frequency of each;
-    centres: a unit vector over the vocabulary for each topic."""
+class Vocabulary:
+    """Sorted hashes of the words, and the inverse document frequency of each."""
     words: np.ndarray
     rarity: np.ndarray
-    centres: np.ndarray
 
     def places(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which words are in the vocabulary, and where."""
@@ -60,115 +60,148 @@ class Topics:
         known = np.flatnonzero(self.words[at] == word) if len(self.words) else np.zeros(0, np.int64)
         return known, at[known]
 
-    def assign(self, word: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """The topic nearest by angle to each text's tf-idf vector; "(none)" without known words."""
-        known, at = self.places(word)
-        bounds = np.searchsorted(known, first)
-        full, starts = texts.segments(bounds)
-        found = np.full(len(first) - 1, NONE, object)
-        if len(full):
-            weights = np.ascontiguousarray((self.centres * self.rarity).T)
-            found[full] = np.add.reduceat(weights[at], starts[: len(full)], axis=0).argmax(1).astype(str)
-        return found
+    def vectors(self, word: np.ndarray, first: np.ndarray) -> pa.Array:
+        """The tf-idf vector of each text: pairs of a word's place and its value, for values above zero."""
+        known, place = self.places(word)
+        n, width = len(first) - 1, max(len(self.words), 1)
+        entry, times = np.unique((np.searchsorted(first, known, "right") - 1) * width + place, return_counts=True)
+        text, place = entry // width, entry % width
+        value = times * self.rarity[place]
+        value = np.rint(value / np.maximum(np.sqrt(np.bincount(text, value**2, n)), 1e-9)[text] * UNIT)
+        pairs = np.stack([place, value], 1)[value > 0].astype(np.uint16)
+        bounds = np.searchsorted(text[value > 0], np.arange(n + 1)) * pairs.itemsize * 2
+        return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(pairs.tobytes())])
 
 
-@dataclass
-class Vectors:
-    """Unit vectors, of which only the entries above zero are kept: those of vector i are ``places`` and
-    ``values`` from ``bounds[i]`` to ``bounds[i + 1]``."""
-    bounds: np.ndarray
-    places: np.ndarray
-    values: np.ndarray
-    width: int
-
-    def __len__(self) -> int:
-        return len(self.bounds) - 1
-
-    def blocks(self, size: int = 256) -> Iterator[tuple[int, np.ndarray]]:
-        """Number of the first vector and the dense vectors of each block."""
-        for at in range(0, len(self), size):
-            bounds = self.bounds[at : at + size + 1]
-            dense = np.zeros((len(bounds) - 1, self.width), np.float32)
-            own = slice(bounds[0], bounds[-1])
-            dense[np.repeat(np.arange(len(dense)), np.diff(bounds)), self.places[own]] = self.values[own]
-            yield at, dense
-
-
-def clusters(rows: Vectors, count: int, turns: int = 30) -> np.ndarray:
-    """Centres of spherical k-means over unit vectors, begun far apart from each other."""
-    rng = np.random.default_rng(12)
-
-    def row(i: int) -> np.ndarray:
-        out = np.zeros((1, rows.width), np.float32)
-        out[0, rows.places[rows.bounds[i] : rows.bounds[i + 1]]] = rows.values[rows.bounds[i] : rows.bounds[i + 1]]
-        return out
-
-    centres = row(0)
-    nearest = np.zeros(len(rows))
-    while len(centres) < min(count, len(rows)):
-        for at, block in rows.blocks():
-            nearest[at : at + len(block)] = np.maximum(nearest[at : at + len(block)], block @ centres[-1])
-        far = np.clip(1 - nearest, 0, None)
+def _unpacked(vectors: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each vector begins, and the places and values of all."""
+    pairs = np.frombuffer(b"".join(vectors), np.uint16).reshape(-1, 2)
+    starts = np.cumsum([0, *map(len, vectors)])[:-1] // (pairs.itemsize * 2)
+    return starts, pairs[:, 0].astype(np.intp), pairs[:, 1].astype(np.float32)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], size: int = 256) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), size):
+            yield batch.slice(at, size)
+
+
+def _products(starts: np.ndarray, places: np.ndarray, values: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Inner product of each centre (row) with each vector (column)."""
+    return np.stack([np.add.reduceat(np.take(c, places, mode="clip") * values, starts) for c in centres])
+
+
+def _units(rows: np.ndarray) -> np.ndarray:
+    return (rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+
+
+def far_vectors(rows: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` of the vectors, drawn with chances in proportion to their distance from the nearest centre."""
+    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _stretches(batches):
+            near = _products(*_unpacked(part["vector"].to_pylist()), centres).max(0) / UNIT if len(centres) else np.zeros(len(part))
+            luck = texts.mix(part["key"].to_numpy().view(np.uint64) + np.uint64(len(centres))) / 2.0**64
+            turn = -np.log(np.maximum(luck, 1e-20)) / np.maximum(1 - near, 1e-9)
+            first = np.argsort(turn, kind="stable")[:count]
+            first = first[near[first] < 0.999]  # not copies of a centre
+            yield pa.RecordBatch.from_arrays([pa.array(turn[first]), part["vector"].take(pa.array(first))], names=["turn", "vector"])
+
+    found = rows.mapInArrow(drawn, "turn double, vector binary").orderBy("turn", "vector").limit(count).toArrow()["vector"].to_pylist()
+    dense = np.zeros((len(found), centres.shape[1]), np.float32)
+    starts, places, values = _unpacked(found)
+    dense[np.repeat(np.arange(len(found)), np.diff(starts, append=len(places))), places] = values
+    return _units(dense)
+
+
+def group_sums(rows: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """For each centre the sum of the vectors that are nearest to it. Sums of whole numbers are the same
+    in any order, so they don't depend on how the table is divided."""
+    count, width = centres.shape
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(count * width)
+        for part in _stretches(batches):
+            starts, places, values = _unpacked(part["vector"].to_pylist())
+            home = _products(starts, places, values, centres).argmax(0)
+            total += np.bincount(np.repeat(home, np.diff(starts, append=len(places))) * width + places, values, len(total))
+        cell = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell].astype(np.int64))], names=["cell", "total"])
+
+    found = rows.mapInArrow(summed, "cell long, total long").groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+    sums = np.zeros(count * width)
+    sums[found["cell"].to_numpy()] = found["total"].to_numpy()
+    return sums.reshape(count, width)
+
+
+def clusters(rows: DataFrame, width: int, count: int, turns: int = 30) -> np.ndarray:
+    """Centres of spherical k-means over all vectors of a stored table (key, vector).
+
+    Vectors far from each other are drawn in three rounds, twice as many as centres each time, and
+    all others are grouped around them; the first centres are groups far apart, large ones more likely."""
+    drawn = np.zeros((0, width), np.float32)
+    for _ in range(3):
+        drawn = np.vstack([drawn, far_vectors(rows, drawn, 2 * count)])
+    if not len(drawn):
+        return np.zeros((1, width), np.float32)
+    sums = group_sums(rows, drawn)
+    groups, weight = _units(sums), np.linalg.norm(sums, axis=1) / UNIT
+    rng, chosen = np.random.default_rng(12), [int(weight.argmax())]
+    while len(chosen) < count:
+        far = weight * np.clip(1 - (groups @ groups[chosen].T).max(1), 0, None)
         if far.sum() < 1e-3:
             break
-        centres = np.vstack([centres, row(rng.choice(len(rows), p=far / far.sum()))])
+        chosen.append(int(rng.choice(len(far), p=far / far.sum())))
+    centres = groups[chosen]
     for _ in range(turns):
-        sums = np.zeros_like(centres)
-        for _, block in rows.blocks():
-            home = (block @ centres.T).argmax(1)
-            sums += (home == np.arange(len(centres))[:, None]).astype(np.float32) @ block
-        size = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres, before = np.where(size > 0, sums / np.maximum(size, 1e-9), centres), centres
+        sums = group_sums(rows, centres)
+        centres, before = np.where(sums.any(axis=1, keepdims=True), _units(sums), centres), centres
         if np.abs(centres - before).max() < 1e-5:
             break
     return centres
 
 
-def learned_topics(docs: DataFrame, folder: str) -> Topics:
-    """Topics of the texts, from an even sample of them."""
-    n, key = docs.count(), F.xxhash64("doc_id", "text")
-    some = stage(docs.filter(F.pmod(key, F.lit(max(n, 1))) < LEARNT).select("text", key.alias("key")), f"{folder}/learnt")
-    counts = (some.select("text").mapInArrow(_distinct_words, "word long").groupBy("word").agg(F.count("*").alias("n"))
+def vocabulary(docs: DataFrame) -> Vocabulary:
+    """The words that most texts hold, of those in more than one, with counts over all texts."""
+    counts = (docs.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
               .filter("n > 1").orderBy(F.desc("n"), "word").limit(VOCABULARY).toArrow())
     words, times = counts["word"].to_numpy().view(np.uint64), counts["n"].to_numpy()
     order = np.argsort(words)
-    topics = Topics(words[order], np.log(max(some.count(), 1) / np.maximum(times[order], 1)).clip(0).astype(np.float32), np.zeros((0, len(words)), np.float32))
+    return Vocabulary(words[order], np.log(max(docs.count(), 1) / np.maximum(times[order], 1)).clip(0).astype(np.float32))
 
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, data, offsets in texts.blocks(batch.column(0)):
-                word, first = _word_hashes(data, offsets)
-                places, values = [], []
-                for a, b in zip(first[:-1], first[1:]):
-                    place, times = np.unique(topics.places(word[a:b])[1], return_counts=True)
-                    value = times * topics.rarity[place]
-                    places.append(place[value > 0].astype(np.int32))
-                    values.append((value[value > 0] / max(np.linalg.norm(value), 1e-9)).astype(np.float32))
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(at, len(places)), pa.array(places, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float32()))],
-                                                 names=["key", "places", "values"])
-
-    found = some.mapInArrow(vectors, "key long, places array<int>, values array<float>").filter("size(places) > 0").toArrow().sort_by("key").combine_chunks()
-    if not len(found):
-        topics.centres = np.zeros((1, len(words)), np.float32)
-        return topics
-    places, values = (found[c].combine_chunks() for c in ("places", "values"))
-    bounds = np.concatenate([[0], np.cumsum(places.value_lengths().to_numpy())])
-    topics.centres = clusters(Vectors(bounds, places.flatten().to_numpy(), values.flatten().to_numpy(), len(words)), TOPICS)
-    return topics
-
-
-def _described(topics: Callable[[], Topics | None]) -> Callable:
+
+def _described(known: Callable[[], Vocabulary | None]) -> Callable:
+    """Each document's number of words instead of its text, and its vector if there is a vocabulary."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, data, offsets in texts.blocks(batch.column(0)):
                 word, first = _word_hashes(data, offsets)
                 rest = [c.slice(at, len(first) - 1) for c in batch.columns[1:]]
-                if topics():
-                    rest[3] = pa.array(topics().assign(word, first), pa.string())
-                yield pa.RecordBatch.from_arrays([*rest, pa.array(np.diff(first))], names=["doc_id", "source", "lang", "topic", "n_tokens"])
+                vectors = {"vector": known().vectors(word, first)} if known() else {}
+                yield pa.RecordBatch.from_pydict(dict(zip(batch.schema.names[1:], rest)) | {"n_tokens": pa.array(np.diff(first))} | vectors)
     return describe
 
 
+def learned_topics(docs: DataFrame, folder: str) -> DataFrame:
+    """doc_id, source, lang, topic and n_tokens of documents, with topics learnt from all texts. A text without a
+    word that tells of topics has topic "(none)".
+
+    Spark counts words and adds up vectors; the driver holds the vocabulary and the centres."""
+    words = vocabulary(docs)
+    model = docs.sparkSession.sparkContext.broadcast(words)
+    rows = docs.select("text", "doc_id", "source", "lang", F.xxhash64("doc_id", "text").alias("key"))
+    rows = stage(rows.mapInArrow(_described(lambda: model.value), "doc_id long, source string, lang string, key long, n_tokens long, vector binary"), f"{folder}/vectors")
+    centres = clusters(rows.select("key", "vector").filter("length(vector) > 0"), len(words.words), TOPICS)
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _stretches(batches):
+            vectors, topic = part["vector"].to_pylist(), np.full(len(part), NONE, object)
+            if any(vectors):
+                topic[[bool(v) for v in vectors]] = _products(*_unpacked([v for v in vectors if v]), centres).argmax(0).astype(str)
+            yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(topic, pa.string()), part["n_tokens"]], names=["doc_id", "source", "lang", "topic", "n_tokens"])
+
+    return rows.select("doc_id", "source", "lang", "n_tokens", "vector").mapInArrow(nearest, "doc_id long, source string, lang string, topic string, n_tokens long")
+
+
 def tempered_targets(cells: pd.DataFrame, side: str) -> dict[str, float]:
     """Target shares of all categories from the tokens there are, with small ones raised."""
     return (cells.groupby(side)["n_tokens"].sum().astype(float) ** TEMPER).to_dict()
@@ -205,9 +238,12 @@ def mixed_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]]
     folder = run_folder(docs.sparkSession, "mixing")
     name = lambda side: F.coalesce(F.col(side).cast("string"), F.lit(NONE)).alias(side)
     given = "topic" in docs.columns
-    model = docs.sparkSession.sparkContext.broadcast(None if given else learned_topics(docs, folder))
-    rows = docs.select("text", F.col("doc_id").cast("long").alias("doc_id"), name("source"), name("lang"), name("topic") if given else F.lit(NONE).alias("topic"))
-    rows = stage(rows.mapInArrow(_described(lambda: model.value), "doc_id long, source string, lang string, topic string, n_tokens long"), f"{folder}/rows")
+    rows = docs.select("text", F.col("doc_id").cast("long").alias("doc_id"), name("source"), name("lang"), *[name("topic")] * given)
+    if given:
+        rows = rows.mapInArrow(_described(lambda: None), "doc_id long, source string, lang string, topic string, n_tokens long")
+    else:
+        rows = learned_topics(rows, folder)
+    rows = stage(rows, f"{folder}/rows")
     stated = {side: dict(shares) for side, shares in (targets or {}).items() if shares}
     known = lambda side: F.when(F.col(side).isin([*stated[side]]), F.col(side)).otherwise(OTHER) if side in stated else F.col(side)
     cells = (rows.filter("n_tokens > 0").groupBy(*[known(side).alias(f"in_{side}") for side in SIDES])

@@ -445,6 +445,15 @@ def test_topics_are_given_or_learnt(spark):
     assert learnt.groupby("topic")["doc_id"].agg(lambda x: len(set(x % 3))).max() == 1
 
 
+def test_topics_are_learnt_from_all_texts(spark, tmp_path):
+    # Made-up texts: more than 8,000, in pairs that share a word with no other text.
+    docs = spark.createDataFrame([(i, f"pair{i // 2} {'abc'[i % 3]}{i}", "en", "s") for i in range(8100)], "doc_id long, text string, lang string, source string")
+    found = mixing.learned_topics(docs, str(tmp_path / "one")).toPandas().set_index("doc_id")["topic"].sort_index()
+    assert (found != mixing.NONE).all()
+    again = mixing.learned_topics(docs.repartition(7), str(tmp_path / "two")).toPandas().set_index("doc_id")["topic"].sort_index()
+    assert found.equals(again)
+
+
 def test_mix_meets_its_targets(docs, nothing):
     cells = pd.DataFrame({"source": list("aabb"), "lang": list("xyxy"), "n_tokens": [400, 100, 200, 300]})
     aims = {"source": {"a": 0.4, "b": 0.6}, "lang": {"x": 0.5, "y": 0.5}}
