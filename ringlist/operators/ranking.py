@@ -83,15 +83,11 @@ def first_per_key(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[s
     """Keep one row per key: the first by ``order_cols`` (which must end in a unique column).
 
     Written as ``min(struct(order..., payload...))`` so Spark combines map-side before the
-    shuffle: a key held by a third of all rows still sends one row per map task. Null keys
-    form one group. The result has the input's columns.
+    shuffle: a key held by a third of all rows still sends one row per map task. Each column is
+    sent once. Null keys form one group. The result has the input's columns.
     """
     key_cols = list(key_cols)
-    order_cols = list(order_cols)
-    payload = [c for c in df.columns if c not in key_cols]
-    packed = F.struct(
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)],
-        *[F.col(c) for c in payload],
-    )
-    agg = df.groupBy(*key_cols).agg(F.min(packed).alias("_first"))
+    order_cols = [c for c in order_cols if c not in key_cols]
+    payload = [*order_cols, *[c for c in df.columns if c not in key_cols and c not in order_cols]]
+    agg = df.groupBy(*key_cols).agg(F.min(F.struct(*payload)).alias("_first"))
     return agg.select(*key_cols, *[F.col(f"_first.{c}").alias(c) for c in payload]).select(*df.columns)

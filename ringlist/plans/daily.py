@@ -103,7 +103,7 @@ class DailyLists:
         return "phone" if self.o.raw_phone_dedupe else "phone_key"
 
     def banded(self) -> DataFrame:
-        """Candidates in a band, with the raw source kept for display."""
+        """Candidates in a band, with the columns that the lists need: the raw source only if they show it."""
         o = self.o
         aliases = self.t.source_aliases if o.aliases else None
         accounts = self.t.accounts.withColumn("raw_source", F.col("source_key"))
@@ -111,6 +111,7 @@ class DailyLists:
             pool = pools.table_banded_pool(accounts, aliases, self.t.bands, o.as_of, zone=o.zone)
         else:
             pool = pools.banded_pool(accounts, o.as_of, aliases, zone=o.zone)
+        pool = pool.drop("phone_digits", "window_label", *[] if o.raw_source_column else ["raw_source"])
         return pool if o.raw_phone_dedupe else pool.filter(F.col("phone_key") != "")  # nobody to call
 
     def deduped(self) -> DataFrame:
@@ -220,10 +221,11 @@ class DailyLists:
     def non_a_rows(self, pool: DataFrame | None = None) -> DataFrame:
         """Accounts of the Non-A list: the capped pool dealt to callers, numbered in pool order."""
         capped = self.non_a_pool() if pool is None else pool
-        callers = self.callers()
+        # Callers and runs are written first: their size tells Spark to leave the queues where they are.
+        callers = self.staged(self.callers(), "callers")
         mix = self.mix()
         queues = self.staged(assignment.source_queues(capped, mix), "queues")
-        runs = assignment.draw_runs(queues, callers, mix, self.o.per_caller_target)
+        runs = self.staged(assignment.draw_runs(queues, callers, mix, self.o.per_caller_target), "runs")
         dealt = self.staged(assignment.attach_callers(queues, runs, callers), "dealt")
         return dealt.withColumnRenamed("position", "serial_no") if "position" in dealt.columns else pools.rank_pool(dealt, "serial_no")
 
@@ -290,7 +292,7 @@ def run_daily(spark: SparkSession, inputs: Inputs, root: str, options: DailyOpti
     o = options
     job = DailyLists(inputs, o, calls_before(spark, inputs, root, o.as_of), f"{root}/stage/{o.as_of.isoformat()}", redeemed)
     staged = job.staged(job.flagged(pools.dedupe_by_phone(job.banded(), job.key), NON_A), "flagged")
-    cols = [c for c in staged.columns if not c.startswith("rule_")]
+    cols = [c for c in staged.columns if not c.startswith("rule_") and c != "phone_key"]  # the lists show the phone itself
     rows = job.suppressed(staged, cols)
     if o.audit:
         found = suppression.audit_rows(staged).filter(~F.col("rule").isin(*o.rules_off))

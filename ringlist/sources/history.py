@@ -26,6 +26,8 @@ from ringlist.sources.workspace import cut_lineage
 HISTORY_PARTITIONS = ("list_name", "month", "assign_date")
 # Rows per output file when rewriting history, so one hot day does not become one huge file.
 MAX_ROWS_PER_FILE = 2_000_000
+# History and lists are kept for long, so they are packed tighter than Spark's default does.
+COMPRESSION = "zstd"
 
 
 def with_month(df: DataFrame, date_col: str = "assign_date") -> DataFrame:
@@ -49,7 +51,7 @@ def _partition_writer(df: DataFrame, mode: str):
     execution splits a day that is much larger than the others (a backfill, a hot day) over
     several tasks instead of sending it to one."""
     return (df.hint("rebalance", *HISTORY_PARTITIONS).write.mode(mode)
-            .option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*HISTORY_PARTITIONS))
+            .option("maxRecordsPerFile", MAX_ROWS_PER_FILE).option("compression", COMPRESSION).partitionBy(*HISTORY_PARTITIONS))
 
 
 def write_history(df: DataFrame, path: str) -> None:
@@ -150,7 +152,7 @@ def replace_day(rows: DataFrame, root: str, list_name: str, day: dt.date | str,
     folder = day_folder(root, list_name, day)
     last = max((int(path.rpartition("/v")[2]) for path, _, _ in _entries(rows.sparkSession, f"{folder}/v*")), default=0)
     version = f"{folder}/v{last + 1:06d}"
-    rows.drop(*[c for c in drop if c in rows.columns]).write.parquet(version)
+    rows.drop(*[c for c in drop if c in rows.columns]).write.option("compression", COMPRESSION).parquet(version)
     return version
 
 

@@ -200,3 +200,10 @@ def test_non_a_rows_follow_the_pool_order(spark, small_dir):
     callers = daily.DailyLists(Inputs(spark, small_dir)).callers().count()
     assert len(rows) == min(len(order), callers * 80)
     assert all(n % min(80, len(rows) // callers) == 0 for name, n in shares.items() if name)
+
+
+def test_pool_carries_each_column_that_the_lists_need_once(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    needed = {"row_id", "username", "phone", "phone_key", "source_key", "tier", "reward_tier", "ark_gem_balance", "inactive_days", "source_rank", "band_rank"}
+    assert set(daily.DailyLists(inputs, daily.DAILY).banded().columns) == needed
+    assert set(daily.DailyLists(inputs, daily.SPLIT).banded().columns) == needed | {"raw_source"}
