@@ -39,13 +39,21 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(own: list[np.ndarray]) -> pa.RecordBatch:
+        word, n = np.unique(np.concatenate(own), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
+
+    own, held = [], 0
     for batch in batches:
-        own = [np.zeros(0, np.uint64)]
         for _, data, offsets in texts.blocks(batch.column(0)):
             word, first = _word_hashes(data, offsets)
             own += [np.unique(word[a:b]) for a, b in zip(first[:-1], first[1:])]
-        word, n = np.unique(np.concatenate(own), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
+            held += len(word)
+            if held >= 1 << 20:
+                yield counted(own)
+                own, held = [], 0
+    if own:
+        yield counted(own)
 
 
 @dataclass

@@ -454,6 +454,15 @@ def test_topics_are_learnt_from_all_texts(spark, tmp_path):
     assert found.equals(again)
 
 
+def test_vocabulary_counts_all_texts(spark):
+    # Made-up texts, more than a task counts at a time.
+    rng = np.random.default_rng(6)
+    rows = [(" ".join(f"w{x}" for x in rng.integers(0, 500, 400)),) for _ in range(6000)]
+    held = Counter(word for text, in rows for word in set(text.split()))
+    found = mixing.vocabulary(spark.createDataFrame(rows, "text string").coalesce(1))
+    assert np.sort(found.rarity) == pytest.approx(np.sort([np.log(len(rows) / n) for n in held.values()]), abs=1e-5)
+
+
 def test_mix_meets_its_targets(docs, nothing):
     cells = pd.DataFrame({"source": list("aabb"), "lang": list("xyxy"), "n_tokens": [400, 100, 200, 300]})
     aims = {"source": {"a": 0.4, "b": 0.6}, "lang": {"x": 0.5, "y": 0.5}}
